@@ -123,7 +123,11 @@ def preg_completeness(preg: DataFrame) -> DataFrame:
     required = [c for c in PREGNANCY_REQUIRED if c in preg.columns]
     flags = flag_columns_present(preg)
     fails = any_of(F.col(c).isNull() for c in required)
-    fails = fails | (all_of(F.col(c).isNull() for c in flags) if flags else F.lit(True))
+    if flags:
+        all_null = F.size(F.array_compact(F.array(*[F.col(c).cast("long") for c in flags]))) == 0
+    else:
+        all_null = F.lit(True)
+    fails = fails | all_null
     return preg.where(fails).distinct()
 
 
@@ -153,12 +157,18 @@ def preg_dup_summary(preg: DataFrame) -> DataFrame:
 
 
 def conflict_predicate(preg: DataFrame) -> Column:
-    """c_abortive = 1 and a present conflict flag > 0 (nulls as 0)."""
+    """c_abortive = 1 and a present conflict flag > 0 (nulls as 0).
+
+    The sum folds over an array of the present columns with a
+    higher-order function rather than a 31-term ``+`` tree, which keeps
+    Catalyst's constraint propagation small on the 290-column table.
+    """
     require_columns(preg, ["c_abortive"], "pregnancy level")
     cols = conflict_columns_present(preg)
     if not cols:
         return F.lit(False)
-    total = sum((F.coalesce(F.col(c), F.lit(0)) for c in cols[1:]), F.coalesce(F.col(cols[0]), F.lit(0)))
+    values = F.array(*[F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")) for c in cols])
+    total = F.aggregate(values, F.lit(0).cast("long"), lambda acc, x: acc + x)
     return is_true((F.coalesce(F.col("c_abortive"), F.lit(0)) == 1) & (total > 0))
 
 

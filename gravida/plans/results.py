@@ -28,12 +28,18 @@ def _refs(spark: SparkSession, source_dir: str) -> DataFrame:
     return episodes.pregnancy_refs(cohort.anchors(_tables(spark, source_dir)))
 
 
-def _pregnancy_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conditions.pregnancy_level(_visit_level(spark, source_dir))
+def _pregnancy_level(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The written pregnancy level, built under the work folder of ``name``.
+
+    Checks and studies read the stored 290-column table, as the study does:
+    the stored table cuts the lineage, and Catalyst no longer has to carry
+    constraints through the 283 pivoted aliases.
+    """
+    return jobs.pregnancy_cohort_build(spark, source_dir, jobs.work_dir(spark, name))
 
 
-def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qc.remove_flagged(_pregnancy_level(spark, source_dir))
+def _clean(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return qc.remove_flagged(_pregnancy_level(spark, source_dir, name))
 
 
 def _filtered(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,7 +136,7 @@ def pregnancy_cohort_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pregnancy_flag_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conditions.flag_prevalence(_pregnancy_level(spark, source_dir))
+    return conditions.flag_prevalence(_pregnancy_level(spark, source_dir, "pregnancy_flag_prevalence"))
 
 
 # --------------------------------------------------------------- individual
@@ -197,32 +203,32 @@ def qc_visit_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.qc_visit_run(spark, vl, f"{out}/qc_pregvisit")
 
 
-def _preg_qc(spark: SparkSession, source_dir: str) -> qc.PregnancyQc:
-    return qc.qc_pregnancy(_pregnancy_level(spark, source_dir))
+def _preg_qc(spark: SparkSession, source_dir: str, name: str) -> qc.PregnancyQc:
+    return qc.qc_pregnancy(_pregnancy_level(spark, source_dir, name))
 
 
 def qc_preg_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _preg_qc(spark, source_dir).completeness
+    return _preg_qc(spark, source_dir, "qc_preg_completeness").completeness
 
 
 def qc_preg_age_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _preg_qc(spark, source_dir).age_rows
+    return _preg_qc(spark, source_dir, "qc_preg_age_rows").age_rows
 
 
 def qc_preg_dup_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _preg_qc(spark, source_dir).dup_rows
+    return _preg_qc(spark, source_dir, "qc_preg_dup_rows").dup_rows
 
 
 def qc_preg_dup_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _preg_qc(spark, source_dir).dup_summary
+    return _preg_qc(spark, source_dir, "qc_preg_dup_summary").dup_summary
 
 
 def qc_preg_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _preg_qc(spark, source_dir).conflicts
+    return _preg_qc(spark, source_dir, "qc_preg_conflicts").conflicts
 
 
 def qc_preg_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _preg_qc(spark, source_dir).summary
+    return _preg_qc(spark, source_dir, "qc_preg_summary").summary
 
 
 def qc_pregnancy_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,11 +238,11 @@ def qc_pregnancy_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def remove_flagged(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _clean(spark, source_dir)
+    return _clean(spark, source_dir, "remove_flagged")
 
 
 def remove_flagged_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qc.remove_flagged_audit(_pregnancy_level(spark, source_dir))
+    return qc.remove_flagged_audit(_pregnancy_level(spark, source_dir, "remove_flagged_audit"))
 
 
 def cleaned_cohort_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,19 +255,19 @@ def cleaned_cohort_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def exposure_two_by_two(spark: SparkSession, source_dir: str) -> DataFrame:
-    return odds.exposure_two_by_two(_clean(spark, source_dir))
+    return odds.exposure_two_by_two(_clean(spark, source_dir, "exposure_two_by_two"))
 
 
 def odds_ratio_cells(spark: SparkSession, source_dir: str) -> DataFrame:
-    return odds.odds_ratio_cells(odds.exposure_two_by_two(_clean(spark, source_dir)))
+    return odds.odds_ratio_cells(odds.exposure_two_by_two(_clean(spark, source_dir, "odds_ratio_cells")))
 
 
 def or_npreg_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return odds.or_npreg_pairs(_clean(spark, source_dir))
+    return odds.or_npreg_pairs(_clean(spark, source_dir, "or_npreg_pairs"))
 
 
 def or_pregnancy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return odds.or_pregnancy(_clean(spark, source_dir))
+    return odds.or_pregnancy(_clean(spark, source_dir, "or_pregnancy"))
 
 
 def or_visit(spark: SparkSession, source_dir: str) -> DataFrame:
