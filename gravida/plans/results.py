@@ -16,6 +16,23 @@ from gravida.plans import cohort, jobs
 from gravida.sources import claims as src
 
 
+# Columns of the person- and pregnancy-level report views (the written files
+# also hold prevalences and pair ordinals).
+REPORT_COLUMNS = (
+    "analysis_type",
+    "label",
+    "rank",
+    "odds_ratio",
+    "ci_lower",
+    "ci_upper",
+    "significance",
+    "cell_a",
+    "cell_b",
+    "cell_c",
+    "cell_d",
+)
+
+
 def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return src.read_claims(spark, source_dir)
 
@@ -287,14 +304,14 @@ def or_visit_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def or_individual_report(spark: SparkSession, source_dir: str) -> DataFrame:
     out = jobs.work_dir(spark, "or_individual_report")
     vl = jobs.visit_level_build(spark, source_dir, out)
-    return jobs.or_individual_report(spark, vl, f"{out}/or_individual")
+    return jobs.or_individual_report(spark, vl, f"{out}/or_individual").select(*REPORT_COLUMNS)
 
 
 def or_pregnancy_report(spark: SparkSession, source_dir: str) -> DataFrame:
     out = jobs.work_dir(spark, "or_pregnancy_report")
     preg = jobs.pregnancy_cohort_build(spark, source_dir, out)
     clean = jobs.cleaned_cohort_build(spark, preg, out).table
-    return jobs.or_pregnancy_report(spark, clean, f"{out}/or_pregnancy")
+    return jobs.or_pregnancy_report(spark, clean, f"{out}/or_pregnancy").select(*REPORT_COLUMNS)
 
 
 def cohort_study_run(spark: SparkSession, source_dir: str) -> DataFrame:
