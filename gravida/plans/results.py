@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravida.operators import conditions, episodes, individual, odds, qc, visits
+from gravida.operators import conditions, episodes, individual, odds, qc, quality, reports, visits
 from gravida.plans import cohort, jobs
 from gravida.sources import claims as src
+from gravida.sources import store
+from gravida.streaming import claims_stream
 
 
 # Columns of the person- and pregnancy-level report views (the written files
@@ -316,3 +318,101 @@ def or_pregnancy_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_study_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.cohort_study_run(spark, source_dir, jobs.work_dir(spark, "cohort_study_run"))
+
+
+# ------------------------------------------------------ raw-table quality
+
+
+def claims_latest_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hospital claims load merged into the stored latest-version table."""
+    store_path = f"{jobs.work_dir(spark, 'claims_latest_versions')}/claims_latest"
+    return store.merge_latest(spark, store_path, src.read_table(spark, source_dir, "hospital_claims"), "claim_id")
+
+
+def primary_latest_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    store_path = f"{jobs.work_dir(spark, 'primary_latest_versions')}/primary_latest"
+    return store.merge_latest(spark, store_path, src.read_table(spark, source_dir, "primary_care"), "visit_no")
+
+
+def claims_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = jobs.work_dir(spark, "claims_stream_ingest")
+    return claims_stream.ingest_claims(
+        spark, src.table_path(source_dir, "hospital_claims"), f"{out}/claims_latest", f"{out}/_checkpoint"
+    )
+
+
+def claims_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classify raw rows; accepted and quarantined rows are written apart."""
+    t = _tables(spark, source_dir)
+    out = jobs.work_dir(spark, "claims_quarantine")
+    classified = quality.quarantine(t["primary_care"], t["hospital_claims"])
+    src.write_table(classified, f"{out}/classified")
+    stored = spark.read.parquet(f"{out}/classified")
+    src.write_table(stored.where("accepted"), f"{out}/accepted")
+    src.write_table(stored.where("NOT accepted"), f"{out}/quarantined")
+    return stored
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return quality.late_arrivals(t["primary_care"], t["hospital_claims"])
+
+
+def orphan_secondary_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return quality.orphan_secondary_codes(t["secondary_codes"], t["hospital_claims"])
+
+
+def code_text_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return quality.code_text_profile(t["primary_care"], t["hospital_claims"], t["secondary_codes"])
+
+
+def enrollee_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.enrollee_duplicates(src.read_table(spark, source_dir, "enrollees"))
+
+
+def visits_without_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return quality.visits_without_enrollment(t["primary_care"], t["hospital_claims"], t["enrollees"])
+
+
+def top_members_by_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.top_members_by_visits(src.read_table(spark, source_dir, "primary_care"))
+
+
+def approx_patients_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return quality.approx_patients_by_province(t["primary_care"], t["hospital_claims"])
+
+
+# ----------------------------------------------------------- episode reports
+
+
+def monthly_episode_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_episode_counts(cohort.anchors(_tables(spark, source_dir)))
+
+
+def pregnancy_counts_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.pregnancy_counts_by_year(_clean(spark, source_dir, "pregnancy_counts_by_year"))
+
+
+def episode_claim_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    latest = quality.latest_versions(t["hospital_claims"], "claim_id")
+    return reports.episode_claim_costs(cohort.anchors(t), latest)
+
+
+def approx_interval_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    anchors = cohort.anchors(_tables(spark, source_dir))
+    return reports.approx_interval_quantiles(episodes.inter_pregnancy_intervals(anchors))
+
+
+def antenatal_care_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    vl = _visit_level(spark, source_dir)
+    return reports.antenatal_care_visits(vl, cohort.refs_from_visit_level(vl))
+
+
+def abortion_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return reports.abortion_outcome_rates(cohort.anchors(t), t["enrollees"])
