@@ -70,35 +70,45 @@ def attach_anchors(events: DataFrame, anchors: DataFrame) -> DataFrame:
     candidates the choice is by the full row content, so the output is the
     same multiset of rows whatever the input order.
 
-    The anchor table is small next to the visits (at most one row per member
-    and day); AQE broadcasts it when its measured size allows, else both
-    sides shuffle on (member_id, combined_date).  The row-picking window is
-    partitioned by (member_id, combined_date, is_event), so a member with
-    many visits spreads over its days and never lands in one task.
+    Rows without an abortion or delivery code can never carry an anchor and
+    pass straight through: no join, shuffle or sort.  Only event rows — a
+    small share of all visits — are joined to the anchors on (member_id
+    null-safe, date) and ranked by the row-picking window, which is
+    partitioned by (member_id, combined_date) so a member with many events
+    spreads over its days.  Read ``events`` from stored files: it is used
+    by both branches and by the anchor computation.
     """
+    is_event = F.col("is_abortion") | F.col("is_delivery")
+    passthrough = events.where(~is_event).select(
+        *events.columns,
+        F.lit(None).cast("date").alias("fin_g"),
+        F.lit(None).cast("date").alias("ref_start"),
+        F.lit(None).cast("int").alias("n_preg"),
+    )
     keyed = anchors.select(
         F.col("member_id").alias("a_member_id"),
         F.col("fin_g").alias("a_fin_g"),
         F.col("ref_start").alias("a_ref_start"),
         F.col("n_preg").alias("a_n_preg"),
     )
-    joined = events.join(
+    ev = events.where(is_event)
+    joined = ev.join(
         keyed,
-        events["member_id"].eqNullSafe(keyed["a_member_id"]) & (events["combined_date"] == keyed["a_fin_g"]),
+        ev["member_id"].eqNullSafe(keyed["a_member_id"]) & (ev["combined_date"] == keyed["a_fin_g"]),
         "left",
     )
-    is_event = F.col("is_abortion") | F.col("is_delivery")
     order_cols = [F.col("is_delivery").desc()] + [
         F.col(c).asc_nulls_first() for c in events.columns if c not in ("is_abortion", "is_delivery")
     ]
-    pick = Window.partitionBy("member_id", "combined_date", is_event).orderBy(*order_cols)
-    carrier = F.col("a_fin_g").isNotNull() & is_event & (F.row_number().over(pick) == 1)
-    return joined.select(
+    pick = Window.partitionBy("member_id", "combined_date").orderBy(*order_cols)
+    carrier = F.col("a_fin_g").isNotNull() & (F.row_number().over(pick) == 1)
+    carried = joined.select(
         *events.columns,
         F.when(carrier, F.col("a_fin_g")).alias("fin_g"),
         F.when(carrier, F.col("a_ref_start")).alias("ref_start"),
         F.when(carrier, F.col("a_n_preg")).alias("n_preg"),
     )
+    return passthrough.unionByName(carried)
 
 
 def pregnancy_refs(anchors: DataFrame, max_k: int = 7) -> DataFrame:

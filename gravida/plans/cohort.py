@@ -43,10 +43,15 @@ def visit_level(tables: dict[str, DataFrame]) -> DataFrame:
     """Visit-level table: assembled rows with demographics and anchors.
 
     Row count equals the assembled visits; every anchor is carried by
-    exactly one event row of its member and date.
+    exactly one event row of its member and date.  Lazy form: the jobs
+    store the assembled visits first and use :func:`visit_level_from_events`.
     """
-    ev = visit_events(tables)
-    carried = episodes.attach_anchors(ev, episodes.episode_anchors(ev))
+    return visit_level_from_events(visit_events(tables))
+
+
+def visit_level_from_events(events: DataFrame) -> DataFrame:
+    """Visit level from assembled visits that carry combined_date and event flags."""
+    carried = episodes.attach_anchors(events, episodes.episode_anchors(events))
     return carried.select(*VISIT_LEVEL_COLUMNS)
 
 

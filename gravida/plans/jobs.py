@@ -45,10 +45,17 @@ def check_claims(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
 
 
 def visit_level_build(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Raw claims -> ``out_dir/visit_level``; returns the written table."""
+    """Raw claims -> ``out_dir/assembled_visits`` -> ``out_dir/visit_level``.
+
+    The assembled visits (with demographics, combined date and event flags)
+    are stored first: the raw tables are joined once, and the anchor search
+    and the carrier step read the stored columns they need instead of
+    repeating the joins.  Returns the written visit level.
+    """
     check_claims(spark, source_dir, fmt)
     tables = read_claims(spark, source_dir, fmt, check=False)
-    return _write_read(spark, cohort.visit_level(tables), f"{out_dir}/visit_level")
+    events = _write_read(spark, cohort.visit_events(tables), f"{out_dir}/assembled_visits")
+    return _write_read(spark, cohort.visit_level_from_events(events), f"{out_dir}/visit_level")
 
 
 def pregnancy_cohort_build(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:

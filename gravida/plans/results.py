@@ -39,8 +39,13 @@ def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return src.read_claims(spark, source_dir)
 
 
-def _visit_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohort.visit_level(_tables(spark, source_dir))
+def _visit_level(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The stored visit level, built under the work folder of ``name``.
+
+    Every visit-level result reads the stored table, so the raw tables are
+    joined once per build and the lineage is cut there.
+    """
+    return jobs.visit_level_build(spark, source_dir, jobs.work_dir(spark, name))
 
 
 def _refs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,8 +66,8 @@ def _clean(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return qc.remove_flagged(_pregnancy_level(spark, source_dir, name))
 
 
-def _filtered(spark: SparkSession, source_dir: str) -> DataFrame:
-    return individual.individual_filtered(_visit_level(spark, source_dir))
+def _filtered(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return individual.individual_filtered(_visit_level(spark, source_dir, name))
 
 
 # ------------------------------------------------------------------ sources
@@ -106,12 +111,12 @@ def inter_pregnancy_intervals(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def npreg_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return episodes.npreg_value_counts(_visit_level(spark, source_dir))
+    return episodes.npreg_value_counts(_visit_level(spark, source_dir, "npreg_value_counts"))
 
 
 def visit_sample(spark: SparkSession, source_dir: str, n: int = 20, seed: int = 42) -> DataFrame:
     """``n`` visit-level rows for inspection, repeatable for a fixed seed."""
-    vl = _visit_level(spark, source_dir).select("member_id", "visit_no", "combined_date", "ref_start", "fin_g")
+    vl = _visit_level(spark, source_dir, "visit_sample").select("member_id", "visit_no", "combined_date", "ref_start", "fin_g")
     return sample_rows(vl, n, seed)
 
 
@@ -137,12 +142,12 @@ def visit_level_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def period_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    vl = _visit_level(spark, source_dir)
+    vl = _visit_level(spark, source_dir, "period_labels")
     return conditions.period_labels(vl, cohort.refs_from_visit_level(vl))
 
 
 def condition_long(spark: SparkSession, source_dir: str) -> DataFrame:
-    vl = _visit_level(spark, source_dir)
+    vl = _visit_level(spark, source_dir, "condition_long")
     return conditions.condition_long(vl, cohort.refs_from_visit_level(vl))
 
 
@@ -162,7 +167,7 @@ def pregnancy_flag_prevalence(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def individual_filtered(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _filtered(spark, source_dir).select(
+    return _filtered(spark, source_dir, "individual_filtered").select(
         "member_id", "age", "age_risk", "dom", "subsid", "n_preg", "combined_date"
     )
 
@@ -174,46 +179,46 @@ def individual_level_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def person_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return individual.person_attributes(_filtered(spark, source_dir))
+    return individual.person_attributes(_filtered(spark, source_dir, "person_attributes"))
 
 
 def normalized_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return individual.normalized_codes(_filtered(spark, source_dir))
+    return individual.normalized_codes(_filtered(spark, source_dir, "normalized_codes"))
 
 
 def person_case_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return individual.person_case_status(_filtered(spark, source_dir))
+    return individual.person_case_status(_filtered(spark, source_dir, "person_case_status"))
 
 
 def person_code_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    return odds.person_groups(_filtered(spark, source_dir))
+    return odds.person_groups(_filtered(spark, source_dir, "person_code_groups"))
 
 
 # ---------------------------------------------------------------------- qc
 
 
-def _visit_qc(spark: SparkSession, source_dir: str) -> qc.VisitQc:
-    return qc.qc_visit(_visit_level(spark, source_dir))
+def _visit_qc(spark: SparkSession, source_dir: str, name: str) -> qc.VisitQc:
+    return qc.qc_visit(_visit_level(spark, source_dir, name))
 
 
 def qc_visit_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _visit_qc(spark, source_dir).completeness
+    return _visit_qc(spark, source_dir, "qc_visit_completeness").completeness
 
 
 def qc_visit_age_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _visit_qc(spark, source_dir).age_rows
+    return _visit_qc(spark, source_dir, "qc_visit_age_rows").age_rows
 
 
 def qc_visit_age_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _visit_qc(spark, source_dir).age_members
+    return _visit_qc(spark, source_dir, "qc_visit_age_members").age_members
 
 
 def qc_visit_date_window(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _visit_qc(spark, source_dir).date_window
+    return _visit_qc(spark, source_dir, "qc_visit_date_window").date_window
 
 
 def qc_visit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _visit_qc(spark, source_dir).summary
+    return _visit_qc(spark, source_dir, "qc_visit_summary").summary
 
 
 def qc_visit_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,11 +295,11 @@ def or_pregnancy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def or_visit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return odds.or_visit(_filtered(spark, source_dir))
+    return odds.or_visit(_filtered(spark, source_dir, "or_visit"))
 
 
 def or_individual(spark: SparkSession, source_dir: str) -> DataFrame:
-    return odds.or_individual(_filtered(spark, source_dir))
+    return odds.or_individual(_filtered(spark, source_dir, "or_individual"))
 
 
 def or_visit_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -409,7 +414,7 @@ def approx_interval_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def antenatal_care_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    vl = _visit_level(spark, source_dir)
+    vl = _visit_level(spark, source_dir, "antenatal_care_visits")
     return reports.antenatal_care_visits(vl, cohort.refs_from_visit_level(vl))
 
 

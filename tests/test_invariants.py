@@ -34,7 +34,7 @@ def test_visit_level_keeps_rows_and_carries_each_anchor_once(spark, sf001):
 
 def test_result_does_not_depend_on_shuffle_partitions(spark, sf001):
     def snapshot():
-        vl = R._visit_level(spark, sf001)
+        vl = R._visit_level(spark, sf001, "invariants")
         rows = vl.where(F.col("n_preg").isNotNull()).select("member_id", "visit_no", "claim_id", "dx_secondary", "n_preg")
         return sorted(tuple(repr(v) for v in r) for r in rows.collect())
 
@@ -53,7 +53,7 @@ def test_visit_sample_is_repeatable_and_real(spark, sf001):
     a = R.visit_sample(spark, sf001).collect()
     b = R.visit_sample(spark, sf001).collect()
     assert len(a) == 20 and sorted(map(tuple, a)) == sorted(map(tuple, b))
-    vl = R._visit_level(spark, sf001).select("member_id", "visit_no", "combined_date", "ref_start", "fin_g")
+    vl = R._visit_level(spark, sf001, "invariants").select("member_id", "visit_no", "combined_date", "ref_start", "fin_g")
     sample = spark.createDataFrame(a, vl.schema)
     assert sample.exceptAll(vl).count() == 0
 
