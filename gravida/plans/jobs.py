@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gravida.functions import codes as C
 from gravida.operators import conditions, individual, odds, qc
 from gravida.plans import cohort
-from gravida.sources.claims import SchemaError, claims_schema_check, read_claims, require_columns, write_table
+from gravida.sources.claims import SchemaError, read_claims, require_columns, schema_status, write_table
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -39,7 +39,7 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parqu
 
 def check_claims(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> None:
     """Stop before any work if a raw table lacks a column or has a lossy type."""
-    bad = [r for r in claims_schema_check(spark, source_dir, fmt).collect() if r["status"] != "ok"]
+    bad = [r for r in schema_status(spark, source_dir, fmt) if r[2] != "ok"]
     if bad:
         raise SchemaError("raw claims tables do not match: " + ", ".join(f"{r[0]}.{r[1]}={r[2]}" for r in bad))
 

@@ -15,7 +15,7 @@ from gravida.operators import conditions, episodes, individual, odds, qc, qualit
 from gravida.plans import cohort, jobs
 from gravida.sources import claims as src
 from gravida.sources import store
-from gravida.streaming import claims_stream
+from gravida.streaming import claims_stream, episodes_stream
 
 
 # Columns of the person- and pregnancy-level report views (the written files
@@ -421,3 +421,8 @@ def antenatal_care_visits(spark: SparkSession, source_dir: str) -> DataFrame:
 def abortion_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return reports.abortion_outcome_rates(cohort.anchors(t), t["enrollees"])
+
+
+def visit_stream_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Anchors maintained from the four raw tables read as streams."""
+    return episodes_stream.stream_episode_anchors(spark, source_dir, jobs.work_dir(spark, "visit_stream_episodes"))

@@ -101,16 +101,21 @@ def check_schema(found: T.StructType, table: str) -> list[tuple[str, str, str]]:
     return rows
 
 
-def claims_schema_check(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """One row per (table, column) the cohort jobs read, with its status.
+def schema_status(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> list[tuple[str, str, str]]:
+    """(table, column, status) for every column the cohort jobs read.
 
-    Only file footers are read (schema discovery), no data.
+    Only file footers are read (schema discovery), no data and no job.
     """
     rows: list[tuple[str, str, str]] = []
     for table in CLAIMS_TABLES:
         rows.extend(check_schema(read_raw(spark, source_dir, table, fmt).schema, table))
+    return rows
+
+
+def claims_schema_check(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """One row per (table, column) the cohort jobs read, with its status."""
     schema = "table_name string, column_name string, status string"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(schema_status(spark, source_dir, fmt), schema)
 
 
 class SchemaError(ValueError):

@@ -25,14 +25,18 @@ from gravida.operators.quality import latest_versions
 BUCKET = "_bucket"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a write to ``path`` has committed (its _SUCCESS marker exists)."""
+    return path_exists(spark, path) and path_exists(spark, path + "/_SUCCESS")
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this merge created."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -60,7 +64,7 @@ def merge_latest(
     columns = load.columns
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     newest = latest_versions(load, key, order).withColumn(BUCKET, bucket)
-    if not _exists(spark, store_path):
+    if not table_exists(spark, store_path):
         newest.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(store_path)
         return read_store(spark, store_path)
 
@@ -82,5 +86,5 @@ def merge_latest(
         .partitionBy(BUCKET)
         .parquet(store_path)
     )
-    _delete_own(spark, staging)
+    delete_own(spark, staging)
     return read_store(spark, store_path)

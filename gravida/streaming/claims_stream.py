@@ -17,7 +17,7 @@ from gravida.sources.claims import CLAIMS_SCHEMAS
 from gravida.sources.store import merge_latest, read_store
 
 
-def _stream_source(spark: SparkSession, path: str, table: str, max_files: int):
+def stream_source(spark: SparkSession, path: str, table: str, max_files: int):
     reader = spark.readStream.schema(CLAIMS_SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -25,7 +25,8 @@ def _stream_source(spark: SparkSession, path: str, table: str, max_files: int):
     if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
         # A single file: watch its folder, restricted to that file name.
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
-    return reader.parquet(path)
+    # A folder: every file below it, at any depth, is one load.
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def ingest_claims(
@@ -42,7 +43,7 @@ def ingest_claims(
     micro-batches, then the query stops; run it again (or on a schedule)
     for new files.  Returns the stored table.
     """
-    stream = _stream_source(spark, landing_path, "hospital_claims", max_files_per_batch)
+    stream = stream_source(spark, landing_path, "hospital_claims", max_files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_latest(batch.sparkSession, store_path, batch, "claim_id", "loaded_at", buckets)

@@ -54,3 +54,45 @@ def test_stream_ingest_survives_restart(spark, scratch):
     _claims(spark, [(2, T(2021, 2, 1), 250)]).coalesce(1).write.parquet(f"{landing}/load3")
     assert _state(ingest_claims(spark, src, store, ckpt, buckets=4)) == [(1, 120), (2, 250)]
     assert read_store(spark, store).where(F.col("claim_id") == 2).count() == 1
+
+
+def test_streamed_anchors_follow_late_events(spark, scratch):
+    from gravida.operators import episodes, visits
+    from gravida.streaming.episodes_stream import stream_episode_anchors
+
+    src = f"{scratch}/src"
+    pc = CLAIMS_SCHEMAS["primary_care"]
+
+    def visit(no, member, day, dx):
+        return (no, member, day, "clinic", 31, "none", dx, T(2020, 12, 31))
+
+    first = [visit("p1", 1, dt.date(2020, 1, 1), "O80"), visit("p2", 1, dt.date(2020, 8, 1), "O80"),
+             visit("p3", 2, dt.date(2020, 3, 1), "O03")]
+    late = [visit("p4", 1, dt.date(2020, 4, 15), "O03"),  # bridges member 1's two deliveries: one episode
+            visit("p5", 2, dt.date(2021, 1, 1), "O82")]  # a second episode for member 2
+    spark.createDataFrame(first, pc).coalesce(1).write.parquet(f"{src}/primary_care.parquet/part1")
+    for t in ("hospital_claims", "secondary_codes", "enrollees"):
+        spark.createDataFrame([], CLAIMS_SCHEMAS[t]).write.parquet(f"{src}/{t}.parquet/part1")
+    out = f"{scratch}/out"
+
+    def anchors():
+        return sorted(tuple(r) for r in stream_episode_anchors(spark, src, out).collect())
+
+    assert anchors() == [
+        (1, 1, dt.date(2020, 1, 1), dt.date(2019, 3, 27), "delivery"),
+        (1, 2, dt.date(2020, 8, 1), dt.date(2019, 10, 26), "delivery"),
+        (2, 1, dt.date(2020, 3, 1), dt.date(2019, 10, 13), "abortion"),
+    ]
+    spark.createDataFrame(late, pc).coalesce(1).write.parquet(f"{src}/primary_care.parquet/part2")
+    got = anchors()
+    assert got == [
+        (1, 1, dt.date(2020, 1, 1), dt.date(2019, 3, 27), "delivery"),
+        (2, 1, dt.date(2020, 3, 1), dt.date(2019, 10, 13), "abortion"),
+        (2, 2, dt.date(2021, 1, 1), dt.date(2020, 3, 27), "delivery"),
+    ]
+    everything = spark.read.schema(pc).parquet(f"{src}/primary_care.parquet/*")
+    empty = {t: spark.createDataFrame([], CLAIMS_SCHEMAS[t]) for t in ("hospital_claims", "secondary_codes", "enrollees")}
+    batch = episodes.episode_anchors(
+        visits.with_events(visits.assemble_visits(everything, empty["hospital_claims"], empty["secondary_codes"], empty["enrollees"]))
+    )
+    assert got == sorted(tuple(r) for r in batch.collect())
