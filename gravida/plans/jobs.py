@@ -10,6 +10,7 @@ from the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -23,11 +24,17 @@ from gravida.sources.claims import SchemaError, read_claims, require_columns, sc
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """``<spark.checkpoint.dir>/gravida/<name>``; raises if the setting is unset."""
+    """A new folder ``<spark.checkpoint.dir>/gravida/<name>/<run id>`` per call.
+
+    Each call gets its own run folder, so a stored table, a stream
+    checkpoint or a lazily read result of one run is never mixed with, or
+    overwritten by, another run over other source tables.  Raises if the
+    setting is unset.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; pass an output folder explicitly")
-    return f"{root.rstrip('/')}/gravida/{name}"
+    return f"{root.rstrip('/')}/gravida/{name}/{uuid.uuid4().hex}"
 
 
 def _write_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet", sort_by=None) -> DataFrame:
