@@ -74,16 +74,22 @@ def npreg_pair_cells(counts: DataFrame, max_k: int) -> DataFrame:
     """Pairs 'n_preg_1_vs_K' from per-ordinal case/control counts.
 
     ``counts`` has n_preg, cases, controls (one row per ordinal present).
-    A pair exists when both ordinal 1 and K have a row.
+    A pair exists when both ordinal 1 and K have a row.  The ordinal-1 cells
+    reach the other rows through a window over the whole table, which holds
+    at most ``max_k`` rows.
     """
-    ref = counts.where(F.col("n_preg") == 1).select(
-        F.col("cases").alias("cell_a"), F.col("controls").alias("cell_b")
-    )
-    cmp = counts.where(F.col("n_preg").between(2, max_k)).select(
-        F.col("n_preg").alias("cmp_n_preg"), F.col("cases").alias("cell_c"), F.col("controls").alias("cell_d")
+    whole = Window.partitionBy()
+    ref_cases = F.max(F.when(F.col("n_preg") == 1, F.col("cases"))).over(whole)
+    ref_controls = F.max(F.when(F.col("n_preg") == 1, F.col("controls"))).over(whole)
+    rows = counts.where(F.col("n_preg").between(1, max_k)).select(
+        F.col("n_preg").alias("cmp_n_preg"),
+        ref_cases.alias("cell_a"),
+        ref_controls.alias("cell_b"),
+        F.col("cases").alias("cell_c"),
+        F.col("controls").alias("cell_d"),
     )
     return _cells_cast(
-        ref.crossJoin(cmp).select(
+        rows.where(F.col("cmp_n_preg").between(2, max_k) & F.col("cell_a").isNotNull()).select(
             F.concat(F.lit("n_preg_1_vs_"), F.col("cmp_n_preg").cast("string")).alias("label"),
             "cell_a",
             "cell_b",
@@ -95,6 +101,27 @@ def npreg_pair_cells(counts: DataFrame, max_k: int) -> DataFrame:
     )
 
 
+def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every row of a small per-label table with the one-row ``totals`` beside it.
+
+    The totals row is appended to ``rows`` and spread to the other rows by
+    a window over the whole table; ``rows`` holds one row per exposure
+    label, a number fixed by the code dictionary (a few hundred at most),
+    so the window's single partition stays small whatever the data size.
+    """
+    marker = "__totals_row"
+    names = totals.columns
+    both = rows.withColumn(marker, F.lit(False)).unionByName(
+        totals.withColumn(marker, F.lit(True)), allowMissingColumns=True
+    )
+    whole = Window.partitionBy()
+    return both.select(
+        *[F.col(c) for c in rows.columns],
+        *[F.max(F.when(F.col(marker), F.col(c))).over(whole).alias(c) for c in names],
+        marker,
+    ).where(~F.col(marker)).drop(marker)
+
+
 def _pairs_output(pairs: DataFrame) -> DataFrame:
     return with_odds_ratio(pairs).select(
         F.lit("n_preg_pair").alias("analysis_type"),
@@ -252,7 +279,7 @@ def or_visit(filtered: DataFrame, max_k: int = 6) -> DataFrame:
         *[F.count_if(case & (F.col("n_preg") == k)).alias(f"cases_{k}") for k in range(1, max_k + 1)],
         *[F.count_if(~case & (F.col("n_preg") == k)).alias(f"controls_{k}") for k in range(1, max_k + 1)],
     )
-    groups = group_counts.crossJoin(totals).select(
+    groups = with_totals(group_counts, totals.select("total_cases", "total_controls")).select(
         "label",
         "cell_a",
         (F.col("total_cases") - F.col("cell_a")).alias("cell_b"),
@@ -336,7 +363,7 @@ def or_individual(filtered: DataFrame, max_k: int = 9) -> DataFrame:
     )
     totals = persons.agg(F.count_if(case).alias("total_cases"), F.count_if(~case).alias("total_controls"))
     cells = _cells_cast(
-        counts.crossJoin(totals).select(
+        with_totals(counts, totals).select(
             "label",
             "cell_a",
             (F.col("total_cases") - F.col("cell_a")).alias("cell_b"),

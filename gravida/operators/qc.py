@@ -72,6 +72,20 @@ def visit_date_window(visits: DataFrame, start: date = STUDY_START, end: date =
     return visits.where(_outside_window(cols, start, end))
 
 
+def one_row(parts: list[DataFrame], order: list[str]) -> DataFrame:
+    """Combine one-row count results into one row with columns ``order``.
+
+    Each part is turned into (metric, value) rows; the union is pivoted back
+    on the metric names, a keyless aggregation over a handful of rows.
+    """
+    long = None
+    for part in parts:
+        pairs = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("long").alias("value")) for c in part.columns])
+        rows = part.select(F.explode(pairs).alias("m")).select("m.metric", "m.value")
+        long = rows if long is None else long.unionByName(rows)
+    return long.groupBy().pivot("metric", order).agg(F.max("value")).select(*order)
+
+
 def visit_summary(visits: DataFrame, start: date = STUDY_START, end: date = STUDY_END) -> DataFrame:
     """One row: rows_total, completeness_fail, age_out_of_range, temporal_out_of_range."""
     cols = [c for c in VISIT_DATES if c in visits.columns]
@@ -81,8 +95,8 @@ def visit_summary(visits: DataFrame, start: date = STUDY_START, end: date = STUD
         F.count_if(_outside_window(cols, start, end)).alias("temporal_out_of_range"),
     )
     complete = visit_completeness(visits).agg(F.count(F.lit(1)).alias("completeness_fail"))
-    return counts.crossJoin(complete).select(
-        "rows_total", "completeness_fail", "age_out_of_range", "temporal_out_of_range"
+    return one_row(
+        [counts, complete], ["rows_total", "completeness_fail", "age_out_of_range", "temporal_out_of_range"]
     )
 
 
@@ -186,12 +200,15 @@ def preg_summary(preg: DataFrame) -> DataFrame:
     )
     complete = preg_completeness(preg).agg(F.count(F.lit(1)).alias("completeness_fail"))
     dups = preg_dup_summary(preg).agg(F.count(F.lit(1)).alias("duplicate_member_npreg_keys"))
-    return counts.crossJoin(complete).crossJoin(dups).select(
-        "rows_total",
-        "completeness_fail",
-        "age_out_of_range",
-        "duplicate_member_npreg_keys",
-        "validation_conflicts",
+    return one_row(
+        [counts, complete, dups],
+        [
+            "rows_total",
+            "completeness_fail",
+            "age_out_of_range",
+            "duplicate_member_npreg_keys",
+            "validation_conflicts",
+        ],
     )
 
 
