@@ -7,13 +7,14 @@ combined date is then labelled before (b), during (c) or after (a) each of
 the member's pregnancies under the family's period regime, giving flags such
 as ``b_dm`` or ``c_preterm``.
 
-Plan shape (long, then pivot): codes are exploded and made distinct per
+Plan shape (long, then one set per pregnancy): codes are exploded and made distinct per
 (member, day, code) first — a partial aggregation that bounds every member
 by days × codes — then matched against the fixed code dictionary through a
 broadcast hash join (its size is a constant of the dictionary, ~400 rows),
 the twelve patterns run only on these distinct codes, and only then are the
-member's pregnancies joined.  The 283-column pivot happens after the final
-aggregation, so no wide projection ever runs over visit rows.
+member's pregnancies joined.  Flags are gathered per pregnancy as a set and
+widened to 283 columns only in the final projection, so no wide projection
+ever runs over visit rows.
 """
 
 from __future__ import annotations
@@ -137,13 +138,22 @@ def washed_out(refs: DataFrame, year: int = WASHOUT_YEAR, k: int = 1) -> DataFra
     return refs.where((F.col("n_preg") == k) & F.col("ref_year").eqNullSafe(year))
 
 
-def flag_table(long: DataFrame) -> DataFrame:
-    """Pivot condition_long to one row per (member_id, n_preg), 283 columns.
+def flag_sets(long: DataFrame) -> DataFrame:
+    """(member_id, n_preg, flags): the set of flags of each pregnancy.
 
-    All flag values are passed to the pivot, so the schema is fixed and no
-    job runs to discover them; Spark plans it as a two-phase aggregation.
+    A hash aggregation whose value per key holds at most the 283 flag
+    names, however many visits the member has.
     """
-    return long.groupBy("member_id", "n_preg").pivot("flag", C.flag_columns()).agg(F.max(F.lit(1)))
+    return long.groupBy("member_id", "n_preg").agg(F.collect_set("flag").alias("flags"))
+
+
+def flag_columns_expr(flags: str = "flags") -> list[str]:
+    """One int 0/1 column per flag: is the flag in the pregnancy's set.
+
+    Given as SQL expression text so the 283 columns are resolved in one
+    call instead of one round trip per column.
+    """
+    return [f"cast(coalesce(array_contains({flags}, '{f}'), false) as int) AS {f}" for f in C.flag_columns()]
 
 
 def pregnancy_level(
@@ -157,20 +167,20 @@ def pregnancy_level(
     Attributes come from all the member's visit rows; ref_year is the year
     of the pregnancy's end; the first pregnancy is dropped when its
     reference year is ``washout_year``.  Flags are int 0/1, never null.
+
+    The flags are aggregated in long form to one set per pregnancy and only
+    the final projection widens them to 283 columns, so no wide row is
+    shuffled and no 283-way pivot is planned.
     """
     from gravida.operators.episodes import anchors_from_visit_level, pregnancy_refs
 
     refs = washout(pregnancy_refs(anchors_from_visit_level(visit_level), max_k), washout_year)
-    flags = flag_table(condition_long(visit_level, refs, post_days))
-    flag_cols = C.flag_columns()
+    sets = flag_sets(condition_long(visit_level, refs, post_days))
     return (
         refs.select("member_id", "n_preg", "ref_year")
         .join(member_attributes(visit_level), "member_id")
-        .join(flags, ["member_id", "n_preg"], "left")
-        .select(
-            *PREGNANCY_LEVEL_KEYS,
-            *[F.coalesce(F.col(f), F.lit(0)).cast("int").alias(f) for f in flag_cols],
-        )
+        .join(sets, ["member_id", "n_preg"], "left")
+        .selectExpr(*PREGNANCY_LEVEL_KEYS, *flag_columns_expr())
     )
 
 
