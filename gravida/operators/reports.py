@@ -42,10 +42,12 @@ def _months_between(start: Column, end: Column) -> Column:
 def episode_claim_costs(anchors: DataFrame, latest_claims: DataFrame, post_days: int = POST_EPISODE_DAYS) -> DataFrame:
     """Claims, inpatient claims and amount per episode, from ref_start to fin_g + 30 d.
 
-    Episodes are exploded over the months their window touches (at most a
-    dozen), claims carry their admission month, and the join runs on
-    (member_id, month) before the exact date filter: a range join as an
-    equi join, with each claim meeting each episode at most once.
+    Claims are first summed per (member, admission day), a partial
+    aggregation that leaves every member — also one owning a large share of
+    all claims — at most one row per calendar day.  Episodes are exploded
+    over the months their window touches (at most a dozen), and the join
+    runs on (member_id, month) before the exact date filter: a range join
+    as an equi join whose hottest key holds at most 31 claim-day rows.
     """
     episodes = anchors.where(F.col("member_id").isNotNull()).select("member_id", "n_preg", "fin_g", "ref_start")
     window_end = F.date_add("fin_g", post_days)
@@ -56,21 +58,24 @@ def episode_claim_costs(anchors: DataFrame, latest_claims: DataFrame, post_days:
         window_end.alias("window_end"),
         F.explode(_months_between(F.col("ref_start"), window_end)).alias("month"),
     )
-    claims = latest_claims.where(F.col("member_id").isNotNull() & F.col("admit_date").isNotNull()).select(
-        "member_id",
-        "admit_date",
-        "care_type",
-        "claim_amount",
-        F.trunc("admit_date", "month").alias("month"),
+    claim_days = (
+        latest_claims.where(F.col("member_id").isNotNull() & F.col("admit_date").isNotNull())
+        .groupBy("member_id", "admit_date")
+        .agg(
+            F.count(F.lit(1)).alias("day_claims"),
+            F.count_if(F.col("care_type") == "inpatient").alias("day_inpatient"),
+            F.sum("claim_amount").alias("day_amount"),
+        )
+        .withColumn("month", F.trunc("admit_date", "month"))
     )
     hits = (
-        keyed.join(claims, ["member_id", "month"])
+        keyed.join(claim_days, ["member_id", "month"])
         .where(F.col("admit_date").between(F.col("ref_start"), F.col("window_end")))
         .groupBy("member_id", "n_preg")
         .agg(
-            F.count(F.lit(1)).alias("claims"),
-            F.count_if(F.col("care_type") == "inpatient").alias("inpatient"),
-            F.sum("claim_amount").alias("amount"),
+            F.sum("day_claims").alias("claims"),
+            F.sum("day_inpatient").alias("inpatient"),
+            F.sum("day_amount").alias("amount"),
         )
     )
     return (
