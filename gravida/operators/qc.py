@@ -235,6 +235,50 @@ def qc_pregnancy(preg: DataFrame) -> PregnancyQc:
     )
 
 
+# --------------------------------------------------------------- person level
+
+PERSON_REQUIRED = ("member_id", "age", "age_risk", "dom", "subsid")
+BINARY_ATTRIBUTES = ("age_risk", "dom", "subsid")
+PERSON_SUMMARY_COLUMNS = (
+    "rows_total",
+    "missing_attribute",
+    "age_out_of_range",
+    "non_binary_attribute",
+    "duplicate_members",
+    "without_pregnancy",
+)
+
+
+def person_summary(persons: DataFrame, lo: int = AGE_MIN, hi: int = AGE_MAX) -> DataFrame:
+    """One row of checks on the person level, the table the person-level
+    odds ratios read, which must hold one row per member.
+
+    rows_total; missing_attribute = rows with a null member or attribute;
+    age_out_of_range = age outside [lo, hi]; non_binary_attribute = rows
+    where a 0/1 attribute holds another value; duplicate_members = member
+    ids found on two or more rows; without_pregnancy = persons with no
+    pregnancy ordinal (no episode anchor among their kept visits).
+
+    One pass counts the row checks; the duplicate check is a grouped count
+    by member, partial on the map side, so the table is never collected.
+    """
+    require_columns(persons, list(PERSON_REQUIRED) + ["n_preg"], "person level")
+    counts = persons.agg(
+        F.count(F.lit(1)).alias("rows_total"),
+        F.count_if(any_of(F.col(c).isNull() for c in PERSON_REQUIRED)).alias("missing_attribute"),
+        F.count_if(_age_out("age", lo, hi)).alias("age_out_of_range"),
+        F.count_if(any_of(is_true(~F.col(c).isin(0, 1)) for c in BINARY_ATTRIBUTES)).alias("non_binary_attribute"),
+        F.count_if(F.col("n_preg").isNull()).alias("without_pregnancy"),
+    )
+    dups = (
+        persons.where(F.col("member_id").isNotNull())
+        .groupBy("member_id")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .agg(F.count_if(F.col("__n") > 1).alias("duplicate_members"))
+    )
+    return one_row([counts, dups], list(PERSON_SUMMARY_COLUMNS))
+
+
 # ------------------------------------------------------------------- cleaning
 
 

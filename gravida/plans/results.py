@@ -163,6 +163,17 @@ def pregnancy_flag_prevalence(spark: SparkSession, source_dir: str) -> DataFrame
     return conditions.flag_prevalence(_pregnancy_level(spark, source_dir, "pregnancy_flag_prevalence"))
 
 
+def flag_prevalence_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of pregnancies carrying each flag per reference year.
+
+    Coding habits drift across data years; a flag whose share jumps in one
+    year points at coding, not at the pregnancies, and should be checked
+    before the years are pooled in the odds-ratio studies.
+    """
+    preg = _pregnancy_level(spark, source_dir, "flag_prevalence_by_year")
+    return conditions.flag_prevalence(preg, by=("ref_year",))
+
+
 # --------------------------------------------------------------- individual
 
 
@@ -178,6 +189,13 @@ def individual_level_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.individual_level_build(spark, vl, out)[1]
 
 
+def qc_individual_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks of the written person level: one row per member, attributes in range."""
+    out = jobs.work_dir(spark, "qc_individual_level")
+    vl = jobs.visit_level_build(spark, source_dir, out)
+    return qc.person_summary(jobs.individual_level_build(spark, vl, out)[1])
+
+
 def person_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     return individual.person_attributes(_filtered(spark, source_dir, "person_attributes"))
 

@@ -207,3 +207,44 @@ def test_schema_check_reports_missing_and_lossy_columns(spark, sf001, scratch):
         read_table(spark, scratch, "enrollees")
     with pytest.raises(SchemaError):
         require_columns(enrollees, ["member_id", "nope"])
+
+
+def test_person_level_checks(spark):
+    schema = "member_id bigint, age int, age_risk int, dom int, subsid int, n_preg int"
+    rows = [
+        (1, 30, 0, 0, 1, 2),
+        (2, 40, 1, None, 0, 1),  # unknown domicile
+        (3, 11, 1, 1, 0, None),  # too young, no pregnancy
+        (4, 25, 0, 2, 0, 1),  # a domicile code outside 0/1
+        (4, 25, 0, 2, 0, 1),  # the same member twice
+        (None, 20, 0, 0, 0, 1),  # no member
+    ]
+    got = qc.person_summary(spark.createDataFrame(rows, schema)).collect()
+    assert [r.asDict() for r in got] == [
+        {
+            "rows_total": 6,
+            "missing_attribute": 2,
+            "age_out_of_range": 1,
+            "non_binary_attribute": 2,
+            "duplicate_members": 1,
+            "without_pregnancy": 1,
+        }
+    ]
+    empty = qc.person_summary(spark.createDataFrame([], schema)).collect()
+    assert [tuple(r) for r in empty] == [(0, 0, 0, 0, 0, 0)]
+
+
+def test_flag_prevalence_per_group_lists_every_flag(spark):
+    flags = C.flag_columns()
+    schema = ", ".join(["ref_year int"] + [f"{f} int" for f in flags])
+    one = [1 if f == flags[0] else 0 for f in flags]
+    none = [0] * len(flags)
+    rows = [(2016, *one), (2016, *none), (2017, *none), (None, *one)]
+    got = conditions.flag_prevalence(spark.createDataFrame(rows, schema), by=("ref_year",))
+    assert got.columns == ["ref_year", "flag", "pregnancies", "with_flag", "pct"]
+    by_key = {(r.ref_year, r.flag): (r.pregnancies, r.with_flag, r.pct) for r in got.collect()}
+    assert len(by_key) == 3 * len(flags)
+    assert by_key[(2016, flags[0])] == (2, 1, 50.0)
+    assert by_key[(2016, flags[1])] == (2, 0, 0.0)
+    assert by_key[(2017, flags[0])] == (1, 0, 0.0)
+    assert by_key[(None, flags[0])] == (1, 1, 100.0)
