@@ -4,7 +4,10 @@ The stored table is partitioned by a hash bucket of the key.  Merging a load
 touches only the buckets its keys fall in: those buckets are read back
 (partition pruning), unioned with the load, reduced to the newest version
 per key, staged, and written over the same buckets with dynamic partition
-overwrite.  Other buckets are not rewritten.
+overwrite.  Other buckets are not rewritten.  Writes go through a rebalance
+by bucket rather than a plain repartition: adaptive execution then splits a
+bucket that outgrew its share over several tasks (files) and packs small
+buckets together, instead of one task per bucket whatever its size.
 
 Merging is idempotent: the newest version per key does not change when the
 same rows arrive again, and ties on the ordering column are broken by the
@@ -65,7 +68,7 @@ def merge_latest(
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     newest = latest_versions(load, key, order).withColumn(BUCKET, bucket)
     if not table_exists(spark, store_path):
-        newest.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(store_path)
+        newest.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(store_path)
         return read_store(spark, store_path)
 
     # The bucket ids a load touches are at most ``buckets`` small ints.
@@ -77,7 +80,7 @@ def merge_latest(
         BUCKET, bucket
     )
     staging = f"{store_path}/_staging/{uuid.uuid4().hex}"
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
         spark.read.parquet(staging)
         .select(*columns, BUCKET)

@@ -78,7 +78,7 @@ def replace_member_anchors(
     bucket = F.pmod(F.xxhash64(F.col("member_id")), F.lit(buckets)).cast("int")
     fresh = anchors.select(*ANCHOR_COLUMNS).withColumn(BUCKET, bucket)
     if not table_exists(spark, store_path):
-        fresh.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(store_path)
+        fresh.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(store_path)
         return
     # At most ``buckets`` small ints.
     touched = [r[0] for r in members.select(bucket.alias(BUCKET)).distinct().collect()]
@@ -89,7 +89,7 @@ def replace_member_anchors(
     kept = current.join(keys, current["member_id"].eqNullSafe(keys["__m"]), "left_anti")
     merged = kept.select(*ANCHOR_COLUMNS, BUCKET).unionByName(fresh)
     staging = f"{store_path}/_staging/{uuid.uuid4().hex}"
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
         spark.read.parquet(staging)
         .select(*ANCHOR_COLUMNS, BUCKET)
