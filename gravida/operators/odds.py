@@ -164,21 +164,31 @@ def exposure_two_by_two(clean: DataFrame, outcome: str = "c_abortive") -> DataFr
     spark = clean.sparkSession
     if not names:
         return spark.createDataFrame([], "exposure string, cell_a bigint, cell_b bigint, cell_c bigint, cell_d bigint")
+    counts = _grouped_cells(clean, names, outcome)
+    names_df = spark.createDataFrame([(n,) for n in names], "exposure string")
+    return _cells_cast(names_df.join(counts, "exposure", "left"))
+
+
+def _grouped_cells(clean: DataFrame, names: list[str], outcome: str, keys: dict[str, F.Column] | None = None) -> DataFrame:
+    """2×2 cells per exposure (and per ``keys``), from one unpivoting scan.
+
+    Rows with a null outcome or exposure value are dropped; the map side
+    emits at most one row per exposure and key per task.
+    """
+    keys = keys or {}
     pairs = F.array(*[F.struct(F.lit(n).alias("exposure"), F.col(n).cast("int").alias("value")) for n in names])
     long = (
-        clean.select(F.col(outcome).cast("int").alias("y"), F.explode(pairs).alias("e"))
-        .select("y", "e.exposure", "e.value")
+        clean.select(*[c.alias(k) for k, c in keys.items()], F.col(outcome).cast("int").alias("y"), F.explode(pairs).alias("e"))
+        .select(*keys, "y", "e.exposure", "e.value")
         .where(F.col("y").isNotNull() & F.col("value").isNotNull())
     )
     y, x = F.col("y"), F.col("value")
-    counts = long.groupBy("exposure").agg(
+    return long.groupBy(*keys, "exposure").agg(
         F.count_if((y == 1) & (x == 1)).alias("cell_a"),
         F.count_if((y == 1) & (x == 0)).alias("cell_b"),
         F.count_if((y == 0) & (x == 1)).alias("cell_c"),
         F.count_if((y == 0) & (x == 0)).alias("cell_d"),
     )
-    names_df = spark.createDataFrame([(n,) for n in names], "exposure string")
-    return _cells_cast(names_df.join(counts, "exposure", "left"))
 
 
 def odds_ratio_cells(cells: DataFrame) -> DataFrame:
@@ -233,6 +243,138 @@ def or_pregnancy(clean: DataFrame, max_k: int = 7) -> DataFrame:
     return groups.unionByName(pairs)
 
 
+# Maternal age bands of the stratified study, cut where age_risk is: under 20
+# and over 35 are the risk ages.
+AGE_BANDS = ("under_20", "20_to_35", "over_35")
+ADJUSTED = "adjusted"
+
+OR_BAND_COLUMNS = (
+    "age_band",
+    "label",
+    "rank",
+    "odds_ratio",
+    "ci_lower",
+    "ci_upper",
+    "significance",
+    "prevalence_abortus_pct",
+    "prevalence_non_abortus_pct",
+    "cell_a",
+    "cell_b",
+    "cell_c",
+    "cell_d",
+)
+
+
+def age_band(age: F.Column) -> F.Column:
+    """'under_20', '20_to_35', 'over_35'; null for an unknown age."""
+    return F.when(age < 20, AGE_BANDS[0]).when(age <= 35, AGE_BANDS[1]).when(age > 35, AGE_BANDS[2])
+
+
+def mantel_haenszel(cells: DataFrame, by: str, z: float = 1.96) -> DataFrame:
+    """Mantel–Haenszel odds ratio over strata, per ``by`` value.
+
+    ``cells`` holds one 2×2 table (cell_a..cell_d) per stratum and ``by``
+    value.  OR_MH = Σ(ad/n) / Σ(bc/n) over strata with n > 0; the 95 %
+    interval uses the Robins–Breslow–Greenland variance of ln OR_MH.  Both
+    are null when either sum is 0 (no informative stratum).  The summed
+    cells are returned beside them.
+    """
+    a, b, c, d = (F.col(x).cast("double") for x in ("cell_a", "cell_b", "cell_c", "cell_d"))
+    n = a + b + c + d
+    usable = n > 0
+    r = F.when(usable, a * d / n)
+    s = F.when(usable, b * c / n)
+    p = F.when(usable, (a + d) / n)
+    q = F.when(usable, (b + c) / n)
+    sums = cells.groupBy(by).agg(
+        *[F.sum(x).cast("long").alias(x) for x in ("cell_a", "cell_b", "cell_c", "cell_d")],
+        F.sum(r).alias("__r"),
+        F.sum(s).alias("__s"),
+        F.sum(p * r).alias("__pr"),
+        F.sum(p * s + q * r).alias("__psqr"),
+        F.sum(q * s).alias("__qs"),
+    )
+    sr, ss = F.col("__r"), F.col("__s")
+    defined = (sr > 0) & (ss > 0)
+    odds = F.when(defined, sr / ss)
+    var = F.when(
+        defined,
+        F.col("__pr") / (F.lit(2.0) * sr * sr) + F.col("__psqr") / (F.lit(2.0) * sr * ss) + F.col("__qs") / (F.lit(2.0) * ss * ss),
+    )
+    half_width = F.lit(z) * F.sqrt(var)
+    return sums.select(
+        by,
+        "cell_a",
+        "cell_b",
+        "cell_c",
+        "cell_d",
+        odds.alias("__or"),
+        F.exp(F.ln(odds) - half_width).alias("__lo"),
+        F.exp(F.ln(odds) + half_width).alias("__hi"),
+    )
+
+
+def or_pregnancy_by_age_band(clean: DataFrame, outcome: str = "c_abortive") -> DataFrame:
+    """Pregnancy-level odds ratios within maternal age bands, and age-adjusted.
+
+    Age risk confounds most pregnancy conditions, and the pooled study does
+    not adjust for it.  Here every exposure (age_risk aside, which the band
+    replaces) gets one 2×2 table per age band, with the pooled study's odds
+    ratio, interval, prevalences and a rank within the band, and one
+    'adjusted' row: the Mantel–Haenszel ratio over the three bands with its
+    Robins–Breslow–Greenland interval and the summed cells.
+
+    One unpivoting scan with a grouped count per (band, exposure); the rest
+    runs on at most 3 × 118 rows.  A band or exposure without usable rows
+    keeps its row with null cells.
+    """
+    require_columns(clean, [outcome, "age"], "pregnancy level")
+    names = [n for n in exposures_present(clean) if n.lower() != "age_risk"]
+    spark = clean.sparkSession
+    if not names:
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(OR_BAND_COLUMNS, _BAND_TYPES)))
+    counts = _grouped_cells(clean, names, outcome, {"age_band": age_band(F.col("age"))})
+    grid = spark.createDataFrame([(band, n) for band in AGE_BANDS for n in names], "age_band string, exposure string")
+    cells = _cells_cast(grid.join(counts, ["age_band", "exposure"], "left")).withColumnRenamed("exposure", "label")
+
+    bands = with_odds_ratio(cells).withColumn("rank", effect_rank(partition="age_band"))
+    adjusted = (
+        mantel_haenszel(cells, "label")
+        .withColumns(
+            {
+                "age_band": F.lit(ADJUSTED),
+                "odds_ratio": F.round("__or", 3),
+                "ci_lower": F.round("__lo", 3),
+                "ci_upper": F.round("__hi", 3),
+                "significance": significance("__lo", "__hi"),
+            }
+        )
+        .withColumn("rank", effect_rank())
+    )
+    prevalence = [
+        pct("cell_a", F.col("cell_a") + F.col("cell_b")).alias("prevalence_abortus_pct"),
+        pct("cell_c", F.col("cell_c") + F.col("cell_d")).alias("prevalence_non_abortus_pct"),
+    ]
+    out = [
+        "age_band",
+        "label",
+        F.col("rank").cast("int").alias("rank"),
+        "odds_ratio",
+        "ci_lower",
+        "ci_upper",
+        "significance",
+        *prevalence,
+        "cell_a",
+        "cell_b",
+        "cell_c",
+        "cell_d",
+    ]
+    return bands.select(*out).unionByName(adjusted.select(*out))
+
+
+_BAND_TYPES = ("string", "string", "int", "double", "double", "double", "string", "double", "double", "bigint", "bigint", "bigint", "bigint")
+
+
 # ---------------------------------------------------------------- visit level
 
 

@@ -312,6 +312,10 @@ def or_pregnancy(spark: SparkSession, source_dir: str) -> DataFrame:
     return odds.or_pregnancy(_clean(spark, source_dir, "or_pregnancy"))
 
 
+def or_pregnancy_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return odds.or_pregnancy_by_age_band(_clean(spark, source_dir, "or_pregnancy_by_age_band"))
+
+
 def or_visit(spark: SparkSession, source_dir: str) -> DataFrame:
     return odds.or_visit(_filtered(spark, source_dir, "or_visit"))
 

@@ -4,6 +4,7 @@ All rows here are made up for the tests; ids, dates and codes are invented.
 """
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -248,3 +249,30 @@ def test_flag_prevalence_per_group_lists_every_flag(spark):
     assert by_key[(2016, flags[1])] == (2, 0, 0.0)
     assert by_key[(2017, flags[0])] == (1, 0, 0.0)
     assert by_key[(None, flags[0])] == (1, 1, 100.0)
+
+
+def test_mantel_haenszel_by_hand(spark):
+    schema = "label string, stratum string, cell_a bigint, cell_b bigint, cell_c bigint, cell_d bigint"
+    rows = [
+        ("x", "s1", 10, 20, 30, 40),  # R = 10*40/100 = 4, S = 20*30/100 = 6
+        ("x", "s2", 5, 5, 10, 30),  # R = 5*30/50 = 3,  S = 5*10/50 = 1
+        ("x", "s3", 0, 0, 0, 0),  # an empty stratum adds nothing
+        ("y", "s1", 3, 0, 0, 7),  # every S is 0: no ratio
+        ("z", "s1", None, None, None, None),  # no usable rows
+    ]
+    got = {r.label: r for r in odds.mantel_haenszel(spark.createDataFrame(rows, schema), "label").collect()}
+    x = got["x"]
+    assert (x.cell_a, x.cell_b, x.cell_c, x.cell_d) == (15, 25, 40, 70)
+    assert x["__or"] == pytest.approx(1.0)
+    # Robins-Breslow-Greenland: (sum PR + sum(PS+QR) + sum QS) / (2 * 7 * 7) with sum R = sum S = 7.
+    half = 1.96 * math.sqrt((4.1 + 6.6 + 3.3) / 98)
+    assert x["__lo"] == pytest.approx(math.exp(-half))
+    assert x["__hi"] == pytest.approx(math.exp(half))
+    assert got["y"]["__or"] is None and got["y"]["__lo"] is None
+    assert got["z"]["__or"] is None and got["z"].cell_a is None
+
+
+def test_age_bands_cut_where_age_risk_does(spark):
+    df = spark.createDataFrame([(19,), (20,), (35,), (36,), (None,)], "age int")
+    got = [r.b for r in df.select(odds.age_band(F.col("age")).alias("b")).collect()]
+    assert got == ["under_20", "20_to_35", "20_to_35", "over_35", None]
