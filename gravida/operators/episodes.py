@@ -127,8 +127,48 @@ def pregnancy_refs(anchors: DataFrame, max_k: int = 7) -> DataFrame:
 
 
 def anchors_from_visit_level(visit_level: DataFrame) -> DataFrame:
-    """Recover the anchor table (without kind) from a visit-level table."""
-    return visit_level.where(F.col("n_preg").isNotNull()).select("member_id", "n_preg", "fin_g", "ref_start")
+    """Recover the anchor table (without kind) from a visit-level table.
+
+    The carrier rows are those with fin_g; they hold the anchor's own
+    ordinal under either fill of n_preg.
+    """
+    return visit_level.where(F.col("fin_g").isNotNull()).select("member_id", "n_preg", "fin_g", "ref_start")
+
+
+def running_ordinal(visit_level: DataFrame) -> DataFrame:
+    """The visit level with n_preg on every dated row: the running count.
+
+    n_preg becomes the number of the member's episodes that ended on or
+    before the row's combined date (0 before the first; all null member ids
+    are one member); rows without a date get null.  Anchor rows keep their
+    own ordinal, and fin_g / ref_start stay on the carrier rows only, so
+    the pregnancy level built from either fill is the same.
+
+    The count runs on distinct (member, day) pairs against the member's
+    anchors (a handful per member, one per 180 days at most), so a member
+    with very many visits is bounded by its days; the counts join back on
+    (member, day), which spreads such a member over its days.
+    """
+    anchors = visit_level.where(F.col("fin_g").isNotNull()).select(
+        F.col("member_id").alias("a_member_id"), F.col("fin_g").alias("a_fin_g")
+    )
+    days = visit_level.where(F.col("combined_date").isNotNull()).select("member_id", "combined_date").distinct()
+    counts = (
+        days.join(
+            anchors,
+            days["member_id"].eqNullSafe(anchors["a_member_id"]) & (anchors["a_fin_g"] <= days["combined_date"]),
+            "left",
+        )
+        .groupBy("member_id", "combined_date")
+        .agg(F.count("a_fin_g").cast("int").alias("__running"))
+        .select(F.col("member_id").alias("r_member_id"), F.col("combined_date").alias("r_date"), "__running")
+    )
+    joined = visit_level.join(
+        counts,
+        visit_level["member_id"].eqNullSafe(counts["r_member_id"]) & (visit_level["combined_date"] == counts["r_date"]),
+        "left",
+    )
+    return joined.select(*[F.col("__running").alias(c) if c == "n_preg" else visit_level[c] for c in visit_level.columns])
 
 
 def pregnancy_order_counts(anchors: DataFrame) -> DataFrame:

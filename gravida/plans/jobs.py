@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.functions import codes as C
-from gravida.operators import conditions, individual, odds, qc
+from gravida.operators import conditions, episodes, individual, odds, qc
 from gravida.plans import cohort
 from gravida.sources.claims import SchemaError, read_claims, require_columns, schema_status, write_table
 
@@ -51,18 +51,30 @@ def check_claims(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
         raise SchemaError("raw claims tables do not match: " + ", ".join(f"{r[0]}.{r[1]}={r[2]}" for r in bad))
 
 
-def visit_level_build(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+def visit_level_build(
+    spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "parquet", fill: str = "anchor"
+) -> DataFrame:
     """Raw claims -> ``out_dir/assembled_visits`` -> ``out_dir/visit_level``.
 
     The assembled visits (with demographics, combined date and event flags)
     are stored first: the raw tables are joined once, and the anchor search
     and the carrier step read the stored columns they need instead of
     repeating the joins.  Returns the written visit level.
+
+    ``fill`` says where n_preg is set: ``"anchor"`` on the anchor rows only,
+    ``"running"`` on every dated row as the count of the member's episodes
+    ended so far (written to ``out_dir/visit_level_running`` from the stored
+    anchor-fill level).
     """
+    if fill not in ("anchor", "running"):
+        raise ValueError(f"fill must be 'anchor' or 'running', not {fill!r}")
     check_claims(spark, source_dir, fmt)
     tables = read_claims(spark, source_dir, fmt, check=False)
     events = _write_read(spark, cohort.visit_events(tables), f"{out_dir}/assembled_visits")
-    return _write_read(spark, cohort.visit_level_from_events(events), f"{out_dir}/visit_level")
+    level = _write_read(spark, cohort.visit_level_from_events(events), f"{out_dir}/visit_level")
+    if fill == "running":
+        level = _write_read(spark, episodes.running_ordinal(level), f"{out_dir}/visit_level_running")
+    return level
 
 
 def pregnancy_cohort_build(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -138,6 +138,11 @@ def visit_level_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.visit_level_build(spark, source_dir, jobs.work_dir(spark, "visit_level_build"))
 
 
+def visit_level_running(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The visit level with n_preg on every dated row as a running count of episodes."""
+    return jobs.visit_level_build(spark, source_dir, jobs.work_dir(spark, "visit_level_running"), fill="running")
+
+
 # --------------------------------------------------------- pregnancy level
 
 

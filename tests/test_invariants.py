@@ -101,3 +101,16 @@ def test_conflict_columns_skip_absent_ones(spark, sf001):
     preg = R.pregnancy_cohort_build(spark, sf001)
     assert "c_prev" not in qc.conflict_columns_present(preg)
     assert len(qc.conflict_columns_present(preg)) == 31
+
+
+def test_pregnancy_level_is_the_same_under_either_fill(spark, sf001):
+    from gravida.operators import conditions
+
+    anchor_fill = R.visit_level_build(spark, sf001)
+    running_fill = R.visit_level_running(spark, sf001)
+    assert running_fill.count() == anchor_fill.count()
+    assert running_fill.where(F.col("combined_date").isNotNull() & F.col("n_preg").isNull()).count() == 0
+    a = conditions.pregnancy_level(anchor_fill)
+    b = conditions.pregnancy_level(running_fill)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

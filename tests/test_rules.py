@@ -276,3 +276,38 @@ def test_age_bands_cut_where_age_risk_does(spark):
     df = spark.createDataFrame([(19,), (20,), (35,), (36,), (None,)], "age int")
     got = [r.b for r in df.select(odds.age_band(F.col("age")).alias("b")).collect()]
     assert got == ["under_20", "20_to_35", "20_to_35", "over_35", None]
+
+
+def test_running_ordinal_counts_episodes_ended_so_far(spark):
+    schema = "member_id bigint, combined_date date, fin_g date, ref_start date, n_preg int"
+    rows = [
+        (1, D(2019, 6, 1), None, None, None),  # before the first episode
+        (1, D(2020, 1, 1), D(2020, 1, 1), D(2019, 3, 27), 1),  # the anchor row
+        (1, D(2020, 1, 1), None, None, None),  # same day as the anchor
+        (1, D(2020, 6, 1), None, None, None),
+        (1, D(2021, 2, 1), D(2021, 2, 1), D(2020, 9, 14), 2),
+        (1, D(2022, 1, 1), None, None, None),
+        (1, None, None, None, None),  # no date
+        (2, D(2020, 1, 1), None, None, None),  # a member without episodes
+        (None, D(2020, 2, 1), D(2020, 2, 1), D(2019, 9, 15), 1),  # null members are one member
+        (None, D(2020, 3, 1), None, None, None),
+    ]
+    got = episodes.running_ordinal(spark.createDataFrame(rows, schema))
+    assert got.columns == ["member_id", "combined_date", "fin_g", "ref_start", "n_preg"]
+    counts = sorted(
+        ((r.member_id or 0, str(r.combined_date), r.fin_g is not None, r.n_preg) for r in got.collect()),
+    )
+    assert counts == [
+        (0, "2020-02-01", True, 1),
+        (0, "2020-03-01", False, 1),
+        (1, "2019-06-01", False, 0),
+        (1, "2020-01-01", False, 1),
+        (1, "2020-01-01", True, 1),
+        (1, "2020-06-01", False, 1),
+        (1, "2021-02-01", True, 2),
+        (1, "2022-01-01", False, 2),
+        (1, "None", False, None),
+        (2, "2020-01-01", False, 0),
+    ]
+    anchors = episodes.anchors_from_visit_level(got).collect()
+    assert sorted((r.member_id or 0, r.n_preg) for r in anchors) == [(0, 1), (1, 1), (1, 2)]
