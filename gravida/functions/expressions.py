@@ -30,9 +30,14 @@ def all_of(conds) -> Column:
     return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
 
 
-def any_code_in(columns, codes) -> Column:
-    """True if any of ``columns`` equals one of ``codes`` exactly; never null."""
-    return is_true(any_of(F.col(c).isin(*codes) for c in columns))
+def any_code_in(columns, codes, normalize: bool = False) -> Column:
+    """True if any of ``columns`` equals one of ``codes``; never null.
+
+    The raw text must match exactly unless ``normalize``, which compares the
+    normalised code (see :func:`normalized_code`) instead.
+    """
+    values = [normalized_code(c) if normalize else F.col(c) for c in columns]
+    return is_true(any_of(v.isin(*codes) for v in values))
 
 
 def normalized_code(col) -> Column:

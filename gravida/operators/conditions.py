@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.functions import codes as C
+from gravida.functions.expressions import normalized_code
 from gravida.operators.visits import DX_COLUMNS
 
 PREGNANCY_POST_DAYS = 30
@@ -75,11 +76,16 @@ def period_labels(visit_level: DataFrame, refs: DataFrame, post_days: int = PREG
     )
 
 
-def member_day_codes(visit_level: DataFrame, dx_columns=DX_COLUMNS) -> DataFrame:
-    """Distinct (member_id, combined_date, code) of raw codes on dated visits."""
+def member_day_codes(visit_level: DataFrame, dx_columns=DX_COLUMNS, normalize: bool = False) -> DataFrame:
+    """Distinct (member_id, combined_date, code) of codes on dated visits.
+
+    Codes are the raw text, or the normalised three-character code when
+    ``normalize``.
+    """
+    codes = [normalized_code(c) if normalize else F.col(c) for c in dx_columns]
     return (
         visit_level.where(F.col("member_id").isNotNull() & F.col("combined_date").isNotNull())
-        .select("member_id", "combined_date", F.explode(F.array(*dx_columns)).alias("code"))
+        .select("member_id", "combined_date", F.explode(F.array(*codes)).alias("code"))
         .where(F.col("code").isNotNull())
         .distinct()
     )
@@ -99,10 +105,15 @@ def matched_conditions(day_codes: DataFrame, spark: SparkSession) -> DataFrame:
     return exact.unionByName(regex)
 
 
-def condition_long(visit_level: DataFrame, refs: DataFrame, post_days: int = PREGNANCY_POST_DAYS) -> DataFrame:
-    """Distinct (member_id, n_preg, flag) with flag = period_condition."""
+def condition_long(
+    visit_level: DataFrame, refs: DataFrame, post_days: int = PREGNANCY_POST_DAYS, normalize: bool = False
+) -> DataFrame:
+    """Distinct (member_id, n_preg, flag) with flag = period_condition.
+
+    Codes match as raw text unless ``normalize`` (see :func:`member_day_codes`).
+    """
     spark = visit_level.sparkSession
-    matched = matched_conditions(member_day_codes(visit_level), spark).distinct()
+    matched = matched_conditions(member_day_codes(visit_level, normalize=normalize), spark).distinct()
     d, ref, start = F.col("combined_date"), F.col("ref"), F.col("ref_start")
     period = family_period(F.col("family"), d, ref, start, post_days)
     return (
@@ -161,12 +172,14 @@ def pregnancy_level(
     max_k: int = 7,
     washout_year: int = WASHOUT_YEAR,
     post_days: int = PREGNANCY_POST_DAYS,
+    normalize: bool = False,
 ) -> DataFrame:
     """One row per (member, pregnancy ordinal 1..max_k) with 283 flags.
 
     Attributes come from all the member's visit rows; ref_year is the year
     of the pregnancy's end; the first pregnancy is dropped when its
     reference year is ``washout_year``.  Flags are int 0/1, never null.
+    Codes match as raw text unless ``normalize``.
 
     The flags are aggregated in long form to one set per pregnancy and only
     the final projection widens them to 283 columns, so no wide row is
@@ -175,7 +188,7 @@ def pregnancy_level(
     from gravida.operators.episodes import anchors_from_visit_level, pregnancy_refs
 
     refs = washout(pregnancy_refs(anchors_from_visit_level(visit_level), max_k), washout_year)
-    sets = flag_sets(condition_long(visit_level, refs, post_days))
+    sets = flag_sets(condition_long(visit_level, refs, post_days, normalize))
     return (
         refs.select("member_id", "n_preg", "ref_year")
         .join(member_attributes(visit_level), "member_id")

@@ -135,17 +135,19 @@ def with_demographics(visits: DataFrame) -> DataFrame:
     )
 
 
-def with_events(visits: DataFrame, dx_columns=DX_COLUMNS) -> DataFrame:
+def with_events(visits: DataFrame, dx_columns=DX_COLUMNS, normalize: bool = False) -> DataFrame:
     """Add combined_date, is_abortion and is_delivery.
 
     combined_date is the earlier non-null of the two visit dates.  Event
-    codes match the raw text exactly (no trimming or case folding); null
-    codes never match, so both flags are false rather than null.
+    codes match the raw text exactly (no trimming or case folding) unless
+    ``normalize``, which matches the normalised three-character code as the
+    odds-ratio studies do; null codes never match, so both flags are false
+    rather than null.
     """
     return visits.withColumns(
         {
             "combined_date": F.least("visit_date", "admit_date"),
-            "is_abortion": any_code_in(dx_columns, C.ABORTION_EVENT_CODES),
-            "is_delivery": any_code_in(dx_columns, C.DELIVERY_EVENT_CODES),
+            "is_abortion": any_code_in(dx_columns, C.ABORTION_EVENT_CODES, normalize),
+            "is_delivery": any_code_in(dx_columns, C.DELIVERY_EVENT_CODES, normalize),
         }
     )

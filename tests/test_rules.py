@@ -311,3 +311,23 @@ def test_running_ordinal_counts_episodes_ended_so_far(spark):
     ]
     anchors = episodes.anchors_from_visit_level(got).collect()
     assert sorted((r.member_id or 0, r.n_preg) for r in anchors) == [(0, 1), (1, 1), (1, 2)]
+
+
+def test_normalised_matching_on_request(spark):
+    schema = "dx_primary string, dx_in string, dx_out string, dx_secondary string"
+    rows = [("O03", None, None, None), (" o03 ", None, None, None), ("O031", None, None, None), ("O08", None, None, None),
+            (None, None, None, "o80.1"), ("\tO80", None, None, None)]
+    df = spark.createDataFrame(rows, schema).withColumn("visit_date", F.lit(None).cast("date")).withColumn(
+        "admit_date", F.lit(None).cast("date")
+    )
+    got = [(r.is_abortion, r.is_delivery) for r in visits.with_events(df, normalize=True).collect()]
+    # O08 is no abortion event either way; a tab is not trimmed.
+    assert got == [(True, False), (True, False), (True, False), (False, False), (False, True), (False, False)]
+
+    dated = df.select(
+        F.lit(1).cast("bigint").alias("member_id"), F.lit(D(2020, 1, 1)).alias("combined_date"), *visits.DX_COLUMNS
+    )
+    raw = {r.code for r in conditions.member_day_codes(dated).collect()}
+    norm = {r.code for r in conditions.member_day_codes(dated, normalize=True).collect()}
+    assert raw == {"O03", " o03 ", "O031", "O08", "o80.1", "\tO80"}
+    assert norm == {"O03", "O08", "O80", "\tO8"}
