@@ -263,6 +263,8 @@ OR_BAND_COLUMNS = (
     "cell_c",
     "cell_d",
 )
+# Spark types of OR_BAND_COLUMNS, for the empty result.
+_BAND_TYPES = ("string", "string", "int", "double", "double", "double", "string", "double", "double", "bigint", "bigint", "bigint", "bigint")
 
 
 def age_band(age: F.Column) -> F.Column:
@@ -372,8 +374,6 @@ def or_pregnancy_by_age_band(clean: DataFrame, outcome: str = "c_abortive") -> D
     return bands.select(*out).unionByName(adjusted.select(*out))
 
 
-_BAND_TYPES = ("string", "string", "int", "double", "double", "double", "string", "double", "double", "bigint", "bigint", "bigint", "bigint")
-
 
 # ---------------------------------------------------------------- visit level
 
@@ -539,4 +539,3 @@ def or_individual(filtered: DataFrame, max_k: int = 9) -> DataFrame:
     )
     pairs = _pairs_output(npreg_pair_cells(npreg_counts, max_k))
     return groups.unionByName(pairs)
-
