@@ -374,7 +374,6 @@ def or_pregnancy_by_age_band(clean: DataFrame, outcome: str = "c_abortive") -> D
     return bands.select(*out).unionByName(adjusted.select(*out))
 
 
-
 # ---------------------------------------------------------------- visit level
 
 
