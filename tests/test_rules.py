@@ -331,3 +331,35 @@ def test_normalised_matching_on_request(spark):
     norm = {r.code for r in conditions.member_day_codes(dated, normalize=True).collect()}
     assert raw == {"O03", " o03 ", "O031", "O08", "o80.1", "\tO80"}
     assert norm == {"O03", "O08", "O80", "\tO8"}
+
+
+def test_age_band_study_on_odd_rows(spark):
+    exposures = [e for e in C.pregnancy_exposures() if e != "age_risk"]
+    schema = ", ".join(["member_id bigint", "age int", "age_risk int", "c_abortive int"] + [f"{e} int" for e in exposures])
+    first = exposures[0]
+
+    def row(member, age, case, exposed):
+        return (member, age, 1, case, *[exposed if e == first else 0 for e in exposures])
+
+    rows = [
+        row(1, 18, 1, 1),
+        row(2, 19, 0, 0),
+        row(3, 30, 1, 0),
+        row(4, 31, 0, 1),
+        row(5, None, 1, 1),  # no age: in no band
+        row(6, 25, None, 1),  # no outcome: in no table
+    ]  # nobody over 35: that band has no usable rows
+    got = odds.or_pregnancy_by_age_band(spark.createDataFrame(rows, schema)).collect()
+    assert {r.label for r in got} == set(exposures)
+    assert sorted({r.age_band for r in got}) == ["20_to_35", "adjusted", "over_35", "under_20"]
+    assert len(got) == 4 * len(exposures)
+    cells = {(r.age_band, r.label): (r.cell_a, r.cell_b, r.cell_c, r.cell_d) for r in got}
+    assert cells[("under_20", first)] == (1, 0, 0, 1)
+    assert cells[("20_to_35", first)] == (0, 1, 1, 0)
+    assert cells[("over_35", first)] == (None, None, None, None)
+    assert cells[("adjusted", first)] == (1, 1, 1, 1)
+    over = [r for r in got if r.age_band == "over_35" and r.label == first][0]
+    assert over.odds_ratio is None and over.significance == "Not Significant"
+    # Within each band and among the adjusted rows, ranks run 1..n.
+    for band in ("under_20", "20_to_35", "over_35", "adjusted"):
+        assert sorted(r["rank"] for r in got if r.age_band == band) == list(range(1, len(exposures) + 1))
