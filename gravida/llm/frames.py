@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A table of up to this many narrow rows may be sent to every executor.
@@ -32,10 +32,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
-    """df, stored, marked for broadcast if it has at most `rows` rows; otherwise the join shuffles it."""
+def small_side(df: DataFrame, items: Column | None = None) -> DataFrame:
+    """df, stored, marked for broadcast if it is small; otherwise the join shuffles it.
+
+    `items` counts the values in a row where rows hold arrays.
+    """
     df = stored(df)
-    return F.broadcast(df) if df.count() <= rows else df
+    held = df.count() if items is None else df.agg(F.sum(items)).first()[0] or 0
+    return F.broadcast(df) if held <= SMALL_ROWS else df
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -60,7 +60,8 @@ def remove_repeated_lines(
     hits = small_side(
         later.groupBy(F.col("id").alias("hit_id"), F.col("text_hash").alias("hit_text")).agg(
             F.collect_set(F.struct("from", "to")).alias("hits")
-        )
+        ),
+        F.size("hits"),
     )
     same = F.col(identity).eqNullSafe(F.col("hit_id")) & (F.xxhash64(text) == F.col("hit_text"))
     covered = F.array_distinct(F.flatten(F.transform("hits", lambda x: F.sequence(x["from"], x["to"]))))
