@@ -1,4 +1,4 @@
-"""Word shingles of an Arrow string column as 64-bit hashes, computed by numpy.
+"""Words and word shingles of an Arrow string column as 64-bit hashes, computed by numpy.
 
 Words are runs of bytes other than space and tab to carriage return; A-Z count
 as a-z. A text's shingles are its windows of `width` words; a text with fewer
@@ -8,13 +8,14 @@ has none.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_MASK = (1 << 64) - 1
+_BASE = 0x9E3779B97F4A7C15
 #: Texts are hashed in runs of about this many bytes, which bounds memory.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,30 +34,27 @@ def _byte_values() -> np.ndarray:
 
 
 _VALUES = _byte_values()
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+#: Bytes that end a word.
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[9, 10, 11, 12, 13, 32]] = True
 
+_powers: list[np.ndarray] = []
 
-_powers_kept: dict[str, np.ndarray] = {}
 
-
-def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers_up_to(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
-    if len(_powers_kept.get("up", ())) < n:
+    if not _powers or len(_powers[0]) < n:
         n = max(n, RUN_BYTES + 1)
-        _powers_kept["up"] = _powers(_BASE, n)
-        _powers_kept["down"] = _powers(pow(_BASE, -1, 1 << 64), n)
-    return _powers_kept["up"], _powers_kept["down"]
+        _powers.clear()
+        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+            each = np.full(n, base, dtype=np.uint64)
+            each[0] = 1
+            _powers.append(np.multiply.accumulate(each))
+    return _powers
 
 
-def text_runs(texts: pa.Array):
-    """Yield (first row, byte buffer, row offsets into it) for runs of rows of bounded size."""
+def text_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, row offsets into them) for runs of rows of bounded size; null is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -73,29 +71,32 @@ def text_runs(texts: pa.Array):
         at = to
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and end of every word of the rows, and with them each row's first word.
-
-    Returns (hashes, spans, bounds): spans has a (start, end) pair per word, and
-    row i has the words bounds[i] to bounds[i + 1].
-    """
-    space = _IS_SPACE[data]
-    inside = np.concatenate(([False], ~space, [False]))
-    edge = inside[1:] != inside[:-1]
-    # A row's end also ends its last word, and the next row's first byte starts one.
-    inner = offsets[1:-1]
-    inner = inner[(inner > 0) & (inner < len(data))]
-    joined = np.unique(inner[inside[inner] & inside[inner + 1]])
-    start = np.flatnonzero(edge & inside[1:])
-    end = np.flatnonzero(edge & inside[:-1])
-    if len(joined):
-        start = np.sort(np.concatenate((start, joined)))
-        end = np.sort(np.concatenate((end, joined)))
-    up, down = _powers_up_to(len(data) + 1)
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[data] * up[: len(data)], out=total[1:])
-    hashes = mix((total[end] - total[start]) * down[start])
-    return hashes, np.stack((start, end), axis=1), np.searchsorted(start, offsets)
+class Words:
+    """The words of a run of texts: row i has those from bounds[i] to bounds[i + 1]."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES):
+        inside = np.concatenate(([False], ~breaks[data], [False]))
+        edge = inside[1:] != inside[:-1]
+        # A row's end also ends its last word.
+        inner = offsets[1:-1]
+        inner = inner[(inner > 0) & (inner < len(data))]
+        joined = np.unique(inner[inside[inner] & inside[inner + 1]])
+        self.start = np.flatnonzero(edge & inside[1:])
+        self.end = np.flatnonzero(edge & inside[:-1])
+        if len(joined):
+            self.start = np.sort(np.concatenate((self.start, joined)))
+            self.end = np.sort(np.concatenate((self.end, joined)))
+        up, self._down = _powers_up_to(len(data) + 1)
+        self._total = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_VALUES[data] * up[: len(data)], out=self._total[1:])
+        self.bounds = np.searchsorted(self.start, offsets)
+
+    def part(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the bytes from start to end, wherever they stand."""
+        return mix((self._total[end] - self._total[start]) * self._down[start])
+
+    def hashes(self) -> np.ndarray:
+        return self.part(self.start, self.end)
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -109,18 +110,22 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def shingle_sets(texts: pa.Array, width: int = 5):
-    """Yield (row, sorted distinct shingle hashes) for every row."""
+def distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
+def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[tuple[int, np.ndarray]]:
+    """(row, sorted distinct shingle hashes) for every row."""
     for first, data, offsets in text_runs(texts):
-        hashes, _, bounds = words(data, offsets)
+        words = Words(data, offsets)
+        hashes = words.hashes()
         all_windows = windows(hashes, width)
         for i in range(len(offsets) - 1):
-            a, b = int(bounds[i]), int(bounds[i + 1])
+            a, b = int(words.bounds[i]), int(words.bounds[i + 1])
             if b - a >= width:
-                found = np.sort(all_windows[a : b - width + 1])
-                found = found[np.concatenate(([True], found[1:] != found[:-1]))]
+                yield first + i, distinct(all_windows[a : b - width + 1])
             elif b > a:
-                found = mix(windows(hashes[a:b], b - a) + np.uint64(b - a))
+                yield first + i, mix(windows(hashes[a:b], b - a) + np.uint64(b - a))
             else:
-                found = np.zeros(0, dtype=np.uint64)
-            yield first + i, found
+                yield first + i, np.zeros(0, dtype=np.uint64)
