@@ -31,7 +31,7 @@ STEMS = (4, 5, 6)
 TOXIC_FROM = 0.3
 #: Steps of the gradient method that fits the scorer, and its penalty on large weights.
 STEPS = 500
-RIDGE = 0.1
+RIDGE = 0.01
 
 #: Letters that a digit or symbol can stand for.
 READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il"}
@@ -183,12 +183,15 @@ class Scorer:
 
     def __init__(self, features: np.ndarray, weights: np.ndarray, constant: float):
         self.features, self.weights, self.constant = features, weights, constant
-        self._possible = np.zeros(1 << 16, dtype=bool)
-        self._possible[(features & np.uint64(0xFFFF)).astype(np.int64)] = True
+        self._possible = np.zeros(1 << 22, dtype=bool)
+        self._possible[self._short(features)] = True
+
+    def _short(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64(len(self._possible) - 1)).astype(np.int64)
 
     def known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(places in hashes, numbers of the features there) of the telling features."""
-        at = np.flatnonzero(self._possible[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
+        at = np.flatnonzero(self._possible[self._short(hashes)])
         if not len(at):
             return at, at
         place = np.minimum(np.searchsorted(self.features, hashes[at]), len(self.features) - 1)
@@ -237,10 +240,10 @@ def fit(labelled: DataFrame, decoder: Decoder, fitted_on: int = FITTED_ON) -> Sc
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
 
-    def counts(toxic: int, among: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    def counts(toxic: int, among: Scorer | None) -> tuple[np.ndarray, np.ndarray]:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sets = [s if among is None else s[np.isin(s, among)] for s in _sets(batch["text"], decoder)]
+                sets = [s if among is None else s[among.known(s)[0]] for s in _sets(batch["text"], decoder)]
                 features, n = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(features.view(np.int64)), pa.array(n)], ["feature", "n"])
 
@@ -253,7 +256,7 @@ def fit(labelled: DataFrame, decoder: Decoder, fitted_on: int = FITTED_ON) -> Sc
     features, toxic = counts(1, None)
     clean = np.zeros(len(features))
     if len(features):
-        seen, n = counts(0, features)
+        seen, n = counts(0, Scorer(features, clean, 0.0))
         clean[np.searchsorted(features, seen)] = n
     share = (toxic + clean) / max(n_toxic + n_clean, 1)
     lean = 2 * (toxic * np.log(toxic / (share * n_toxic)) + clean * np.log(np.maximum(clean, 1e-9) / np.maximum(share * n_clean, 1e-9)))
