@@ -129,3 +129,24 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[tuple[int, np.ndar
                 yield first + i, mix(windows(hashes[a:b], b - a) + np.uint64(b - a))
             else:
                 yield first + i, np.zeros(0, dtype=np.uint64)
+
+
+class Lookup:
+    """Finds which of many hashes are among the kept ones."""
+
+    def __init__(self, kept: np.ndarray):
+        self.kept = distinct(kept)
+        self._possible = np.zeros(1 << 22, dtype=bool)
+        self._possible[self._short(self.kept)] = True
+
+    def _short(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64(len(self._possible) - 1)).astype(np.int64)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(places in hashes, numbers in kept) of those that are kept."""
+        at = np.flatnonzero(self._possible[self._short(hashes)])
+        if not len(at):
+            return at, at
+        number = np.minimum(np.searchsorted(self.kept, hashes[at]), len(self.kept) - 1)
+        same = self.kept[number] == hashes[at]
+        return at[same], number[same]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gravida.llm.frames import read, small_side, stored
 from gravida.llm.languages import fold
-from gravida.llm.shingles import SPACES, Words, distinct, mix, text_runs
+from gravida.llm.shingles import SPACES, Lookup, Words, distinct, mix, text_runs
 
 #: The scorer is fitted on about this many labelled texts.
 FITTED_ON = 30_000
@@ -182,31 +182,17 @@ class Scorer:
     """A logistic model over telling features: their sorted hashes, weights and the constant."""
 
     def __init__(self, features: np.ndarray, weights: np.ndarray, constant: float):
-        self.features, self.weights, self.constant = features, weights, constant
-        self._possible = np.zeros(1 << 22, dtype=bool)
-        self._possible[self._short(features)] = True
-
-    def _short(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes & np.uint64(len(self._possible) - 1)).astype(np.int64)
-
-    def known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(places in hashes, numbers of the features there) of the telling features."""
-        at = np.flatnonzero(self._possible[self._short(hashes)])
-        if not len(at):
-            return at, at
-        place = np.minimum(np.searchsorted(self.features, hashes[at]), len(self.features) - 1)
-        same = self.features[place] == hashes[at]
-        return at[same], place[same]
+        self.features, self.weights, self.constant = Lookup(features), weights, constant
 
     def present(self, texts: pa.Array, decoder: Decoder) -> tuple[np.ndarray, np.ndarray]:
         """(rows, feature numbers): each telling feature of each text once."""
         pairs = [np.zeros(0, np.int64)]
         for first, found, bounds, restored in text_features(texts, decoder):
             for hashes in found:
-                at, number = self.known(hashes)
-                pairs.append((first + np.searchsorted(bounds, at, side="right") - 1) * len(self.features) + number)
-            pairs += [(first + row) * len(self.features) + self.known(hashes)[1] for row, hashes in restored]
-        return np.divmod(np.unique(np.concatenate(pairs)), max(len(self.features), 1))
+                at, number = self.features.find(hashes)
+                pairs.append((first + np.searchsorted(bounds, at, side="right") - 1) * len(self.features.kept) + number)
+            pairs += [(first + row) * len(self.features.kept) + self.features.find(hashes)[1] for row, hashes in restored]
+        return np.divmod(np.unique(np.concatenate(pairs)), max(len(self.features.kept), 1))
 
 
 def _logistic(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, n: int) -> tuple[np.ndarray, float]:
@@ -240,10 +226,10 @@ def fit(labelled: DataFrame, decoder: Decoder, fitted_on: int = FITTED_ON) -> Sc
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
 
-    def counts(toxic: int, among: Scorer | None) -> tuple[np.ndarray, np.ndarray]:
+    def counts(toxic: int, among: Lookup | None) -> tuple[np.ndarray, np.ndarray]:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sets = [s if among is None else s[among.known(s)[0]] for s in _sets(batch["text"], decoder)]
+                sets = [s if among is None else s[among.find(s)[0]] for s in _sets(batch["text"], decoder)]
                 features, n = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(features.view(np.int64)), pa.array(n)], ["feature", "n"])
 
@@ -256,7 +242,7 @@ def fit(labelled: DataFrame, decoder: Decoder, fitted_on: int = FITTED_ON) -> Sc
     features, toxic = counts(1, None)
     clean = np.zeros(len(features))
     if len(features):
-        seen, n = counts(0, Scorer(features, clean, 0.0))
+        seen, n = counts(0, Lookup(features))
         clean[np.searchsorted(features, seen)] = n
     share = (toxic + clean) / max(n_toxic + n_clean, 1)
     lean = 2 * (toxic * np.log(toxic / (share * n_toxic)) + clean * np.log(np.maximum(clean, 1e-9) / np.maximum(share * n_clean, 1e-9)))
