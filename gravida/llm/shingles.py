@@ -27,13 +27,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[65:91] = values[97:123]
-    return values
-
-
-_VALUES = _byte_values()
+#: A random value per byte, and the same with A-Z as a-z.
+BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_VALUES = BYTES.copy()
+_VALUES[65:91] = BYTES[97:123]
 #: Bytes that end a word.
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -71,10 +68,24 @@ def text_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = to
 
 
-class Words:
+class Parts:
+    """Hashes of any parts of a run of bytes."""
+
+    def __init__(self, data: np.ndarray, values: np.ndarray):
+        up, self._down = _powers_up_to(len(data) + 1)
+        self._total = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(values[data] * up[: len(data)], out=self._total[1:])
+
+    def part(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the bytes from start to end, wherever they stand."""
+        return mix((self._total[end] - self._total[start]) * self._down[start])
+
+
+class Words(Parts):
     """The words of a run of texts: row i has those from bounds[i] to bounds[i + 1]."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES):
+        super().__init__(data, _VALUES)
         inside = np.concatenate(([False], ~breaks[data], [False]))
         edge = inside[1:] != inside[:-1]
         # A row's end also ends its last word.
@@ -86,15 +97,8 @@ class Words:
         if len(joined):
             self.start = np.sort(np.concatenate((self.start, joined)))
             self.end = np.sort(np.concatenate((self.end, joined)))
-        up, self._down = _powers_up_to(len(data) + 1)
-        self._total = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[data] * up[: len(data)], out=self._total[1:])
         self.bounds = np.searchsorted(self.start, offsets)
 
-    def part(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hash of the bytes from start to end, wherever they stand."""
-        return mix((self._total[end] - self._total[start]) * self._down[start])
-
     def hashes(self) -> np.ndarray:
         return self.part(self.start, self.end)
 
