@@ -1,3 +1,77 @@
-"""The stages that turn raw documents into a training mix."""
+"""From raw documents to a training mix, in stages that each store their result.
 
-STAGES = []
+A stage takes (spark, docs, sf_dir), works on all documents that the stage
+before it kept, and returns those that stay, with the columns of documents.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gravida.llm import languages
+from gravida.llm.contamination import mark_contamination
+from gravida.llm.frames import checkpoint_dir, read, small_side
+from gravida.llm.line_windows import remove_repeated_lines
+from gravida.llm.mixing import mix_sources, word_count
+from gravida.llm.similar_texts import join_similar_texts
+
+#: A text that scores lower for every language is none.
+LEAST_LANGUAGE_SCORE = 0.15
+
+
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents in a language known from the labelled ones; null and letterless texts go."""
+    told = languages.identify_languages(docs, languages.fit(docs, "text", "lang", "doc_id"))
+    known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
+    return told.filter(known).select(*docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without passages that an earlier one has; those of which nothing is left go."""
+    cut = remove_repeated_lines(docs)
+    left = cut.filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+    return left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near copies."""
+    groups = join_similar_texts(docs)
+    others = groups.filter(F.col("component") != F.col("doc_id")).select(F.col("doc_id").alias("i"), F.col("text_hash").alias("h"))
+    same = (F.col("doc_id") == F.col("i")) & (F.xxhash64("text") == F.col("h"))
+    return docs.join(small_side(others.distinct()), same, "left_anti")
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    marked = mark_contamination(docs, read(spark, sf_dir, "benchmark"))
+    return marked.filter(F.size("leaks") == 0).select(*docs.columns)
+
+
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The training mix: each document as often as its source's target asks for, numbered by copy."""
+    mixed = mix_sources(docs.withColumn("size", word_count("text")), "size")
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+    return mixed.filter(F.col("copies") > 0).select(*docs.columns, copies)
+
+
+STAGES = [
+    ("languages", keep_languages),
+    ("repeated lines", drop_repeated_lines),
+    ("similar documents", keep_one_of_similar),
+    ("benchmark items", drop_contaminated),
+    ("mix", mix),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents of sf_dir, each stored in a new folder of the checkpoint folder."""
+    folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    docs = read(spark, sf_dir, "documents")
+    for number, (_, stage) in enumerate(STAGES, 1):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs
