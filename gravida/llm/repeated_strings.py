@@ -183,16 +183,18 @@ def cut_repeated_strings(docs: DataFrame, text: str = "text", identity: str = "d
     listed = runs.join(alike, "key").groupBy("id", "text_hash").agg(F.collect_list(F.struct("key", "start", "n", "alike")).alias("runs"))
     listed = listed.select(F.col("id").alias("i"), F.col("text_hash").alias("h"), "runs")
     same = F.col("id").eqNullSafe(F.col("i")) & (F.col("text_hash") == F.col("h"))
-    strings = searched.join(listed, same).select("id", "text_hash", "text", "runs").mapInArrow(
+    # Both joins take the same columns of all texts, so that Spark shuffles the texts once for the two.
+    whole = marked.select("id", "text_hash", "text", F.col("copy_hash").isNotNull().alias("copied"))
+    strings = whole.join(listed, same).select("id", "text_hash", "text", "copied", "runs").mapInArrow(
         _list_strings, f"task long, id {kind}, text_hash long, start long, places binary, strings binary"
     )
     found = strings.groupBy(F.pmod("task", F.lit(tasks))).applyInArrow(
         _repeated, f"id {kind}, text_hash long, from long, to long"
     )
     found = found.groupBy("id", "text_hash").agg(F.collect_list(F.struct("from", "to")).alias("found"))
-    found = small_side(found.select(F.col("id").alias("i"), F.col("text_hash").alias("h"), "found"), F.size("found"))
-    whole = marked.join(found, same, "left").select("id", "text", "found", F.col("copy_hash").isNotNull().alias("copied"))
-    return whole.mapInArrow(_cut, f"id {kind}, kept binary, n_removed long, n_spans long").withColumnRenamed("id", identity)
+    found = found.select(F.col("id").alias("i"), F.col("text_hash").alias("h"), "found")
+    found = whole.join(found, same, "left").select("id", "text_hash", "text", "copied", "found")
+    return found.mapInArrow(_cut, f"id {kind}, kept binary, n_removed long, n_spans long").withColumnRenamed("id", identity)
 
 
 def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
