@@ -18,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,7 +66,7 @@ class Items:
     def __init__(self, ids: list, texts: list[str | None]):
         self.ids, self.shingles, self.prints = [], [], []
         self.index: dict[int, dict[int, list[int]]] = {}
-        for first, data, offsets in text_runs(pc.utf8_lower(pa.array(texts, pa.large_string()))):
+        for first, data, offsets in text_runs(pa.array(texts, pa.string()), lower=True):
             words = Words(data, offsets)
             hashes = words.hashes()
             for i in range(len(offsets) - 1):
@@ -107,7 +106,7 @@ class Items:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, dict[int, tuple[float, int, int]]]]:
         """(row, matches) for the texts that hold an item."""
-        for first, data, offsets in text_runs(pc.utf8_lower(texts.cast(pa.large_string()))):
+        for first, data, offsets in text_runs(texts, lower=True):
             words = Words(data, offsets)
             hashes = words.hashes()
             shingles = windows(hashes, WIDTH)

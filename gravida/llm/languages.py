@@ -38,7 +38,7 @@ _LETTERS[128:] = np.arange(128, 256)
 
 def presence(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(first row, matrix of rows by n-gram) with 1 where a text holds the n-gram."""
-    for first, data, offsets in text_runs(pc.utf8_lower(texts.cast(pa.large_string()))):
+    for first, data, offsets in text_runs(texts, lower=True):
         data = _LETTERS[data].astype(np.uint64)
         grams, value = [], np.zeros(len(data), dtype=np.uint64)
         for n in range(1, LONGEST + 1):

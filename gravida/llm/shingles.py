@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 #: Texts are hashed in runs of about this many bytes, which bounds memory.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -50,21 +51,24 @@ def _powers_up_to(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def text_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, row offsets into them) for runs of rows of bounded size; null is empty."""
+def text_runs(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, row offsets into them) for runs of rows of bounded size; null is empty.
+
+    `lower` puts letters of all scripts into lower case.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    if not len(texts):
-        return
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
-    data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(texts):
-        to = int(np.searchsorted(offsets, offsets[at] + RUN_BYTES, side="right")) - 1
-        to = min(max(to, at + 1), len(texts))
-        yield at, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
+        before = ends[at - 1] if at else 0
+        to = max(int(np.searchsorted(ends, before + RUN_BYTES, side="right")), at + 1)
+        run = texts.slice(at, to - at).fill_null("").cast(pa.large_string())
+        run = pc.utf8_lower(run) if lower else run
+        offsets = np.frombuffer(run.buffers()[1], dtype=np.int64)[run.offset : run.offset + len(run) + 1]
+        data = run.buffers()[2]
+        data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
+        yield at, data[offsets[0] : offsets[-1]], offsets - offsets[0]
         at = to
 
 

@@ -11,6 +11,7 @@ double precision.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ COSINE = 0.93
 SHARD, PIVOTS = 1500, 12
 #: Pivots are less alike than this; a second pivot counts if it is at most so much less alike than the first.
 APART, OVERLAP = 0.75, 0.2
+#: What is still too large after so many cuts is dealt into blocks.
+MOST_CUTS = 2
 #: Neighbours considered and kept per vector, and how much nearer a detour must be to save a link.
 CONSIDERED, KEPT, ALPHA = 48, 16, 1.2
 #: The search goes on through neighbours this much below the range.
@@ -87,7 +90,7 @@ def _to_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def make_shards(vectors: DataFrame) -> DataFrame:
     """(node, shard, vector) with overlapping shards; `vectors` has a first shard per label."""
     done = []
-    for depth in range(40):
+    for depth in itertools.count():
         sizes = vectors.groupBy("shard").count()
         large = small_side(sizes.filter(F.col("count") > SHARD))
         if large.isEmpty():
@@ -97,7 +100,7 @@ def make_shards(vectors: DataFrame) -> DataFrame:
         # About three times as many draws as pivots; the same vector never counts twice in a shard.
         draw = F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(1 << 40)) / float(1 << 40)
         drawn = rest.filter(draw * F.col("count") < 3 * PIVOTS)
-        pivots = drawn.groupBy("shard").agg(F.slice(F.array_sort(F.collect_set("vector")), 1, PIVOTS).alias("pivots"))
+        pivots = drawn.groupBy("shard").agg(F.slice(F.array_sort(F.collect_set("vector")), 1, PIVOTS if depth < MOST_CUTS else 1).alias("pivots"))
         vectors = rest.join(small_side(pivots, F.size("pivots")), "shard").select("node", "shard", "vector", "count", "pivots")
         vectors = stored(vectors.mapInArrow(_to_pivots, _SHARDED))
     for part in done:

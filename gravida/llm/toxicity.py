@@ -16,7 +16,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +55,7 @@ def character_model(docs: DataFrame, text: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_CLASSES**3, dtype=np.int64)
         for batch in batches:
-            for _, data, _ in text_runs(pc.utf8_lower(batch["text"].cast(pa.large_string()))):
+            for _, data, _ in text_runs(batch["text"], lower=True):
                 c = _CLASS[data]
                 total += np.bincount(c[:-2] * _CLASSES**2 + c[1:-1] * _CLASSES + c[2:], minlength=_CLASSES**3)
         seen = np.flatnonzero(total)
@@ -163,7 +162,7 @@ def text_features(texts: pa.Array, decoder: Decoder) -> Iterator[tuple[int, list
         plain = np.frombuffer(decoder.restore(token.decode("utf-8", "replace")).encode(), np.uint8)
         return np.concatenate(_word_features(plain, np.array([0, len(plain)]))[0]) if len(plain) else np.zeros(0, np.uint64)
 
-    for first, data, offsets in text_runs(pc.utf8_lower(texts.cast(pa.large_string()))):
+    for first, data, offsets in text_runs(texts, lower=True):
         found, bounds = _word_features(data, offsets)
         yield first, found, bounds, [(row, restored(token)) for row, token in _hidden_tokens(data, offsets)]
 
