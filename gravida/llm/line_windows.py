@@ -57,11 +57,8 @@ def remove_repeated_lines(
     ends = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = small_side(ends.filter(~F.col("first").eqNullSafe(F.col("last"))).select("window", "first"))
     later = windows.join(repeated, "window").filter(~place.eqNullSafe(F.col("first")))
-    hits = small_side(
-        later.groupBy(F.col("id").alias("hit_id"), F.col("text_hash").alias("hit_text")).agg(
-            F.collect_set(F.struct("from", "to")).alias("hits")
-        ),
-        F.size("hits"),
+    hits = later.groupBy(F.col("id").alias("hit_id"), F.col("text_hash").alias("hit_text")).agg(
+        F.collect_set(F.struct("from", "to")).alias("hits")
     )
     same = F.col(identity).eqNullSafe(F.col("hit_id")) & (F.xxhash64(text) == F.col("hit_text"))
     covered = F.array_distinct(F.flatten(F.transform("hits", lambda x: F.sequence(x["from"], x["to"]))))

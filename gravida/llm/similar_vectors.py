@@ -64,13 +64,12 @@ def _to_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pivots_of: dict[int, np.ndarray] = {}
         nodes, shards, kept = [], [], []
-        columns = (batch[c].to_pylist() for c in ("node", "shard", "count"))
-        for i, (node, shard, count) in enumerate(zip(*columns, strict=True)):
+        columns = (batch[c].to_pylist() for c in ("node", "shard", "blocks"))
+        for i, (node, shard, blocks) in enumerate(zip(*columns, strict=True)):
             if shard not in pivots_of:
                 pivots_of[shard] = _apart(batch["pivots"][i])
             pivots = pivots_of[shard]
             if len(pivots) == 1:
-                blocks = -(-3 * count // SHARD)
                 own = node % blocks
                 found = [hash((shard, min(own, j), max(own, j))) for j in range(blocks)]
             else:
@@ -101,7 +100,8 @@ def make_shards(vectors: DataFrame) -> DataFrame:
         draw = F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(1 << 40)) / float(1 << 40)
         drawn = rest.filter(draw * F.col("count") < 3 * PIVOTS)
         pivots = drawn.groupBy("shard").agg(F.slice(F.array_sort(F.collect_set("vector")), 1, PIVOTS if depth < MOST_CUTS else 1).alias("pivots"))
-        vectors = rest.join(small_side(pivots, F.size("pivots")), "shard").select("node", "shard", "vector", "count", "pivots")
+        vectors = rest.join(small_side(pivots, F.size("pivots")), "shard")
+        vectors = vectors.select("node", "shard", "vector", F.ceil(3 * F.col("count") / SHARD).alias("blocks"), "pivots")
         vectors = stored(vectors.mapInArrow(_to_pivots, _SHARDED))
     for part in done:
         vectors = vectors.unionByName(part)
