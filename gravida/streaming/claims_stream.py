@@ -17,8 +17,10 @@ from gravida.sources.claims import CLAIMS_SCHEMAS
 from gravida.sources.store import merge_latest, read_store
 
 
-def stream_source(spark: SparkSession, path: str, table: str, max_files: int):
-    reader = spark.readStream.schema(CLAIMS_SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
+def stream_source(spark: SparkSession, path: str, table: str, max_files: int | None):
+    reader = spark.readStream.schema(CLAIMS_SCHEMAS[table])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -34,14 +36,15 @@ def ingest_claims(
     landing_path: str,
     store_path: str,
     checkpoint_path: str,
-    max_files_per_batch: int = 1,
+    max_files_per_batch: int | None = None,
     buckets: int = 64,
 ) -> DataFrame:
     """Read hospital claim loads as a stream and upsert them into ``store_path``.
 
-    Runs with ``availableNow``: every file present is consumed in
-    micro-batches, then the query stops; run it again (or on a schedule)
-    for new files.  Returns the stored table.
+    Runs with ``availableNow``: every file present is consumed, then the
+    query stops; run it again (or on a schedule) for new files.  A batch
+    rewrites every bucket it touches, so by default all waiting files make
+    one batch; ``max_files_per_batch`` splits them.  Returns the stored table.
     """
     stream = stream_source(spark, landing_path, "hospital_claims", max_files_per_batch)
 

@@ -10,24 +10,22 @@ member's anchors are always rebuilt from all of the member's landed rows,
 the stored table converges to the batch result whatever the arrival order.
 Membership rows are landed too but do not move anchors.
 
-The anchor table is partitioned by a hash bucket of member_id; an update
-rewrites only the buckets of the touched members (read back, drop the
-touched members, add their new anchors, stage, overwrite those buckets).
+The anchors lie in a bucketed store (:mod:`gravida.sources.store`) by
+member_id; an update replaces only the buckets of the touched members.  Each
+batch reads everything landed before, so by default all waiting files make
+one batch.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.operators import episodes, visits
+from gravida.sources import store
 from gravida.sources.claims import CLAIMS_SCHEMAS, CLAIMS_TABLES, table_path
-from gravida.sources.store import delete_own, path_exists, table_exists
 from gravida.streaming.claims_stream import stream_source
 
-BUCKET = "_bucket"
 ANCHOR_COLUMNS = ("member_id", "n_preg", "fin_g", "ref_start", "kind")
 ANCHOR_SCHEMA = "member_id bigint, n_preg int, fin_g date, ref_start date, kind string"
 
@@ -39,7 +37,7 @@ def _land(batch: DataFrame, landing: str, table: str, batch_id: int) -> None:
 
 def _landed_all(spark: SparkSession, landing: str, table: str) -> DataFrame:
     path = f"{landing}/{table}"
-    if not path_exists(spark, path):
+    if not store.path_exists(spark, path):
         return spark.createDataFrame([], CLAIMS_SCHEMAS[table])
     return spark.read.schema(CLAIMS_SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(path)
 
@@ -75,37 +73,25 @@ def replace_member_anchors(
     spark: SparkSession, store_path: str, members: DataFrame, anchors: DataFrame, buckets: int
 ) -> None:
     """Replace the stored anchors of ``members`` by ``anchors``."""
-    bucket = F.pmod(F.xxhash64(F.col("member_id")), F.lit(buckets)).cast("int")
-    fresh = anchors.select(*ANCHOR_COLUMNS).withColumn(BUCKET, bucket)
-    if not table_exists(spark, store_path):
-        fresh.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(store_path)
-        return
-    # At most ``buckets`` small ints.
-    touched = [r[0] for r in members.select(bucket.alias(BUCKET)).distinct().collect()]
-    if not touched:
+    before = store.latest_snapshot(spark, store_path)
+    if before:
+        buckets = before.buckets
+    touched = store.touched_buckets(members, "member_id", buckets)
+    if before and not touched:
         return
-    keys = members.select(F.col("member_id").alias("__m")).distinct()
-    current = spark.read.schema(f"{ANCHOR_SCHEMA}, {BUCKET} int").parquet(store_path).where(F.col(BUCKET).isin(touched))
-    kept = current.join(keys, current["member_id"].eqNullSafe(keys["__m"]), "left_anti")
-    merged = kept.select(*ANCHOR_COLUMNS, BUCKET).unionByName(fresh)
-    staging = f"{store_path}/_staging/{uuid.uuid4().hex}"
-    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .select(*ANCHOR_COLUMNS, BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(store_path)
-    )
-    delete_own(spark, staging)
+    rows = anchors.select(*ANCHOR_COLUMNS)
+    if before:
+        keys = members.select(F.col("member_id").alias("__m")).distinct()
+        current = store.read_buckets(spark, store_path, before, touched)
+        rows = current.join(keys, current["member_id"].eqNullSafe(keys["__m"]), "left_anti").unionByName(rows)
+    store.replace_buckets(spark, store_path, rows, "member_id", touched, before, buckets)
 
 
 def stream_episode_anchors(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    max_files_per_batch: int = 1,
+    max_files_per_batch: int | None = None,
     buckets: int = 64,
 ) -> DataFrame:
     """Stream the four raw tables and keep the anchor table current.
@@ -135,6 +121,6 @@ def stream_episode_anchors(
             .start()
         )
         query.awaitTermination()
-    if not table_exists(spark, store_path):
+    if store.latest_snapshot(spark, store_path) is None:
         return spark.createDataFrame([], ANCHOR_SCHEMA)
-    return spark.read.schema(f"{ANCHOR_SCHEMA}, {BUCKET} int").parquet(store_path).select(*ANCHOR_COLUMNS)
+    return store.read_store(spark, store_path)

@@ -5,8 +5,10 @@ Claim rows here are made up for the tests.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from gravida.sources import store as stores
 from gravida.sources.claims import CLAIMS_SCHEMAS
 from gravida.sources.store import merge_latest, read_store
 from gravida.streaming.claims_stream import ingest_claims
@@ -40,6 +42,43 @@ def test_merge_keeps_newest_and_is_idempotent(spark, scratch):
     assert _state(merge_latest(spark, store, late, "claim_id", buckets=4)) == [(1, 150), (2, 200), (3, 300)]
 
 
+@pytest.mark.parametrize("stop_at", ["publish", "rename"])
+def test_stopped_merge_loses_nothing(spark, scratch, monkeypatch, stop_at):
+    store = f"{scratch}/claims"
+    merge_latest(spark, store, _claims(spark, [(i, T(2020, 1, 5), i) for i in range(20)]), "claim_id", buckets=4)
+    load = _claims(spark, [(3, T(2020, 3, 1), 333), (50, T(2020, 3, 1), 50)])
+
+    def stop(session, path, snapshot):
+        if stop_at == "rename":  # the draft of the snapshot is there, but not in its place
+            fs, draft = stores._open(session, f"{path}/snapshots/half.draft")
+            fs.create(draft, False).close()
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stores, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_latest(spark, store, load, "claim_id")
+    assert _state(read_store(spark, store)) == [(i, i) for i in range(20)]
+    assert len(stores.replaced_folders(spark, store)) == 1
+    expected = [(i, 333 if i == 3 else i) for i in range(20)] + [(50, 50)]
+    assert _state(merge_latest(spark, store, load, "claim_id")) == expected
+
+
+def test_bucket_count_of_the_first_write_stays(spark, scratch):
+    store = f"{scratch}/claims"
+    merge_latest(spark, store, _claims(spark, [(i, T(2020, 1, 5), i) for i in range(20)]), "claim_id", buckets=4)
+    again = merge_latest(spark, store, _claims(spark, [(7, T(2020, 2, 1), 77)]), "claim_id", buckets=16)
+    assert _state(again) == [(i, 77 if i == 7 else i) for i in range(20)]
+
+
+def test_waiting_files_make_one_batch(spark, scratch):
+    for i in range(5):
+        _claims(spark, [(i, T(2020, 1, 5), i)]).coalesce(1).write.parquet(f"{scratch}/landing/load{i}")
+    got = ingest_claims(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt", buckets=2)
+    assert _state(got) == [(i, i) for i in range(5)]
+    assert stores.latest_snapshot(spark, f"{scratch}/store").number == 0
+
+
 def test_stream_ingest_survives_restart(spark, scratch):
     landing = f"{scratch}/landing"
     _claims(spark, [(1, T(2020, 1, 5), 100), (2, T(2020, 1, 5), 200)]).coalesce(1).write.parquet(f"{landing}/load1")
