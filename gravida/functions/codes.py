@@ -195,11 +195,6 @@ def exact_code_rows() -> list[tuple[str, str, str]]:
     ]
 
 
-def regex_rows() -> list[tuple[str, str, str]]:
-    """(family, condition, pattern) for the regex family."""
-    return [("regex", condition, pattern) for condition, pattern in REGEX.items()]
-
-
 def flag_columns() -> list[str]:
     """All 283 flag column names in dictionary order (period_condition)."""
     cols: list[str] = []

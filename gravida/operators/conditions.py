@@ -197,20 +197,6 @@ def pregnancy_level(
     )
 
 
-def stack_blocks(blocks: list[DataFrame]) -> DataFrame:
-    """Stack per-ordinal pregnancy tables after checking they share columns."""
-    if not blocks:
-        raise ValueError("no pregnancy blocks to stack")
-    first = blocks[0].columns
-    for i, block in enumerate(blocks[1:], start=2):
-        if sorted(block.columns) != sorted(first):
-            raise ValueError(f"pregnancy block {i} has columns {len(block.columns)} != {len(first)}")
-    out = blocks[0]
-    for block in blocks[1:]:
-        out = out.unionByName(block)
-    return out
-
-
 def check_pregnancy_level_columns(df: DataFrame) -> None:
     """Raise unless ``df`` has the 7 attribute and 283 flag columns."""
     expected = list(PREGNANCY_LEVEL_KEYS) + C.flag_columns()

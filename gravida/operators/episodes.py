@@ -70,7 +70,7 @@ def attach_anchors(events: DataFrame, anchors: DataFrame) -> DataFrame:
     candidates the choice is by the full row content, so the output is the
     same multiset of rows whatever the input order.
 
-    Rows without an abortion or delivery code can never carry an anchor and
+    Rows without a date or an abortion or delivery code never carry an anchor and
     pass straight through: no join, shuffle or sort.  Only event rows — a
     small share of all visits — are joined to the anchors on (member_id
     null-safe, date) and ranked by the row-picking window, which is
@@ -78,7 +78,7 @@ def attach_anchors(events: DataFrame, anchors: DataFrame) -> DataFrame:
     spreads over its days.  Read ``events`` from stored files: it is used
     by both branches and by the anchor computation.
     """
-    is_event = F.col("is_abortion") | F.col("is_delivery")
+    is_event = (F.col("is_abortion") | F.col("is_delivery")) & F.col("combined_date").isNotNull()
     passthrough = events.where(~is_event).select(
         *events.columns,
         F.lit(None).cast("date").alias("fin_g"),

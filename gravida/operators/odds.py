@@ -17,25 +17,6 @@ from gravida.functions.expressions import is_abortion_outcome, odds_ratio_column
 from gravida.operators.individual import PERSON_ATTRIBUTES, row_codes
 from gravida.sources.claims import require_columns
 
-OR_COLUMNS = (
-    "analysis_type",
-    "label",
-    "rank",
-    "odds_ratio",
-    "ci_lower",
-    "ci_upper",
-    "significance",
-    "prevalence_abortus_pct",
-    "prevalence_non_abortus_pct",
-    "cell_a",
-    "cell_b",
-    "cell_c",
-    "cell_d",
-    "ref_n_preg",
-    "cmp_n_preg",
-)
-
-
 def with_odds_ratio(cells: DataFrame) -> DataFrame:
     """Add rounded odds_ratio, ci_lower, ci_upper and significance.
 

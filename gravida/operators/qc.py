@@ -152,10 +152,16 @@ def preg_age_rows(preg: DataFrame) -> DataFrame:
 
 
 def preg_dup_rows(preg: DataFrame) -> DataFrame:
-    """Rows whose (member_id, n_preg) occurs on two or more rows."""
+    """Rows whose (member_id, n_preg) occurs on two or more rows (null equals null).
+
+    Only the keys are counted; the wide rows are then met with the repeated
+    keys, of which there are normally none.
+    """
     require_columns(preg, ["n_preg"], "pregnancy level")
-    key = Window.partitionBy("member_id", "n_preg")
-    return preg.withColumn("__n", F.count(F.lit(1)).over(key)).where(F.col("__n") > 1).drop("__n")
+    counts = preg.groupBy(F.col("member_id").alias("__m"), F.col("n_preg").alias("__k")).count()
+    keys = counts.where(F.col("count") > 1)
+    same = preg["member_id"].eqNullSafe(keys["__m"]) & preg["n_preg"].eqNullSafe(keys["__k"])
+    return preg.join(keys, same, "left_semi")
 
 
 def preg_dup_summary(preg: DataFrame) -> DataFrame:

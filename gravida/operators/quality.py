@@ -17,14 +17,15 @@ from gravida.functions.expressions import is_true, is_valid_code, normalized_cod
 
 STUDY_START, STUDY_END = date(2015, 1, 1), date(2023, 12, 31)
 LATE_AFTER_DAYS = 90
+DAY_MICROS = 86_400_000_000
 
 
 def latest_versions(df: DataFrame, key: str, order: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
-    A grouped ``max`` over a struct led by ``order``: a partial (map-side)
-    aggregation, no sort of the table, and ties at the greatest ``order``
-    resolve by the remaining columns, so reruns pick the same row.
+    A grouped ``max`` over a struct led by ``order``, partial on the map
+    side.  Ties at the greatest ``order`` resolve by the remaining columns,
+    so reruns pick the same row.
     """
     others = [c for c in df.columns if c not in (key, order)]
     best = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("__best")
@@ -46,43 +47,41 @@ def _no_valid_code(cols) -> Column:
     return ~F.exists(F.array(*[normalized_code(c) for c in cols]), is_valid_code)
 
 
-def quarantine(
-    primary_care: DataFrame, hospital_claims: DataFrame, start: date = STUDY_START, end: date = STUDY_END
-) -> DataFrame:
-    """Every raw visit and claim row with its validation failures.
-
-    reasons: member_null, date_null, date_out_of_window,
-    discharge_before_admit (hospital), no_valid_code; accepted when none.
-    """
-    p_date = F.col("visit_date")
-    prim = primary_care.select(
-        F.lit("primary").alias("source"),
-        F.col("visit_no").alias("record_key"),
-        "loaded_at",
-        _reasons(
-            [
-                ("member_null", F.col("member_id").isNull()),
-                ("date_null", p_date.isNull()),
-                ("date_out_of_window", p_date.isNotNull() & ~_in_window(p_date, start, end)),
-                ("no_valid_code", _no_valid_code(["dx"])),
-            ]
-        ).alias("reasons"),
+def primary_reasons(start: date = STUDY_START, end: date = STUDY_END) -> Column:
+    """Why a primary-care row fails validation; empty if it does not."""
+    day = F.col("visit_date")
+    return _reasons(
+        [
+            ("member_null", F.col("member_id").isNull()),
+            ("date_null", day.isNull()),
+            ("date_out_of_window", day.isNotNull() & ~_in_window(day, start, end)),
+            ("no_valid_code", _no_valid_code(["dx"])),
+        ]
     )
-    h_date = F.col("admit_date")
-    hosp = hospital_claims.select(
-        F.lit("hospital").alias("source"),
-        F.col("claim_id").cast("string").alias("record_key"),
-        "loaded_at",
-        _reasons(
-            [
-                ("member_null", F.col("member_id").isNull()),
-                ("date_null", h_date.isNull()),
-                ("date_out_of_window", h_date.isNotNull() & ~_in_window(h_date, start, end)),
-                ("discharge_before_admit", F.col("discharge_date") < h_date),
-                ("no_valid_code", _no_valid_code(["dx_in", "dx_out"])),
-            ]
-        ).alias("reasons"),
+
+
+def hospital_reasons(start: date = STUDY_START, end: date = STUDY_END) -> Column:
+    """Why a hospital claim row fails validation; empty if it does not."""
+    day = F.col("admit_date")
+    return _reasons(
+        [
+            ("member_null", F.col("member_id").isNull()),
+            ("date_null", day.isNull()),
+            ("date_out_of_window", day.isNotNull() & ~_in_window(day, start, end)),
+            ("discharge_before_admit", F.col("discharge_date") < day),
+            ("no_valid_code", _no_valid_code(["dx_in", "dx_out"])),
+        ]
     )
+
+
+def quarantine(primary: DataFrame, hospital: DataFrame) -> DataFrame:
+    """Source, key, load time and reasons of every row; accepted when there is no reason.
+
+    Both tables carry a ``reasons`` column.
+    """
+    prim = primary.select(F.lit("primary").alias("source"), F.col("visit_no").alias("record_key"), "loaded_at", "reasons")
+    key = F.col("claim_id").cast("string").alias("record_key")
+    hosp = hospital.select(F.lit("hospital").alias("source"), key, "loaded_at", "reasons")
     return prim.unionByName(hosp).withColumn("accepted", F.size("reasons") == 0)
 
 
@@ -90,17 +89,17 @@ def late_arrivals(primary_care: DataFrame, hospital_claims: DataFrame, after_day
     """Records and late records per (source, service month).
 
     Late means loaded more than ``after_days`` after the start (UTC) of the
-    service day; computed on epoch seconds, so the session time zone does
+    service day; computed on epoch microseconds, so the session time zone does
     not move the boundary.
     """
 
     def per_source(df: DataFrame, source: str, date_col: str) -> DataFrame:
         d = F.col(date_col)
-        lag_seconds = F.unix_seconds("loaded_at") - F.unix_date(d).cast("long") * 86400
+        lag = F.unix_micros("loaded_at") - F.unix_date(d).cast("long") * DAY_MICROS
         return df.where(d.isNotNull()).select(
             F.lit(source).alias("source"),
             F.trunc(d, "month").alias("service_month"),
-            (lag_seconds > after_days * 86400).alias("late"),
+            (lag > F.lit(after_days) * DAY_MICROS).alias("late"),
         )
 
     rows = per_source(primary_care, "primary", "visit_date").unionByName(

@@ -110,8 +110,9 @@ def approx_interval_quantiles(intervals: DataFrame, accuracy: int = 10000) -> Da
 
 
 def _prenatal_code(col: str) -> Column:
+    """Any O code, sub-codes included, or exactly a three-character code of antenatal care."""
     t = F.upper(F.trim(F.col(col)))
-    return t.startswith("O") | F.left(t, F.lit(3)).isin(*PRENATAL_CODES)
+    return t.startswith("O") | t.isin(*PRENATAL_CODES)
 
 
 def antenatal_care_visits(visit_level: DataFrame, refs: DataFrame, dx_columns=DX_COLUMNS) -> DataFrame:

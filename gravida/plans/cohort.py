@@ -39,16 +39,6 @@ def anchors(tables: dict[str, DataFrame]) -> DataFrame:
     return episodes.episode_anchors(visit_events(tables))
 
 
-def visit_level(tables: dict[str, DataFrame]) -> DataFrame:
-    """Visit-level table: assembled rows with demographics and anchors.
-
-    Row count equals the assembled visits; every anchor is carried by
-    exactly one event row of its member and date.  Lazy form: the jobs
-    store the assembled visits first and use :func:`visit_level_from_events`.
-    """
-    return visit_level_from_events(visit_events(tables))
-
-
 def visit_level_from_events(events: DataFrame) -> DataFrame:
     """Visit level from assembled visits that carry combined_date and event flags."""
     carried = episodes.attach_anchors(events, episodes.episode_anchors(events))
@@ -57,11 +47,3 @@ def visit_level_from_events(events: DataFrame) -> DataFrame:
 
 def refs_from_visit_level(visit_level_df: DataFrame, max_k: int = 7) -> DataFrame:
     return episodes.pregnancy_refs(episodes.anchors_from_visit_level(visit_level_df), max_k)
-
-
-def with_kind(anchor_rows: DataFrame) -> DataFrame:
-    """Kind is derivable from the offset: ref_start 280 days back is a delivery."""
-    return anchor_rows.withColumn(
-        "kind",
-        F.when(F.datediff("fin_g", "ref_start") == episodes.DELIVERY_OFFSET_DAYS, "delivery").otherwise("abortion"),
-    )

@@ -17,10 +17,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravida.functions import codes as C
-from gravida.operators import conditions, episodes, individual, odds, qc
+from gravida.operators import conditions, episodes, individual, odds, qc, quality
 from gravida.plans import cohort
-from gravida.sources.claims import SchemaError, read_claims, require_columns, schema_status, write_table
+from gravida.sources.claims import (
+    COHORT_COLUMNS,
+    SchemaError,
+    read_claims,
+    require_columns,
+    schema_status,
+    unreadable_values,
+    write_table,
+)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -59,7 +66,8 @@ def visit_level_build(
     The assembled visits (with demographics, combined date and event flags)
     are stored first: the raw tables are joined once, and the anchor search
     and the carrier step read the stored columns they need instead of
-    repeating the joins.  Returns the written visit level.
+    repeating the joins.  Returns the written visit level.  CSV values that
+    can't be read become null and are listed in ``out_dir/unreadable_values``.
 
     ``fill`` says where n_preg is set: ``"anchor"`` on the anchor rows only,
     ``"running"`` on every dated row as the count of the member's episodes
@@ -69,7 +77,9 @@ def visit_level_build(
     if fill not in ("anchor", "running"):
         raise ValueError(f"fill must be 'anchor' or 'running', not {fill!r}")
     check_claims(spark, source_dir, fmt)
-    tables = read_claims(spark, source_dir, fmt, check=False)
+    if fmt == "csv":
+        write_table(unreadable_values(spark, source_dir), f"{out_dir}/unreadable_values")
+    tables = read_claims(spark, source_dir, fmt, check=False, columns=COHORT_COLUMNS)
     events = _write_read(spark, cohort.visit_events(tables), f"{out_dir}/assembled_visits")
     level = _write_read(spark, cohort.visit_level_from_events(events), f"{out_dir}/visit_level")
     if fill == "running":
@@ -118,6 +128,22 @@ def qc_pregnancy_run(spark: SparkSession, preg: DataFrame, out_prefix: str) -> D
     return _write_read(spark, result.summary, f"{out_prefix}_summary")
 
 
+def claims_quarantine(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Split the raw visits and claims into valid and failing rows.
+
+    Writes whole rows: ``out_dir/<table>_clean`` and, with the reasons,
+    ``out_dir/<table>_quarantined``.  Returns the verdict on every row.
+    """
+    checked = {}
+    for table, reasons in (("primary_care", quality.primary_reasons()), ("hospital_claims", quality.hospital_reasons())):
+        rows = tables[table].withColumn("reasons", reasons)
+        clean = F.size("reasons") == 0
+        write_table(rows.where(clean).drop("reasons"), f"{out_dir}/{table}_clean")
+        write_table(rows.where(~clean), f"{out_dir}/{table}_quarantined")
+        checked[table] = rows
+    return quality.quarantine(checked["primary_care"], checked["hospital_claims"])
+
+
 @dataclass
 class Cleaned:
     table: DataFrame
@@ -185,6 +211,3 @@ def cohort_study_run(spark: SparkSession, source_dir: str, out_dir: str, fmt: st
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-FLAG_COUNT = len(C.flag_columns())

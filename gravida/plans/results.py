@@ -116,22 +116,25 @@ def npreg_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def visit_sample(spark: SparkSession, source_dir: str, n: int = 20, seed: int = 42) -> DataFrame:
     """``n`` visit-level rows for inspection, repeatable for a fixed seed."""
-    vl = _visit_level(spark, source_dir, "visit_sample").select("member_id", "visit_no", "combined_date", "ref_start", "fin_g")
-    return sample_rows(vl, n, seed)
+    rows = sample_rows(_visit_level(spark, source_dir, "visit_sample"), n, seed)
+    return rows.select("member_id", "visit_no", "combined_date", "ref_start", "fin_g")
 
 
 def sample_rows(df: DataFrame, n: int = 20, seed: int = 42) -> DataFrame:
-    """``n`` rows drawn by a seeded hash of their content.
+    """``n`` rows drawn at random without replacement, each row as likely as any other.
 
-    The draw does not depend on partitioning or row order, so the same seed
-    and input give the same rows.  It plans as a top-k (each task keeps its
-    ``n`` smallest keys, the merge sees ``n`` per task), never a sort of
-    the whole table.  Identical rows share a key, so repeats may both be
-    drawn.
+    Rows are drawn by a seeded hash of their content and, among identical
+    rows, of a running number, so the same seed and input give the same rows
+    whatever their order.  Only hashes are shuffled; the ``n`` drawn ones
+    then pick their rows.
     """
-    cols = df.columns
-    key = F.xxhash64(F.lit(seed), *cols)
-    return df.withColumn("__key", key).orderBy("__key", *cols).limit(n).select(*cols)
+    content = F.xxhash64(*df.columns)
+    copies = df.groupBy(content.alias("__row")).agg(F.count(F.lit(1)).alias("__n"))
+    numbered = copies.select("__row", F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__copy"))
+    drawn = numbered.orderBy(F.xxhash64(F.lit(seed), "__row", "__copy"), "__row", "__copy").limit(n)
+    times = drawn.groupBy("__row").agg(F.count(F.lit(1)).alias("__times"))
+    picked = df.withColumn("__row", content).join(F.broadcast(times), "__row").dropDuplicates(["__row"])
+    return picked.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*df.columns)
 
 
 def visit_level_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -374,15 +377,8 @@ def claims_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def claims_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Classify raw rows; accepted and quarantined rows are written apart."""
-    t = _tables(spark, source_dir)
-    out = jobs.work_dir(spark, "claims_quarantine")
-    classified = quality.quarantine(t["primary_care"], t["hospital_claims"])
-    src.write_table(classified, f"{out}/classified")
-    stored = spark.read.parquet(f"{out}/classified")
-    src.write_table(stored.where("accepted"), f"{out}/accepted")
-    src.write_table(stored.where("NOT accepted"), f"{out}/quarantined")
-    return stored
+    """Validate raw rows; writes a clean and a quarantine table per source."""
+    return jobs.claims_quarantine(spark, _tables(spark, source_dir), jobs.work_dir(spark, "claims_quarantine"))
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,16 +2,17 @@
 
 Raw tables are read with a declared schema (never inferred), so a file with
 a missing or mistyped column is reported before any work starts.  Parquet is
-the default format; CSV is accepted at the edges.
+the default format.  CSV files need a header line; their columns are found by
+name, an empty field is null and a quoted empty one is empty text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Columns the cohort jobs read from each raw table, with their declared types.
+# Columns of each raw table with their declared types.
 CLAIMS_SCHEMAS: dict[str, T.StructType] = {
     "enrollees": T.StructType(
         [
@@ -62,14 +63,27 @@ CLAIMS_SCHEMAS: dict[str, T.StructType] = {
 
 CLAIMS_TABLES = tuple(CLAIMS_SCHEMAS)
 
-# Type widenings that keep every value (source type -> declared type).
+# Columns the cohort jobs read from each raw table.
+COHORT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "enrollees": ("member_id", "birth_date", "segment"),
+    "primary_care": ("visit_no", "member_id", "visit_date", "province", "dx"),
+    "hospital_claims": ("claim_id", "visit_no", "member_id", "admit_date", "province", "dx_in", "dx_out"),
+    "secondary_codes": ("claim_id", "dx"),
+}
+
+# Stands for an empty CSV field while it is read, so that quoted empty text stays text.
+_ABSENT = "\u0001absent"
+CSV_READ = {"header": True, "multiLine": True, "escape": '"', "nullValue": _ABSENT}
+CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Types whose values all fit the declared type (declared type -> found types).
 _LOSSLESS = {
     T.LongType(): (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()),
     T.IntegerType(): (T.ByteType(), T.ShortType(), T.IntegerType()),
     T.DoubleType(): (T.ByteType(), T.ShortType(), T.IntegerType(), T.FloatType(), T.DoubleType()),
     T.DateType(): (T.DateType(),),
     T.TimestampType(): (T.TimestampType(), T.TimestampNTZType()),
-    T.StringType(): (T.StringType(),),
+    T.StringType(): (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), T.StringType()),
 }
 
 
@@ -81,19 +95,28 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
     """Read one raw table as found, without a schema (for schema checks)."""
     path = table_path(source_dir, table, fmt)
     if fmt == "csv":
-        return spark.read.option("header", True).csv(path)
+        return spark.read.options(**CSV_READ).csv(path)
     return spark.read.format(fmt).load(path)
 
 
-def check_schema(found: T.StructType, table: str) -> list[tuple[str, str, str]]:
-    """(table, column, status) per declared column: ok, missing or type."""
+def declared_fields(table: str, columns=None) -> list[T.StructField]:
+    """The table's declared fields, or those named in ``columns``."""
+    return [f for f in CLAIMS_SCHEMAS[table].fields if columns is None or f.name in columns]
+
+
+def check_schema(found: T.StructType, table: str, columns=None, text: bool = False) -> list[tuple[str, str, str]]:
+    """(table, column, status) per column needed: ok, missing or type.
+
+    ``text`` tells that every value is text yet to be read, as in CSV files;
+    then only the names count.
+    """
     by_name = {f.name.lower(): f.dataType for f in found.fields}
     rows = []
-    for field in CLAIMS_SCHEMAS[table].fields:
+    for field in declared_fields(table, columns):
         dtype = by_name.get(field.name.lower())
         if dtype is None:
             status = "missing"
-        elif dtype in _LOSSLESS[field.dataType]:
+        elif text or dtype in _LOSSLESS[field.dataType]:
             status = "ok"
         else:
             status = "type"
@@ -104,11 +127,12 @@ def check_schema(found: T.StructType, table: str) -> list[tuple[str, str, str]]:
 def schema_status(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> list[tuple[str, str, str]]:
     """(table, column, status) for every column the cohort jobs read.
 
-    Only file footers are read (schema discovery), no data and no job.
+    Only file footers or header lines are read.
     """
     rows: list[tuple[str, str, str]] = []
-    for table in CLAIMS_TABLES:
-        rows.extend(check_schema(read_raw(spark, source_dir, table, fmt).schema, table))
+    for table, columns in COHORT_COLUMNS.items():
+        found = read_raw(spark, source_dir, table, fmt).schema
+        rows.extend(check_schema(found, table, columns, text=fmt == "csv"))
     return rows
 
 
@@ -118,6 +142,45 @@ def claims_schema_check(spark: SparkSession, source_dir: str, fmt: str = "parque
     return spark.createDataFrame(schema_status(spark, source_dir, fmt), schema)
 
 
+def from_text(text: Column, dtype: T.DataType) -> Column:
+    """``text`` as a value of ``dtype``; null if it can't be read as one.
+
+    Whole numbers may carry a decimal point and zeros ('2.0'); dates need a
+    year, a month and a day.
+    """
+    if isinstance(dtype, T.StringType):
+        return text
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        whole = F.when(text.rlike(r"\A\s*[+-]?[0-9]+(\.0*)?\s*\z"), F.regexp_replace(text, r"\.0*\s*\z", ""))
+        return whole.try_cast(dtype)
+    if isinstance(dtype, T.DateType):
+        return F.when(text.rlike(r"\A\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\s*\z"), text).try_cast(dtype)
+    return text.try_cast(dtype)
+
+
+def unreadable_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Texts in CSV tables that the cohort jobs can't read as the column's type.
+
+    One row per table, column and text, with the number of rows that hold it.
+    """
+    found = None
+    for table, columns in COHORT_COLUMNS.items():
+        raw = read_raw(spark, source_dir, table, "csv")
+        names = {c.lower(): c for c in raw.columns}
+        bad = [
+            F.when(
+                F.col(names[f.name]).isNotNull() & from_text(F.col(names[f.name]), f.dataType).isNull(),
+                F.struct(F.lit(f.name).alias("column_name"), F.col(names[f.name]).alias("text")),
+            )
+            for f in declared_fields(table, columns)
+            if not isinstance(f.dataType, T.StringType)
+        ]
+        part = raw.select(F.explode(F.array_compact(F.array(*bad))).alias("v"))
+        part = part.select(F.lit(table).alias("table_name"), "v.column_name", "v.text")
+        found = part if found is None else found.unionByName(part)
+    return found.groupBy("table_name", "column_name", "text").agg(F.count(F.lit(1)).alias("rows"))
+
+
 class SchemaError(ValueError):
     """A raw table lacks a required column or has a lossy type."""
 
@@ -130,31 +193,35 @@ def require_columns(df: DataFrame, columns, what: str = "table") -> None:
         raise SchemaError(f"{what}: missing required column(s) {missing}")
 
 
-def read_table(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet", check: bool = True) -> DataFrame:
-    """Read one raw claims table with its declared schema.
+def read_table(
+    spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet", check: bool = True, columns=None
+) -> DataFrame:
+    """Read one raw claims table, or ``columns`` of it, with the declared types.
 
     With ``check`` the file schema is validated first and a
-    :class:`SchemaError` is raised on a missing or lossy column.  The
-    declared schema is then applied by name, so column pruning and filter
-    pushdown reach the scan.
+    :class:`SchemaError` is raised on a missing or lossy column.  Columns are
+    selected by name, so column pruning and filter pushdown reach the scan.
+    CSV values that can't be read become null (see :func:`unreadable_values`).
     """
-    schema = CLAIMS_SCHEMAS[table]
-    if fmt == "csv":
-        return spark.read.option("header", True).schema(schema).csv(table_path(source_dir, table, fmt))
     df = read_raw(spark, source_dir, table, fmt)
     if check:
-        bad = [(c, s) for _, c, s in check_schema(df.schema, table) if s != "ok"]
+        bad = [(c, s) for _, c, s in check_schema(df.schema, table, columns, text=fmt == "csv") if s != "ok"]
         if bad:
             raise SchemaError(f"{table}: {bad}")
-    by_lower = {c.lower(): c for c in df.columns}
-    return df.select(
-        *[F.col(by_lower.get(f.name.lower(), f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    names = {c.lower(): c for c in df.columns}
+
+    def value(field: T.StructField) -> Column:
+        found = F.col(names.get(field.name, field.name))
+        return from_text(found, field.dataType) if fmt == "csv" else found.cast(field.dataType)
+
+    return df.select(*[value(f).alias(f.name) for f in declared_fields(table, columns)])
 
 
-def read_claims(spark: SparkSession, source_dir: str, fmt: str = "parquet", check: bool = True) -> dict[str, DataFrame]:
-    """The four raw claims tables keyed by name."""
-    return {t: read_table(spark, source_dir, t, fmt, check) for t in CLAIMS_TABLES}
+def read_claims(
+    spark: SparkSession, source_dir: str, fmt: str = "parquet", check: bool = True, columns=None
+) -> dict[str, DataFrame]:
+    """The four raw claims tables keyed by name; ``columns`` may name those to read of each."""
+    return {t: read_table(spark, source_dir, t, fmt, check, (columns or {}).get(t)) for t in CLAIMS_TABLES}
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", sort_by=None) -> None:
@@ -163,6 +230,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", sort_by=None) ->
         df = df.orderBy(*sort_by)
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_WRITE).csv(path)
     else:
         writer.format(fmt).save(path)
