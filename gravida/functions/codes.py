@@ -210,6 +210,11 @@ def pregnancy_group_rows() -> list[tuple[str, str]]:
     return [(code, group) for group, codes in PREGNANCY.items() for code in codes.split()]
 
 
+def pregnancy_groups() -> list[str]:
+    """Names of the 39 pregnancy-condition groups."""
+    return list(PREGNANCY)
+
+
 def pregnancy_exposures() -> list[str]:
     """The up-to-119 pregnancy-level exposures, in study order.
 

@@ -206,17 +206,17 @@ def check_pregnancy_level_columns(df: DataFrame) -> None:
         raise ValueError(f"pregnancy level columns differ: missing {missing}, extra {extra}")
 
 
-def flag_prevalence(preg_level: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Share of pregnancies carrying each of the 283 flags, per ``by`` group.
+def flag_prevalence(preg_level: DataFrame, by: tuple[str, ...] = (), flags: list[str] | None = None) -> DataFrame:
+    """Share of pregnancies carrying each of the 283 flags, or of ``flags``, per ``by`` group.
 
-    One pass with 283 sums per group, then a stack of the grouped result:
+    One pass with one sum per flag and group, then a stack of the grouped result:
     the scan is read once, not once per flag.  The sums are partial on the
     map side, so only one row per group and task is shuffled, however the
     pregnancies spread over the groups.  Without ``by`` there is exactly
     one row per flag, also for an empty table; with ``by`` every group
-    present gets all 283 flags.
+    present gets all flags.
     """
-    flag_cols = C.flag_columns()
+    flag_cols = flags or C.flag_columns()
     sums = preg_level.groupBy(*by).agg(
         F.count(F.lit(1)).alias("__n"),
         *[F.sum(F.when(F.col(f) == 1, 1).otherwise(0)).alias(f) for f in flag_cols],

@@ -297,6 +297,17 @@ def mantel_haenszel(cells: DataFrame, by: str, z: float = 1.96) -> DataFrame:
     )
 
 
+def with_age_at_pregnancy(preg: DataFrame, enrollees: DataFrame) -> DataFrame:
+    """The pregnancy level with ``age`` as the mother's age in the reference year.
+
+    The pregnancy level itself holds the member's lowest age over all visits,
+    the same for each of her pregnancies.  Unknown birth dates give null.
+    """
+    births = enrollees.groupBy(F.col("member_id").alias("__m")).agg(F.year(F.min("birth_date")).alias("__born"))
+    joined = preg.join(births, preg["member_id"] == births["__m"], "left")
+    return joined.withColumn("age", (F.col("ref_year") - F.col("__born")).cast("int")).drop("__m", "__born")
+
+
 def or_pregnancy_by_age_band(clean: DataFrame, outcome: str = "c_abortive") -> DataFrame:
     """Pregnancy-level odds ratios within maternal age bands, and age-adjusted.
 
@@ -446,40 +457,114 @@ def or_visit(filtered: DataFrame, max_k: int = 6) -> DataFrame:
 # --------------------------------------------------------------- person level
 
 
+def group_bits(codes: F.Column) -> F.Column:
+    """The pregnancy-condition groups of a row's codes as bits of one bigint."""
+    groups = C.pregnancy_groups()
+    kv = [F.lit(v) for code, group in C.pregnancy_group_rows() for v in (code, 1 << groups.index(group))]
+    bits = F.create_map(*[v.cast("long") if i % 2 else v for i, v in enumerate(kv)])
+    own = F.transform(codes, lambda c: F.coalesce(F.try_element_at(bits, c), F.lit(0).cast("long")))
+    return F.aggregate(own, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+
+
+def groups_of_bits(bits: F.Column) -> F.Column:
+    """Names of the groups whose bits are set."""
+    return F.array_compact(
+        F.array(*[F.when(F.getbit(bits, F.lit(i)) == 1, F.lit(g)) for i, g in enumerate(C.pregnancy_groups())])
+    )
+
+
 def person_table(filtered: DataFrame) -> DataFrame:
-    """Per member: is_case, has_valid and the maximum attributes, one pass."""
+    """Per member with a valid code: case, age, maximum attributes and study labels.
+
+    One hash aggregation of the visits: the groups a member was coded with
+    are gathered as bits of one number, however many visits there are.
+    ``labels`` names those groups and the demographics that apply.
+    """
     codes = row_codes()
-    return filtered.groupBy("member_id").agg(
-        F.max(F.exists(codes, is_abortion_outcome).cast("int")).alias("is_case"),
-        F.max((F.size(codes) > 0).cast("int")).alias("has_valid"),
-        *[F.max(c).alias(c) for c in PERSON_ATTRIBUTES],
+    persons = filtered.groupBy("member_id").agg(
+        F.max(F.exists(codes, is_abortion_outcome)).alias("case"),
+        F.max(F.size(codes) > 0).alias("__valid"),
+        F.bit_or(group_bits(codes)).alias("__groups"),
+        *[F.max(c).alias(c) for c in ("age", *PERSON_ATTRIBUTES)],
     )
+    demographics = F.array_compact(F.array(*[F.when(F.col(d) == 1, F.lit(d)) for d in C.DEMOGRAPHIC_EXPOSURES]))
+    labels = F.concat(groups_of_bits(F.col("__groups")), demographics).alias("labels")
+    return persons.where("__valid").select("member_id", "case", "age", *PERSON_ATTRIBUTES, labels)
 
 
 def person_groups(filtered: DataFrame) -> DataFrame:
     """Distinct (member_id, code_group) of the member's normalised codes."""
-    return (
-        filtered.select("member_id", F.explode(row_groups(row_codes())).alias("code_group"))
-        .distinct()
+    bits = filtered.groupBy("member_id").agg(F.bit_or(group_bits(row_codes())).alias("__groups"))
+    return bits.select("member_id", F.explode(groups_of_bits(F.col("__groups"))).alias("code_group"))
+
+
+PERSON_AGE_BANDS = ("<20", "20-35", ">35")
+
+
+def or_individual_by_age_band(filtered: DataFrame) -> DataFrame:
+    """Person-level odds ratios within age bands, and age-adjusted.
+
+    Persons, cases and labels are those of :func:`or_individual`; a person's
+    band follows from the highest age on the visits.  Every label has a row
+    for each band that holds persons, and one row 'adjusted' with the
+    Mantel-Haenszel ratio over the bands and the summed cells.
+
+    One grouped count over the persons; the rest runs on a row per label,
+    whose number the code dictionary fixes.
+    """
+    everyone = F.lit("")
+    age, case = F.col("age"), F.col("case")
+    band = F.when(age < 20, 0).when(age <= 35, 1).otherwise(2)
+    labelled = person_table(filtered).select(
+        case, band.alias("band"), F.explode(F.array_append("labels", everyone)).alias("label")
+    )
+    bands = range(len(PERSON_AGE_BANDS))
+    counts = labelled.groupBy("label").agg(
+        *[F.count_if(case & (F.col("band") == i)).alias(f"cases_{i}") for i in bands],
+        *[F.count_if(~case & (F.col("band") == i)).alias(f"controls_{i}") for i in bands],
     )
 
+    def of_everyone(count: str) -> F.Column:
+        return F.max(F.when(F.col("label") == everyone, F.col(count))).over(Window.partitionBy())
+
+    with_all = counts.withColumns({f"all_{c}": of_everyone(c) for c in counts.columns if c != "label"})
+    tables = [
+        F.struct(
+            F.lit(PERSON_AGE_BANDS[i]).alias("age_band"),
+            F.col(f"cases_{i}").alias("cell_a"),
+            (F.col(f"all_cases_{i}") - F.col(f"cases_{i}")).alias("cell_b"),
+            F.col(f"controls_{i}").alias("cell_c"),
+            (F.col(f"all_controls_{i}") - F.col(f"controls_{i}")).alias("cell_d"),
+        )
+        for i in bands
+    ]
+    cells = (
+        with_all.where(F.col("label") != everyone)
+        .select("label", F.explode(F.array(*tables)).alias("t"))
+        .select("label", "t.*")
+        .where(F.col("cell_a") + F.col("cell_b") + F.col("cell_c") + F.col("cell_d") > 0)
+    )
+    adjusted = mantel_haenszel(cells, "label").select(
+        "label",
+        F.lit(ADJUSTED).alias("age_band"),
+        "cell_a",
+        "cell_b",
+        "cell_c",
+        "cell_d",
+        F.round("__or", 3).alias("odds_ratio"),
+        F.round("__lo", 3).alias("ci_lower"),
+        F.round("__hi", 3).alias("ci_upper"),
+        significance("__lo", "__hi").alias("significance"),
+    )
+    return with_odds_ratio(cells).select(*adjusted.columns).unionByName(adjusted)
+
 
 def or_individual(filtered: DataFrame, max_k: int = 9) -> DataFrame:
     """Person-level study: groups and demographics, then pregnancy-order pairs."""
-    persons = person_table(filtered).where(F.col("has_valid") == 1).withColumn("case", F.col("is_case") == 1)
+    persons = person_table(filtered)
     case = F.col("case")
-    demo = persons.select(
-        "member_id",
-        "case",
-        F.explode(F.array_compact(F.array(*[F.when(F.col(d) == 1, F.lit(d)) for d in C.DEMOGRAPHIC_EXPOSURES]))).alias(
-            "label"
-        ),
-    )
-    coded = person_groups(filtered).join(persons.select("member_id", "case"), "member_id").select(
-        "member_id", "case", F.col("code_group").alias("label")
-    )
     counts = (
-        coded.unionByName(demo)
+        persons.select(case, F.explode("labels").alias("label"))
         .groupBy("label")
         .agg(F.count_if(case).alias("cell_a"), F.count_if(~case).alias("cell_c"))
     )

@@ -7,7 +7,6 @@ lazy (no action inside); the jobs in :mod:`gravida.plans.jobs` write them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gravida.operators import episodes, visits
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gravida.functions import codes
 from gravida.operators import conditions, episodes, individual, odds, qc, quality, reports, visits
 from gravida.plans import cohort, jobs
 from gravida.sources import claims as src
@@ -172,14 +173,16 @@ def pregnancy_flag_prevalence(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def flag_prevalence_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share of pregnancies carrying each flag per reference year.
+    """Share of pregnancies carrying each condition during pregnancy, per reference year.
 
     Coding habits drift across data years; a flag whose share jumps in one
     year points at coding, not at the pregnancies, and should be checked
-    before the years are pooled in the odds-ratio studies.
+    before the years are pooled in the odds-ratio studies.  Flags for before
+    and after a pregnancy are left out: they cover all data on that side, so
+    their shares move with the year whatever the coding.
     """
     preg = _pregnancy_level(spark, source_dir, "flag_prevalence_by_year")
-    return conditions.flag_prevalence(preg, by=("ref_year",))
+    return conditions.flag_prevalence(preg, by=("ref_year",), flags=[f for f in codes.flag_columns() if f.startswith("c_")])
 
 
 # --------------------------------------------------------------- individual
@@ -321,7 +324,9 @@ def or_pregnancy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def or_pregnancy_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    return odds.or_pregnancy_by_age_band(_clean(spark, source_dir, "or_pregnancy_by_age_band"))
+    """Pregnancy-level study by the mother's age in the year the pregnancy ended."""
+    clean = _clean(spark, source_dir, "or_pregnancy_by_age_band")
+    return odds.or_pregnancy_by_age_band(odds.with_age_at_pregnancy(clean, src.read_table(spark, source_dir, "enrollees")))
 
 
 def or_visit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,6 +337,10 @@ def or_individual(spark: SparkSession, source_dir: str) -> DataFrame:
     return odds.or_individual(_filtered(spark, source_dir, "or_individual"))
 
 
+def or_individual_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return odds.or_individual_by_age_band(_filtered(spark, source_dir, "or_individual_by_age_band"))
+
+
 def or_visit_report(spark: SparkSession, source_dir: str) -> DataFrame:
     out = jobs.work_dir(spark, "or_visit_report")
     vl = jobs.visit_level_build(spark, source_dir, out)
