@@ -7,6 +7,10 @@ better through another one (robust pruning), and the lists of all its shards
 are united. Each vector then searches the graph of its shards: greedily from the
 medoid, then on to all neighbours within the range. What is found is verified in
 double precision.
+
+A shard doesn't hand on its links, whose number grows with the square of a
+group's size. It tells for each vector how many it found and the smallest vector
+that they tie it to. A link that several shards can see counts in the first of them.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ MOST_CUTS = 2
 CONSIDERED, KEPT, ALPHA = 48, 16, 1.2
 #: The search goes on through neighbours this much below the range.
 SLACK = 0.05
+#: So many pairs of vectors are compared at once, which bounds memory.
+PAIRS_AT_ONCE = 1 << 15
 
 _SHARDED = "node long, shard long, vector array<double>"
 
@@ -127,8 +133,35 @@ def _neighbours(table: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "neighbours": pa.array(lists, pa.list_(pa.int64()))})
 
 
+def _seen_before(table: pa.Table) -> np.ndarray:
+    """The shards before this one that each vector is in too, as bits."""
+    lists = table["shards"].combine_chunks()
+    owner, shards = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+    earlier = shards < table["shard"][0].as_py()
+    names, number = np.unique(shards[earlier], return_inverse=True)
+    held = np.zeros((len(lists), len(names)), dtype=bool)
+    held[owner[earlier], number] = True
+    return np.packbits(held, axis=1)
+
+
+def _smallest_tied(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of n vectors the smallest one that the links a-b reach."""
+    least, before = np.arange(n), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        both = np.minimum(least[a], least[b])
+        np.minimum.at(least, a, both)
+        np.minimum.at(least, b, both)
+        least = least[least]
+    return least
+
+
 def _search(table: pa.Table) -> pa.Table:
-    """Pairs of a shard's vectors within the range, found by walking its graph."""
+    """What walks through a shard's graph find within the range of each vector.
+
+    linked counts the rows that hold the vectors found, without links that an
+    earlier shard sees; tied is the smallest vector reached by all links here.
+    """
     table = table.sort_by("node")
     nodes, unit = table["node"].to_numpy(), _matrix(table["vector"])
     n = len(nodes)
@@ -148,12 +181,16 @@ def _search(table: pa.Table) -> pa.Table:
         offset = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
         return np.repeat(asking, many), place[np.repeat(first[at], many) + offset]
 
+    def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        parts = [slice(i, i + PAIRS_AT_ONCE) for i in range(0, len(a), PAIRS_AT_ONCE)]
+        return np.concatenate([np.zeros(0), *[np.einsum("ij,ij->i", unit[a[p]], unit[b[p]]) for p in parts]])
+
     medoid = int(np.argmax(unit @ unit.sum(axis=0)))
     at, best = np.full(n, medoid), unit @ unit[medoid]
     moving = np.arange(n)
     while len(moving):
         asking, to = onward(moving, at[moving])
-        near = np.einsum("ij,ij->i", unit[asking], unit[to])
+        near = alike(asking, to)
         order = np.lexsort((near, asking))
         last = order[np.concatenate((asking[order][1:] != asking[order][:-1], [True]))] if len(order) else order
         better = last[near[last] > best[asking[last]] + 1e-12]
@@ -166,16 +203,24 @@ def _search(table: pa.Table) -> pa.Table:
     found = []
     while len(front):
         asking, to = np.divmod(front, n)
-        near = np.einsum("ij,ij->i", unit[asking], unit[to])
-        hit = (near >= COSINE - 1e-9) & (asking < to)
-        found.append(front[hit])
+        near = alike(asking, to)
+        hit = (near >= COSINE) & (asking != to)
+        found.append(np.minimum(asking, to)[hit] * n + np.maximum(asking, to)[hit])
         inside = near >= COSINE - SLACK
         asking, to = onward(asking[inside], to[inside])
         front = np.setdiff1d(np.unique(asking * n + to), seen, assume_unique=True)
         seen = np.union1d(seen, front)
-    a, b = np.divmod(np.concatenate([*found, np.zeros(0, np.int64)]), n)
-    exact = np.einsum("ij,ij->i", unit[a], unit[b]) >= COSINE
-    return pa.table({"a": nodes[a[exact]], "b": nodes[b[exact]]})
+    a, b = np.divmod(np.unique(np.concatenate(found)), n)
+
+    before, rows = _seen_before(table), table["n"].to_numpy()
+    first_here = np.ones(len(a), dtype=bool)
+    for at in range(0, len(a), PAIRS_AT_ONCE):
+        part = slice(at, at + PAIRS_AT_ONCE)
+        first_here[part] = ~(before[a[part]] & before[b[part]]).any(axis=1)
+    linked = np.zeros(n, dtype=np.int64)
+    np.add.at(linked, a[first_here], rows[b[first_here]])
+    np.add.at(linked, b[first_here], rows[a[first_here]])
+    return pa.table({"node": nodes, "linked": linked, "tied": nodes[_smallest_tied(n, a, b)]})
 
 
 def link_similar_vectors(
@@ -200,13 +245,13 @@ def link_similar_vectors(
     shards = stored(make_shards(classes.select("node", F.xxhash64("label", F.size("vector")).alias("shard"), "vector")))
     lists = shards.groupBy("shard").applyInArrow(_neighbours, "node long, neighbours array<long>")
     lists = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    graph = shards.join(lists, "node")
-    pairs = stored(graph.groupBy("shard").applyInArrow(_search, "a long, b long").distinct())
-
+    own = shards.groupBy("node").agg(F.collect_list("shard").alias("shards"))
     sizes = classes.select("node", "n", "least")
-    both = pairs.union(pairs.select("b", "a")).toDF("node", "other")
-    others = both.join(sizes.select(F.col("node").alias("other"), "n"), "other").groupBy("node").agg(F.sum("n").alias("linked"))
-    reached = connected_components(pairs)
+    graph = shards.join(lists.join(own, "node").join(sizes.drop("least"), "node"), "node")
+    found = stored(graph.groupBy("shard").applyInArrow(_search, "node long, linked long, tied long"))
+
+    others = found.groupBy("node").agg(F.sum("linked").alias("linked"))
+    reached = connected_components(found.select(F.col("node").alias("a"), F.col("tied").alias("b")))
     names = reached.join(sizes, "node").groupBy("component").agg(F.min("least").alias("name"))
     reached = reached.join(names, "component").select("node", "name")
     told = sizes.join(others, "node", "left").join(reached, "node", "left").select(
