@@ -82,27 +82,6 @@ def npreg_pair_cells(counts: DataFrame, max_k: int) -> DataFrame:
     )
 
 
-def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """Every row of a small per-label table with the one-row ``totals`` beside it.
-
-    The totals row is appended to ``rows`` and spread to the other rows by
-    a window over the whole table; ``rows`` holds one row per exposure
-    label, a number fixed by the code dictionary (a few hundred at most),
-    so the window's single partition stays small whatever the data size.
-    """
-    marker = "__totals_row"
-    names = totals.columns
-    both = rows.withColumn(marker, F.lit(False)).unionByName(
-        totals.withColumn(marker, F.lit(True)), allowMissingColumns=True
-    )
-    whole = Window.partitionBy()
-    return both.select(
-        *[F.col(c) for c in rows.columns],
-        *[F.max(F.when(F.col(marker), F.col(c))).over(whole).alias(c) for c in names],
-        marker,
-    ).where(~F.col(marker)).drop(marker)
-
-
 def _pairs_output(pairs: DataFrame) -> DataFrame:
     return with_odds_ratio(pairs).select(
         F.lit("n_preg_pair").alias("analysis_type"),
@@ -384,60 +363,98 @@ def row_groups(codes: F.Column) -> F.Column:
     return F.array_compact(F.array_distinct(F.transform(pregnancy_codes, lambda c: F.try_element_at(gm, c))))
 
 
+#: Label that every visit or person of a study carries.
+EVERYONE = ""
+
+
+def study_counts(rows: DataFrame, max_k: int) -> DataFrame:
+    """Cases and controls of every label, of all rows and of each pregnancy ordinal.
+
+    ``rows`` holds ``case``, ``n_preg`` and an array ``labels``.  The whole
+    (``EVERYONE``) and the ordinals 1..``max_k`` are counted as further labels, so
+    one grouped count over one scan gives all of them.  The counts of the whole
+    (``total_cases``, ``total_controls``) and of each ordinal (``cases_k``,
+    ``controls_k``, null if nobody has it) stand beside every label; the window
+    that puts them there sees one row per label, whose number the code
+    dictionary fixes.
+    """
+    ordinal = F.col("n_preg").cast("int")
+    ordinal = F.when(ordinal.between(1, max_k), ordinal.cast("string"))
+    labels = F.array_compact(F.concat("labels", F.array(F.lit(EVERYONE), ordinal)))
+    counts = (
+        rows.select("case", F.explode(labels).alias("label"))
+        .groupBy("label")
+        .agg(F.count_if("case").alias("cases"), F.count_if(~F.col("case")).alias("controls"))
+    )
+
+    def of_label(label: str, count: str) -> F.Column:
+        return F.max(F.when(F.col("label") == label, F.col(count))).over(Window.partitionBy())
+
+    beside = {f"total_{n}": of_label(EVERYONE, n) for n in ("cases", "controls")}
+    beside |= {f"{n}_{k}": of_label(str(k), n) for k in range(1, max_k + 1) for n in ("cases", "controls")}
+    return counts.withColumns(beside)
+
+
+def _ordinal_labels(max_k: int) -> list[str]:
+    return [str(k) for k in range(1, max_k + 1)]
+
+
+def _label_cells() -> list[F.Column]:
+    """The 2×2 table of a row of :func:`study_counts`: label present or absent."""
+    return [
+        F.col("label"),
+        F.col("cases").alias("cell_a"),
+        (F.col("total_cases") - F.col("cases")).alias("cell_b"),
+        F.col("controls").alias("cell_c"),
+        (F.col("total_controls") - F.col("controls")).alias("cell_d"),
+    ]
+
+
 def or_visit(filtered: DataFrame, max_k: int = 6) -> DataFrame:
     """Visit-level study; one rank over groups, demographics and pairs.
 
     Visits are filtered rows with at least one valid normalised code; a
     visit is a case when one of its codes is O00..O08.  Each visit emits
-    its distinct groups (and demographics equal to 1) in the row, so the
-    group counts are one partial aggregation; totals and per-ordinal
-    counts come from a second small aggregation over the same scan.
+    its distinct groups and the demographics equal to 1 in the row, and
+    :func:`study_counts` counts them.
     """
-    codes = row_codes()
-    v = filtered.select(
-        codes.alias("codes"), "age_risk", "dom", "subsid", F.col("n_preg").cast("int").alias("n_preg")
-    ).where(F.size("codes") > 0)
-    v = v.withColumn("case", F.exists("codes", is_abortion_outcome))
+    codes = F.col("codes")
     demo = [F.when(F.col(d) == 1, F.lit(d)) for d in C.DEMOGRAPHIC_EXPOSURES]
-    labels = F.array_compact(F.concat(row_groups(F.col("codes")), F.array(*demo)))
-    case = F.col("case")
-    group_counts = (
-        v.select(case, F.explode(labels).alias("label"))
-        .groupBy("label")
-        .agg(F.count_if(case).alias("cell_a"), F.count_if(~case).alias("cell_c"))
-    )
-    totals = v.agg(
-        F.count_if(case).alias("total_cases"),
-        F.count_if(~case).alias("total_controls"),
-        *[F.count_if(case & (F.col("n_preg") == k)).alias(f"cases_{k}") for k in range(1, max_k + 1)],
-        *[F.count_if(~case & (F.col("n_preg") == k)).alias(f"controls_{k}") for k in range(1, max_k + 1)],
-    )
-    groups = with_totals(group_counts, totals.select("total_cases", "total_controls")).select(
-        "label",
-        "cell_a",
-        (F.col("total_cases") - F.col("cell_a")).alias("cell_b"),
-        "cell_c",
-        (F.col("total_controls") - F.col("cell_c")).alias("cell_d"),
-        "total_cases",
-        "total_controls",
+    visits = (
+        filtered.select(row_codes().alias("codes"), "age_risk", "dom", "subsid", "n_preg")
+        .where(F.size("codes") > 0)
+        .select(
+            F.exists(codes, is_abortion_outcome).alias("case"),
+            "n_preg",
+            F.array_compact(F.concat(row_groups(codes), F.array(*demo))).alias("labels"),
+        )
     )
-    pair_rows = [
-        F.struct(
-            F.lit(f"n_preg=1_vs_{k}").alias("label"),
-            F.col("cases_1").alias("cell_a"),
-            F.col(f"cases_{k}").alias("cell_b"),
-            F.col("controls_1").alias("cell_c"),
-            F.col(f"controls_{k}").alias("cell_d"),
-            (F.col("cases_1") + F.col("controls_1") + F.col(f"cases_{k}") + F.col(f"controls_{k}")).alias("n"),
+
+    def count(name: str) -> F.Column:
+        return F.coalesce(F.col(name), F.lit(0))
+
+    pairs = [
+        F.when(
+            F.coalesce("cases_1", f"cases_{k}").isNotNull(),
+            F.struct(
+                F.lit(f"n_preg=1_vs_{k}").alias("label"),
+                count("cases_1").alias("cell_a"),
+                count(f"cases_{k}").alias("cell_b"),
+                count("controls_1").alias("cell_c"),
+                count(f"controls_{k}").alias("cell_d"),
+            ),
         )
         for k in range(2, max_k + 1)
     ]
-    pairs = (
-        totals.select("total_cases", "total_controls", F.explode(F.array(*pair_rows)).alias("p"))
-        .where(F.col("p.n") > 0)
-        .select("p.label", "p.cell_a", "p.cell_b", "p.cell_c", "p.cell_d", "total_cases", "total_controls")
+    tables = F.when(F.col("label") == EVERYONE, F.array_compact(F.array(*pairs))).otherwise(
+        F.array(F.struct(*_label_cells()))
+    )
+    both = _cells_cast(
+        study_counts(visits, max_k)
+        .where(~F.col("label").isin(_ordinal_labels(max_k)))
+        .select("total_cases", "total_controls", F.explode(tables).alias("t"))
+        .select("t.*", "total_cases", "total_controls")
     )
-    both = _cells_cast(groups.unionByName(pairs))
     return with_odds_ratio(both).select(
         effect_rank().cast("int").alias("rank"),
         F.col("label").alias("group_name"),
@@ -561,23 +578,11 @@ def or_individual_by_age_band(filtered: DataFrame) -> DataFrame:
 
 def or_individual(filtered: DataFrame, max_k: int = 9) -> DataFrame:
     """Person-level study: groups and demographics, then pregnancy-order pairs."""
-    persons = person_table(filtered)
-    case = F.col("case")
-    counts = (
-        persons.select(case, F.explode("labels").alias("label"))
-        .groupBy("label")
-        .agg(F.count_if(case).alias("cell_a"), F.count_if(~case).alias("cell_c"))
-    )
-    totals = persons.agg(F.count_if(case).alias("total_cases"), F.count_if(~case).alias("total_controls"))
+    counts = study_counts(person_table(filtered), max_k)
+    ordinals = _ordinal_labels(max_k)
     cells = _cells_cast(
-        with_totals(counts, totals).select(
-            "label",
-            "cell_a",
-            (F.col("total_cases") - F.col("cell_a")).alias("cell_b"),
-            "cell_c",
-            (F.col("total_controls") - F.col("cell_c")).alias("cell_d"),
-            "total_cases",
-            "total_controls",
+        counts.where(~F.col("label").isin(EVERYONE, *ordinals)).select(
+            *_label_cells(), "total_cases", "total_controls"
         )
     )
     groups = with_odds_ratio(cells).select(
@@ -597,10 +602,15 @@ def or_individual(filtered: DataFrame, max_k: int = 9) -> DataFrame:
         F.lit(None).cast("int").alias("ref_n_preg"),
         F.lit(None).cast("int").alias("cmp_n_preg"),
     )
-    npreg_counts = (
-        persons.where(F.col("n_preg").between(1, max_k))
-        .groupBy("n_preg")
-        .agg(F.count_if(case).alias("cases"), F.count_if(~case).alias("controls"))
+    pairs = _cells_cast(
+        counts.where(F.col("label").isin(ordinals[1:]) & F.col("cases_1").isNotNull()).select(
+            F.concat(F.lit("n_preg_1_vs_"), "label").alias("label"),
+            F.col("cases_1").alias("cell_a"),
+            F.col("controls_1").alias("cell_b"),
+            F.col("cases").alias("cell_c"),
+            F.col("controls").alias("cell_d"),
+            F.lit(1).alias("ref_n_preg"),
+            F.col("label").cast("int").alias("cmp_n_preg"),
+        )
     )
-    pairs = _pairs_output(npreg_pair_cells(npreg_counts, max_k))
-    return groups.unionByName(pairs)
+    return groups.unionByName(_pairs_output(pairs))

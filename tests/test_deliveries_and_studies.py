@@ -9,6 +9,7 @@ import pathlib
 import pytest
 from pyspark.sql import functions as F
 
+from gravida.functions import codes
 from gravida.operators import odds, quality, reports
 from gravida.plans import jobs
 from gravida.plans.results import sample_rows
@@ -133,3 +134,51 @@ def test_person_study_by_age_band(spark):
     assert {r.label: (r.cell_a, r.cell_b, r.cell_c, r.cell_d) for r in pooled} == {
         label: cells for (label, band), cells in got.items() if band == "adjusted"
     }
+
+
+STUDY_VISIT = """member_id bigint, age int, age_risk int, dom int, subsid int, n_preg int,
+    dx_primary string, dx_in string, dx_out string, dx_secondary string"""
+
+
+def test_visit_study_counts_each_visit_once_per_label(spark):
+    rows = [
+        (1, 30, 0, 1, 1, 1, "O03", " o14.1", "O14", None),  # a case; its two O14 count once
+        (1, 30, 0, 1, 0, 2, "O14", None, None, None),
+        (2, 30, 0, 0, 1, 2, "J00", "O02", None, None),
+        (3, 30, 0, None, 1, 7, "J00", None, None, None),  # ordinals over 6 are in no pair
+        (4, 30, 0, 0, 1, 1, "?", None, "", None),  # no valid code: not in the study
+        (4, 30, 0, 0, 0, None, "J00", None, None, "J01"),
+    ]
+    result = odds.or_visit(spark.createDataFrame(rows, STUDY_VISIT)).collect()
+    got = {r.group_name: tuple(r)[-4:] for r in result}
+    o14 = dict(codes.pregnancy_group_rows())["O14"]
+    # Of 5 visits, 2 are cases.
+    assert got[o14] == (1, 1, 1, 2)
+    assert got["subsid"] == (2, 0, 1, 2)
+    assert got["dom"] == (1, 1, 1, 2)
+    assert "age_risk" not in got
+    # First against k-th pregnancies: cases of both, then controls of both.
+    pairs = {k: v for k, v in got.items() if k.startswith("n_preg=")}
+    assert pairs == {"n_preg=1_vs_2": (1, 1, 0, 1), **{f"n_preg=1_vs_{k}": (1, 0, 0, 0) for k in range(3, 7)}}
+    assert sorted(r["rank"] for r in result) == list(range(1, len(result) + 1))
+    assert odds.or_visit(spark.createDataFrame([], STUDY_VISIT)).count() == 0
+
+
+def test_person_study_gathers_all_visits_of_a_member(spark):
+    rows = [
+        (1, 30, 0, 0, 0, 1, "O03", None, None, None),
+        (1, 31, 0, 0, 1, 2, "O14", None, None, None),  # member 1: case, O14, subsidised, two pregnancies
+        (2, 30, 0, 0, 0, 1, "O14", None, None, None),
+        (3, 30, 0, 0, 1, 1, "J00", None, None, None),
+        (4, 30, 0, 0, 0, None, "J00", None, None, None),
+        (5, 30, 0, 0, 1, 3, None, "?", None, None),  # no valid code: not in the study
+    ]
+    result = odds.or_individual(spark.createDataFrame(rows, STUDY_VISIT)).collect()
+    got = {r.label: (r.cell_a, r.cell_b, r.cell_c, r.cell_d) for r in result}
+    o14 = dict(codes.pregnancy_group_rows())["O14"]
+    assert got[o14] == (1, 0, 1, 2)
+    assert got["subsid"] == (1, 0, 1, 2)
+    # One pair: cases and controls with one pregnancy, then those with two.
+    pairs = [(r.label, r.ref_n_preg, r.cmp_n_preg) for r in result if r.analysis_type == "n_preg_pair"]
+    assert pairs == [("n_preg_1_vs_2", 1, 2)] and got["n_preg_1_vs_2"] == (0, 2, 1, 0)
+    assert odds.or_individual(spark.createDataFrame([], STUDY_VISIT)).count() == 0
