@@ -62,6 +62,10 @@ def episode_anchors(
     )
 
 
+#: Parts into which a member's event rows of one day are dealt to pick an anchor's carrier.
+CARRIER_PARTS = 64
+
+
 def attach_anchors(events: DataFrame, anchors: DataFrame) -> DataFrame:
     """Carry each anchor's fin_g, ref_start and n_preg on exactly one visit row.
 
@@ -73,9 +77,10 @@ def attach_anchors(events: DataFrame, anchors: DataFrame) -> DataFrame:
     Rows without a date or an abortion or delivery code never carry an anchor and
     pass straight through: no join, shuffle or sort.  Only event rows — a
     small share of all visits — are joined to the anchors on (member_id
-    null-safe, date) and ranked by the row-picking window, which is
-    partitioned by (member_id, combined_date) so a member with many events
-    spreads over its days.  Read ``events`` from stored files: it is used
+    null-safe, date).  The carrier is picked in two steps, first within each
+    of ``CARRIER_PARTS`` parts of a member's day, dealt by row content, then
+    among the firsts of the parts, so that no task holds all rows of a day on
+    which one member id has very many.  Read ``events`` from stored files: it is used
     by both branches and by the anchor computation.
     """
     is_event = (F.col("is_abortion") | F.col("is_delivery")) & F.col("combined_date").isNotNull()
@@ -100,9 +105,14 @@ def attach_anchors(events: DataFrame, anchors: DataFrame) -> DataFrame:
     order_cols = [F.col("is_delivery").desc()] + [
         F.col(c).asc_nulls_first() for c in events.columns if c not in ("is_abortion", "is_delivery")
     ]
-    pick = Window.partitionBy("member_id", "combined_date").orderBy(*order_cols)
-    carrier = F.col("a_fin_g").isNotNull() & (F.row_number().over(pick) == 1)
-    carried = joined.select(
+    day = ("member_id", "combined_date")
+    part = F.pmod(F.xxhash64(*events.columns), F.lit(CARRIER_PARTS))
+    first = F.row_number().over(Window.partitionBy(*day, "__part").orderBy(*order_cols)) == 1
+    firsts = F.when(first & F.col("a_fin_g").isNotNull(), F.lit(-1).cast("long")).otherwise(F.col("__part"))
+    dealt = joined.withColumn("__part", part).withColumn("__part", firsts)
+    pick = Window.partitionBy(*day, "__part").orderBy(*order_cols)
+    carrier = (F.col("__part") == -1) & (F.row_number().over(pick) == 1)
+    carried = dealt.select(
         *events.columns,
         F.when(carrier, F.col("a_fin_g")).alias("fin_g"),
         F.when(carrier, F.col("a_ref_start")).alias("ref_start"),
