@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,8 @@ STEMS = (4, 5, 6)
 TOXIC_FROM = 0.3
 #: Steps of the gradient method that fits the scorer, and its penalty on large weights.
 STEPS = 500
+#: A task remembers up to this many restored tokens.
+REMEMBERED = 200_000
 RIDGE = 0.01
 
 #: Letters that a digit or symbol can stand for.
@@ -74,6 +75,18 @@ class Decoder:
 
     def __init__(self, model: np.ndarray):
         self.model = model
+        self._features: dict[bytes, np.ndarray] = {}
+
+    def features(self, token: bytes) -> np.ndarray:
+        """Word features of the restored token."""
+        found = self._features.get(token)
+        if found is None:
+            plain = np.frombuffer(self.restore(token.decode("utf-8", "replace")).encode(), np.uint8)
+            found = np.concatenate(_word_features(plain, np.array([0, len(plain)]))[0]) if len(plain) else np.zeros(0, np.uint64)
+            if len(self._features) >= REMEMBERED:
+                self._features.clear()
+            self._features[token] = found
+        return found
 
     @staticmethod
     def _readings(char: str, before: str) -> list[tuple[str, float]]:
@@ -122,8 +135,8 @@ def _word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarr
     return found, words.bounds
 
 
-def _hidden_tokens(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """(row, token) for tokens that hold a symbol or digit among letters, a letter three times, or lone letters."""
+def _hidden_tokens(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, bytes]]:
+    """(rows, token) for tokens that hold a symbol or digit among letters, a letter twice in a row, or lone letters."""
     padded = np.concatenate((np.full(3, 32, np.uint8), data, np.full(5, 32, np.uint8)))
     n, letter, space = len(data), _LETTER[padded], SPACES[padded]
     like = letter | _READ[padded]
@@ -132,15 +145,18 @@ def _hidden_tokens(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int,
     for k in (1, 2, 3):
         run[k : k + len(same)] |= same
     here, left, right = slice(3, 3 + n), slice(2, 2 + n), slice(4, 4 + n)
-    amid = (like[left] & like[right]) | (_READ[data] & (data != 33) & (letter[left] | letter[right]))
+    amid = (like[left] & like[right]) | (_READ[data] & (((data != 33) & letter[left]) | letter[right]))
     odd = ~letter[here] & ~space[here] & amid & (letter[left] | letter[right]) & ~run[here]
-    odd |= letter[here] & run[here]
+    odd |= letter[here] & (data == padded[left])
     at = np.flatnonzero(odd)
     if len(at):
         words = Words(data, offsets)
-        for i in np.unique(np.searchsorted(words.start, at, side="right") - 1):
-            start, end = int(words.start[i]), int(words.end[i])
-            yield int(np.searchsorted(offsets, start, side="right")) - 1, data[start:end].tobytes()
+        found = np.unique(np.searchsorted(words.start, at, side="right") - 1)
+        start, end = words.start[found], words.end[found]
+        _, first, which = np.unique(words.part(start, end), return_index=True, return_inverse=True)
+        rows = (np.searchsorted(offsets, start, side="right") - 1)[np.argsort(which, kind="stable")]
+        for i, among in zip(first, np.split(rows, np.cumsum(np.bincount(which))[:-1]), strict=True):
+            yield among, data[start[i] : end[i]].tobytes()
     lone = like[here] & space[left] & space[right]
     spaced = np.flatnonzero(lone[:-4] & lone[2:-2] & lone[4:]) if n > 4 else at[:0]
     upto = -1
@@ -151,30 +167,28 @@ def _hidden_tokens(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int,
         row = int(np.searchsorted(offsets, i, side="right")) - 1
         while upto + 2 < offsets[row + 1] and lone[upto + 2]:
             upto += 2
-        yield row, data[i : upto + 1 : 2].tobytes()
+        yield np.array([row]), data[i : upto + 1 : 2].tobytes()
 
 
-def text_features(texts: pa.Array, decoder: Decoder) -> Iterator[tuple[int, list[np.ndarray], np.ndarray, list]]:
-    """(first row, hashes, bounds, restored): word features of a run of rows, and (row, hashes) of restored tokens."""
-
-    @lru_cache(maxsize=50_000)
-    def restored(token: bytes) -> np.ndarray:
-        plain = np.frombuffer(decoder.restore(token.decode("utf-8", "replace")).encode(), np.uint8)
-        return np.concatenate(_word_features(plain, np.array([0, len(plain)]))[0]) if len(plain) else np.zeros(0, np.uint64)
-
+def text_features(texts: pa.Array, decoder: Decoder) -> Iterator[tuple[int, list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, hashes, bounds, rows, restored): word features of a run of rows, and those of restored tokens with their rows."""
     for first, data, offsets in text_runs(texts, lower=True):
         found, bounds = _word_features(data, offsets)
-        yield first, found, bounds, [(row, restored(token)) for row, token in _hidden_tokens(data, offsets)]
+        rows, restored = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for among, token in _hidden_tokens(data, offsets):
+            hashes = decoder.features(token)
+            rows.append(np.repeat(among, len(hashes)))
+            restored.append(np.tile(hashes, len(among)))
+        yield first, found, bounds, np.concatenate(rows), np.concatenate(restored)
 
 
 def _sets(texts: pa.Array, decoder: Decoder) -> Iterator[np.ndarray]:
     """The distinct features of each text."""
-    for _, found, bounds, restored in text_features(texts, decoder):
-        more: dict[int, list[np.ndarray]] = {}
-        for row, hashes in restored:
-            more.setdefault(row, []).append(hashes)
+    for _, found, bounds, rows, restored in text_features(texts, decoder):
+        order = np.argsort(rows, kind="stable")
+        more = np.split(restored[order], np.searchsorted(rows[order], np.arange(1, len(bounds) - 1)))
         for i in range(len(bounds) - 1):
-            yield distinct(np.concatenate([*(x[bounds[i] : bounds[i + 1]] for x in found), *more.get(i, [])]))
+            yield distinct(np.concatenate([*(x[bounds[i] : bounds[i + 1]] for x in found), more[i]]))
 
 
 class Scorer:
@@ -186,11 +200,12 @@ class Scorer:
     def present(self, texts: pa.Array, decoder: Decoder) -> tuple[np.ndarray, np.ndarray]:
         """(rows, feature numbers): each telling feature of each text once."""
         pairs = [np.zeros(0, np.int64)]
-        for first, found, bounds, restored in text_features(texts, decoder):
+        for first, found, bounds, among, restored in text_features(texts, decoder):
             for hashes in found:
                 at, number = self.features.find(hashes)
                 pairs.append((first + np.searchsorted(bounds, at, side="right") - 1) * len(self.features.kept) + number)
-            pairs += [(first + row) * len(self.features.kept) + self.features.find(hashes)[1] for row, hashes in restored]
+            at, number = self.features.find(restored)
+            pairs.append((first + among[at]) * len(self.features.kept) + number)
         return np.divmod(np.unique(np.concatenate(pairs)), max(len(self.features.kept), 1))
 
 
