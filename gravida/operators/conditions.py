@@ -188,6 +188,13 @@ def pregnancy_level(
     from gravida.operators.episodes import anchors_from_visit_level, pregnancy_refs
 
     refs = washout(pregnancy_refs(anchors_from_visit_level(visit_level), max_k), washout_year)
+    return flagged_pregnancies(visit_level, refs, post_days, normalize)
+
+
+def flagged_pregnancies(
+    visit_level: DataFrame, refs: DataFrame, post_days: int = PREGNANCY_POST_DAYS, normalize: bool = False
+) -> DataFrame:
+    """The pregnancies of ``refs`` with the member's attributes and the 283 flags."""
     sets = flag_sets(condition_long(visit_level, refs, post_days, normalize))
     return (
         refs.select("member_id", "n_preg", "ref_year")

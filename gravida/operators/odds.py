@@ -17,6 +17,10 @@ from gravida.functions.expressions import is_abortion_outcome, odds_ratio_column
 from gravida.operators.individual import PERSON_ATTRIBUTES, row_codes
 from gravida.sources.claims import require_columns
 
+#: Outcome and exposure, outcome only, exposure only, neither.
+CELLS = ("cell_a", "cell_b", "cell_c", "cell_d")
+
+
 def with_odds_ratio(cells: DataFrame) -> DataFrame:
     """Add rounded odds_ratio, ci_lower, ci_upper and significance.
 
@@ -124,12 +128,12 @@ def exposure_two_by_two(clean: DataFrame, outcome: str = "c_abortive") -> DataFr
     spark = clean.sparkSession
     if not names:
         return spark.createDataFrame([], "exposure string, cell_a bigint, cell_b bigint, cell_c bigint, cell_d bigint")
-    counts = _grouped_cells(clean, names, outcome)
+    counts = grouped_cells(clean, names, outcome)
     names_df = spark.createDataFrame([(n,) for n in names], "exposure string")
     return _cells_cast(names_df.join(counts, "exposure", "left"))
 
 
-def _grouped_cells(clean: DataFrame, names: list[str], outcome: str, keys: dict[str, F.Column] | None = None) -> DataFrame:
+def grouped_cells(clean: DataFrame, names: list[str], outcome: str, keys: dict[str, F.Column] | None = None) -> DataFrame:
     """2×2 cells per exposure (and per ``keys``), from one unpivoting scan.
 
     Rows with a null outcome or exposure value are dropped; the map side
@@ -306,7 +310,7 @@ def or_pregnancy_by_age_band(clean: DataFrame, outcome: str = "c_abortive") -> D
     spark = clean.sparkSession
     if not names:
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(OR_BAND_COLUMNS, _BAND_TYPES)))
-    counts = _grouped_cells(clean, names, outcome, {"age_band": age_band(F.col("age"))})
+    counts = grouped_cells(clean, names, outcome, {"age_band": age_band(F.col("age"))})
     grid = spark.createDataFrame([(band, n) for band in AGE_BANDS for n in names], "age_band string, exposure string")
     cells = _cells_cast(grid.join(counts, ["age_band", "exposure"], "left")).withColumnRenamed("exposure", "label")
 

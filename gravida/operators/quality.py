@@ -34,6 +34,12 @@ def latest_versions(df: DataFrame, key: str, order: str = "loaded_at") -> DataFr
     ).select(*df.columns)
 
 
+def last_loaded(df: DataFrame, key: str, order: str = "loaded_at") -> DataFrame:
+    """All rows of each ``key`` that carry its greatest ``order`` value, ties included."""
+    newest = df.groupBy(key).agg(F.max(order).alias(order))
+    return df.join(newest, [key, order], "left_semi")
+
+
 def _in_window(d: Column, start: date, end: date) -> Column:
     return (d >= F.lit(start)) & (d <= F.lit(end))
 

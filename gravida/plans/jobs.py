@@ -17,12 +17,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravida.operators import conditions, episodes, individual, odds, qc, quality
+from gravida.operators import adjusted, conditions, enrolment, episodes, individual, odds, qc, quality
 from gravida.plans import cohort
 from gravida.sources.claims import (
     COHORT_COLUMNS,
     SchemaError,
     read_claims,
+    read_table,
     require_columns,
     schema_status,
     unreadable_values,
@@ -79,14 +80,18 @@ def visit_level_build(
     check_claims(spark, source_dir, fmt)
     if fmt == "csv":
         write_table(unreadable_values(spark, source_dir), f"{out_dir}/unreadable_values")
-    tables = read_claims(spark, source_dir, fmt, check=False, columns=COHORT_COLUMNS)
-    events = _write_read(spark, cohort.visit_events(tables), f"{out_dir}/assembled_visits")
-    level = _write_read(spark, cohort.visit_level_from_events(events), f"{out_dir}/visit_level")
+    level = visit_level_of(spark, read_claims(spark, source_dir, fmt, check=False, columns=COHORT_COLUMNS), out_dir)
     if fill == "running":
         level = _write_read(spark, episodes.running_ordinal(level), f"{out_dir}/visit_level_running")
     return level
 
 
+def visit_level_of(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """The visit level of the four raw tables, stored with its assembled visits under ``out_dir``."""
+    events = _write_read(spark, cohort.visit_events(tables), f"{out_dir}/assembled_visits")
+    return _write_read(spark, cohort.visit_level_from_events(events), f"{out_dir}/visit_level")
+
+
 def pregnancy_cohort_build(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Raw claims -> visit level -> ``out_dir/pregnancy_level`` (290 columns)."""
     visit_level = visit_level_build(spark, source_dir, out_dir, fmt)
@@ -95,6 +100,22 @@ def pregnancy_cohort_build(spark: SparkSession, source_dir: str, out_dir: str, f
     return _write_read(spark, preg, f"{out_dir}/pregnancy_level")
 
 
+def pregnancy_cohort_enrolled(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """The pregnancy level with the washout by each member's first insured year.
+
+    Writes ``out_dir/pregnancy_level_enrolled``, with the insured days before
+    and during each pregnancy, and ``out_dir/washed_out``, the pregnancies
+    left out.
+    """
+    visit_level = visit_level_build(spark, source_dir, out_dir)
+    periods = enrolment.enrolled_periods(read_table(spark, source_dir, "membership_periods"))
+    refs = _write_read(
+        spark, enrolment.enrolled_refs(cohort.refs_from_visit_level(visit_level), periods), f"{out_dir}/enrolled_refs"
+    )
+    write_table(refs.where("washed_out").drop("washed_out"), f"{out_dir}/washed_out")
+    return _write_read(spark, enrolment.enrolled_pregnancies(visit_level, refs), f"{out_dir}/pregnancy_level_enrolled")
+
+
 def individual_level_build(spark: SparkSession, visit_level: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Visit level -> filtered visits and individual level, sorted by member."""
     filtered = _write_read(
@@ -178,6 +199,12 @@ def or_pregnancy_report(spark: SparkSession, clean: DataFrame, out_path: str) ->
     return _report(spark, odds.or_pregnancy(clean), out_path, ["analysis_type", "rank"])
 
 
+def or_pregnancy_adjusted(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFrame:
+    """Odds ratios adjusted for each other; ``out_dir/exposure_patterns`` is what every step of the fit reads."""
+    patterns = _write_read(spark, adjusted.exposure_patterns(clean), f"{out_dir}/exposure_patterns")
+    return adjusted.adjusted_odds_ratios(patterns)
+
+
 def cohort_study_run(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Every stage in order; returns (stage, path, rows) of what was written."""
     visit_level = visit_level_build(spark, source_dir, out_dir, fmt)

@@ -8,12 +8,14 @@ functions are lazy unless their name says they build (``*_build``, ``*_run``,
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.functions import codes
-from gravida.operators import conditions, episodes, individual, odds, qc, quality, reports, visits
-from gravida.plans import cohort, jobs
+from gravida.operators import associations, conditions, episodes, individual, matching, odds, outcomes, qc, quality, reports, visits
+from gravida.plans import cohort, jobs, refresh
 from gravida.sources import claims as src
 from gravida.sources import store
 from gravida.streaming import claims_stream, episodes_stream
@@ -458,3 +460,55 @@ def abortion_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def visit_stream_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Anchors maintained from the four raw tables read as streams."""
     return episodes_stream.stream_episode_anchors(spark, source_dir, jobs.work_dir(spark, "visit_stream_episodes"))
+
+
+# ------------------------------------------------- follow-up and comparisons
+
+
+def cohort_refresh(spark: SparkSession, source_dir: str, since: datetime = datetime(2023, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """What the records loaded since ``since`` change in a pregnancy level stored before them."""
+    out = jobs.work_dir(spark, "cohort_refresh")
+    refresh.level_before(spark, source_dir, since, f"{out}/before")
+    return refresh.refresh_pregnancy_level(spark, f"{out}/before/pregnancy_level", source_dir, since, f"{out}/after").changes
+
+
+def pregnancy_cohort_enrolled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.pregnancy_cohort_enrolled(spark, source_dir, jobs.work_dir(spark, "pregnancy_cohort_enrolled"))
+
+
+def or_pregnancy_adjusted(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean = _clean(spark, source_dir, "or_pregnancy_adjusted")
+    return jobs.or_pregnancy_adjusted(spark, clean, jobs.work_dir(spark, "or_pregnancy_adjusted"))
+
+
+def or_outcome_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return associations.or_outcome_scan(_clean(spark, source_dir, "or_outcome_scan"))
+
+
+def or_pregnancy_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pregnancy-level odds ratios with hospitals as clusters; the refs come from the stored visit level."""
+    out = jobs.work_dir(spark, "or_pregnancy_clustered")
+    clean = qc.remove_flagged(jobs.pregnancy_cohort_build(spark, source_dir, out))
+    refs = cohort.refs_from_visit_level(spark.read.parquet(f"{out}/visit_level"))
+    claims, sites = (src.read_table(spark, source_dir, t) for t in ("hospital_claims", "hospital_sites"))
+    return associations.or_pregnancy_clustered(clean, associations.pregnancy_hospitals(refs, claims, sites))
+
+
+def matched_controls(spark: SparkSession, source_dir: str) -> DataFrame:
+    enrollees = src.read_table(spark, source_dir, "enrollees")
+    return matching.matched_controls(_clean(spark, source_dir, "matched_controls"), enrollees)
+
+
+def postpartum_readmissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return outcomes.postpartum_readmissions(cohort.anchors(t), t["hospital_claims"])
+
+
+def time_to_next_pregnancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outcomes.time_to_next_pregnancy(cohort.anchors(_tables(spark, source_dir)))
+
+
+def maternal_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    events = cohort.visit_events(t)
+    return outcomes.maternal_indicators(events, episodes.episode_anchors(events), t["hospital_claims"], t["enrollees"])

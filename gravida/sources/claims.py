@@ -63,6 +63,29 @@ CLAIMS_SCHEMAS: dict[str, T.StructType] = {
 
 CLAIMS_TABLES = tuple(CLAIMS_SCHEMAS)
 
+# Further register tables, read by the studies that need them.
+REGISTER_SCHEMAS: dict[str, T.StructType] = {
+    "membership_periods": T.StructType(
+        [
+            T.StructField("member_id", T.LongType()),
+            T.StructField("start_date", T.DateType()),
+            T.StructField("end_date", T.DateType()),
+        ]
+    ),
+    "primary_sites": T.StructType(
+        [
+            T.StructField("visit_no", T.StringType()),
+            T.StructField("facility_id", T.LongType()),
+        ]
+    ),
+    "hospital_sites": T.StructType(
+        [
+            T.StructField("claim_id", T.LongType()),
+            T.StructField("facility_id", T.LongType()),
+        ]
+    ),
+}
+
 # Columns the cohort jobs read from each raw table.
 COHORT_COLUMNS: dict[str, tuple[str, ...]] = {
     "enrollees": ("member_id", "birth_date", "segment"),
@@ -101,7 +124,8 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
 
 def declared_fields(table: str, columns=None) -> list[T.StructField]:
     """The table's declared fields, or those named in ``columns``."""
-    return [f for f in CLAIMS_SCHEMAS[table].fields if columns is None or f.name in columns]
+    schema = CLAIMS_SCHEMAS.get(table) or REGISTER_SCHEMAS[table]
+    return [f for f in schema.fields if columns is None or f.name in columns]
 
 
 def check_schema(found: T.StructType, table: str, columns=None, text: bool = False) -> list[tuple[str, str, str]]:

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-RAW_TABLES = ("enrollees", "primary_care", "hospital_claims", "secondary_codes")
+RAW_TABLES = ("enrollees", "primary_care", "hospital_claims", "secondary_codes", "membership_periods", "hospital_sites")
 
 
 def duck(source_dir: str, sql: str) -> pd.DataFrame:
