@@ -10,6 +10,7 @@ the words that lean towards texts labelled toxic.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -29,8 +30,8 @@ STEMS = (4, 5, 6)
 TOXIC_FROM = 0.3
 #: Steps of the gradient method that fits the scorer, and its penalty on large weights.
 STEPS = 500
-#: A task remembers up to this many restored tokens.
-REMEMBERED = 200_000
+#: About this many restored tokens are remembered.
+REMEMBERED = 400_000
 RIDGE = 0.01
 
 #: Letters that a digit or symbol can stand for.
@@ -73,20 +74,30 @@ def character_model(docs: DataFrame, text: str) -> np.ndarray:
 class Decoder:
     """Restores tokens by the likeliest path through the readings of their characters."""
 
+    #: Features of restored tokens by model, kept by a Python worker from one task to the next.
+    _known: dict[bytes, dict[bytes, np.ndarray]] = {}
+
     def __init__(self, model: np.ndarray):
         self.model = model
-        self._features: dict[bytes, np.ndarray] = {}
-
-    def features(self, token: bytes) -> np.ndarray:
-        """Word features of the restored token."""
-        found = self._features.get(token)
-        if found is None:
-            plain = np.frombuffer(self.restore(token.decode("utf-8", "replace")).encode(), np.uint8)
-            found = np.concatenate(_word_features(plain, np.array([0, len(plain)]))[0]) if len(plain) else np.zeros(0, np.uint64)
-            if len(self._features) >= REMEMBERED:
-                self._features.clear()
-            self._features[token] = found
-        return found
+        self._name = hashlib.sha256(model.tobytes()).digest()
+
+    def features(self, tokens: list[bytes]) -> list[np.ndarray]:
+        """Word features of each restored token."""
+        if self._name not in self._known:
+            self._known.clear()
+        known = self._known.setdefault(self._name, {})
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = [t for t in dict.fromkeys(tokens) if t not in known]
+        plain = [self.restore(t.decode("utf-8", "replace")).encode() for t in new]
+        if any(plain):
+            offsets = np.cumsum([0, *map(len, plain)])
+            found, bounds = _word_features(np.frombuffer(b"".join(plain), np.uint8), offsets)
+            together = [np.concatenate([x[a:b] for x in found]) for a, b in zip(bounds, bounds[1:])]
+        else:
+            together = [np.zeros(0, np.uint64)] * len(new)
+        known.update(zip(new, together, strict=True))
+        return [known[t] for t in tokens]
 
     @staticmethod
     def _readings(char: str, before: str) -> list[tuple[str, float]]:
@@ -175,10 +186,10 @@ def text_features(texts: pa.Array, decoder: Decoder) -> Iterator[tuple[int, list
     for first, data, offsets in text_runs(texts, lower=True):
         found, bounds = _word_features(data, offsets)
         rows, restored = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for among, token in _hidden_tokens(data, offsets):
-            hashes = decoder.features(token)
+        hidden = list(_hidden_tokens(data, offsets))
+        for (among, _), hashes in zip(hidden, decoder.features([token for _, token in hidden])):
             rows.append(np.repeat(among, len(hashes)))
-            restored.append(np.tile(hashes, len(among)))
+            restored.append(hashes if len(among) == 1 else np.tile(hashes, len(among)))
         yield first, found, bounds, np.concatenate(rows), np.concatenate(restored)
 
 
