@@ -4,12 +4,14 @@ A string of 400 bytes holds an anchor: of its 32-byte pieces, the one with the
 least hash. Equal strings have it at the same place, so their occurrences meet
 under the hash of the bytes on the anchor's longer side. Neighbouring strings
 with the same anchor and side form a run. Most runs are alone under their hash
-and done with; the strings of the others are compared with each other by
-hashes of all their bytes.
+and done with. Of the others, those that are equal as a whole repeat each other
+in full; one run of each content stays, and the strings of these are compared
+with each other by hashes of all their bytes.
 
 Sorting suffixes instead would bring all texts with a common passage into one
-task. Here a passage that too many texts share is dealt out by the hashes of its
-strings.
+task. Here a passage that many texts share in full counts once, however many they
+are, and what is still too much for a task is dealt out by the hashes of its
+strings, into at most as many parts as a run has strings.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravida.llm.frames import read, small_side, stored
+from gravida.llm.frames import read, small_side, stored, written
 from gravida.llm.shingles import BYTES, Parts, text_runs
 
 LENGTH, PIECE = 400, 32
@@ -42,8 +44,8 @@ def _window_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[: len(values) - width + 1], left[width - 1 : len(values)])
 
 
-def _runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, row, key, start, n) of the runs: n strings from start on, counted in the row's bytes."""
+def _runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, row, key, content, start, n) of the runs: n strings from start on, counted in the row's bytes."""
     for first, data, offsets in text_runs(texts):
         if len(data) < LENGTH:
             continue
@@ -63,16 +65,18 @@ def _runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nda
         half = LENGTH // 2
         side = np.where(after, anchor, anchor - half)
         key = parts.part(side, side + half) ^ after.astype(np.uint64)
-        yield first, row, key.view(np.int64), start - offsets[row], np.diff(np.append(place, len(new)))
+        n = np.diff(np.append(place, len(new)))
+        content = parts.part(start, start + n - 1 + LENGTH)
+        yield first, row, key.view(np.int64), content.view(np.int64), start - offsets[row], n
 
 
 def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, row, key, start, n in _runs(batch["text"]):
+        for first, row, *run in _runs(batch["text"]):
             rows = pa.array(first + row)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(rows), batch["text_hash"].take(rows), pa.array(key), pa.array(start), pa.array(n)],
-                ["id", "text_hash", "key", "start", "n"],
+                [batch["id"].take(rows), batch["text_hash"].take(rows), *map(pa.array, run)],
+                ["id", "text_hash", "key", "content", "start", "n"],
             )
 
 
@@ -86,7 +90,7 @@ def _list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 for run in batch["runs"][first + i].as_py():
                     at = int(offsets[i]) + run["start"] + np.arange(run["n"])
                     strings, places = parts.part(at, at + LENGTH), np.arange(run["n"], dtype=np.int32)
-                    many = -(-run["alike"] // RUNS_AT_ONCE)
+                    many = min(-(-run["alike"] // RUNS_AT_ONCE), LENGTH)
                     dealt = strings % np.uint64(many)
                     for part in np.unique(dealt).tolist() if many > 1 else [0]:
                         own = dealt == part
@@ -177,10 +181,19 @@ def cut_repeated_strings(docs: DataFrame, text: str = "text", identity: str = "d
     searched = marked.filter(F.col("copy_hash").isNull() | F.col("id").eqNullSafe(F.col("first")))
     searched = searched.select("id", "text_hash", "text")
 
-    runs = searched.mapInArrow(_list_runs, f"id {kind}, text_hash long, key long, start long, n long")
-    alike = stored(runs.groupBy("key").agg(F.count("*").alias("alike")).filter(F.col("alike") > 1))
+    runs = searched.mapInArrow(_list_runs, f"id {kind}, text_hash long, key long, content long, start long, n long")
+    alike = runs.groupBy("key").agg(F.count("*").alias("alike")).filter(F.col("alike") > 1).select("key")
+    runs = written(runs.join(stored(alike), "key"))
+    contents = runs.groupBy("key", "content").agg(F.count("*").alias("times"), F.min(F.struct("id", "text_hash", "start", "n")).alias("run"))
+    contents = written(contents)
+    # Equal runs repeat each other from start to end.
+    whole_runs = runs.join(contents.filter("times > 1").select("key", "content"), ["key", "content"])
+    whole_runs = whole_runs.select("id", "text_hash", F.col("start").alias("from"), (F.col("start") + F.col("n") - 1 + LENGTH).alias("to"))
+
+    alike = stored(contents.groupBy("key").agg(F.count("*").alias("alike")).filter(F.col("alike") > 1))
     tasks = (alike.agg(F.sum("alike")).first()[0] or 0) // RUNS_AT_ONCE + 1
-    listed = runs.join(alike, "key").groupBy("id", "text_hash").agg(F.collect_list(F.struct("key", "start", "n", "alike")).alias("runs"))
+    listed = contents.join(alike, "key").select("run.id", "run.text_hash", F.struct("key", "run.start", "run.n", "alike").alias("run"))
+    listed = listed.groupBy("id", "text_hash").agg(F.collect_list("run").alias("runs"))
     listed = listed.select(F.col("id").alias("i"), F.col("text_hash").alias("h"), "runs")
     same = F.col("id").eqNullSafe(F.col("i")) & (F.col("text_hash") == F.col("h"))
     # Both joins take the same columns of all texts, so that Spark shuffles the texts once for the two.
@@ -191,7 +204,7 @@ def cut_repeated_strings(docs: DataFrame, text: str = "text", identity: str = "d
     found = strings.groupBy(F.pmod("task", F.lit(tasks))).applyInArrow(
         _repeated, f"id {kind}, text_hash long, from long, to long"
     )
-    found = found.groupBy("id", "text_hash").agg(F.collect_list(F.struct("from", "to")).alias("found"))
+    found = found.union(whole_runs).groupBy("id", "text_hash").agg(F.collect_list(F.struct("from", "to")).alias("found"))
     found = found.select(F.col("id").alias("i"), F.col("text_hash").alias("h"), "found")
     found = whole.join(found, same, "left").select("id", "text_hash", "text", "copied", "found")
     return found.mapInArrow(_cut, f"id {kind}, kept binary, n_removed long, n_spans long").withColumnRenamed("id", identity)
