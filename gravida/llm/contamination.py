@@ -135,7 +135,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
             T.StructField("words", T.LongType()),
         ]
     )
-    docs = docs.withColumn("leaks", F.array().cast(T.ArrayType(leak)))
+    docs = docs.drop("leaks").withColumn("leaks", F.array().cast(T.ArrayType(leak)))
     names, schema = docs.columns, docs.schema
     benchmark = benchmark.select(F.col(item).alias("item"), F.col("text")).filter(F.col("text").isNotNull())
     passes = math.ceil(benchmark.count() / ITEMS_AT_ONCE)

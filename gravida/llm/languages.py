@@ -6,6 +6,10 @@ blended spectrum presence kernel). The Nyström method stands for a text by its
 kernel values with landmark texts, and kernel ridge regression gives each
 language a score against the rest. As both are linear in the n-grams present,
 a batch of texts is scored by one matrix product.
+
+These scores only compare languages. Whether a text is in any of them shows in how
+common its n-grams are in the likeliest one. Longer texts also hold rarer n-grams,
+so the figure is taken relative to what texts of the same size usually have.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ PER_LANGUAGE = 500
 LANDMARKS = 240
 RIDGE = 0.01
 UNKNOWN = "und"
+#: No size of text is expected to have less common n-grams than this.
+LEAST_USUAL = 0.25
 _ROWS = 128
 
 _LETTERS = np.full(256, 32, dtype=np.uint8)
@@ -63,12 +69,25 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Model:
     """Languages and, for each, a weight per n-gram and a constant."""
 
-    def __init__(self, langs: list[str], weights: np.ndarray, constant: np.ndarray):
+    def __init__(self, langs: list[str], weights: np.ndarray, constant: np.ndarray, common: np.ndarray, usual: tuple[float, float]):
         self.langs, self.weights, self.constant = langs, weights, constant
+        #: Share of each language's texts that hold an n-gram; level and slope of its mean over a text's n-grams.
+        self.common, self.usual = common, usual
 
     def scores(self, found: np.ndarray) -> np.ndarray:
         return found @ self.weights / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1)) + self.constant
 
+    def likeness(self, found: np.ndarray) -> np.ndarray:
+        """How common the n-grams are in the language where they are most common; 1 is usual for that size."""
+        held, log_size = commonness(found, self.common)
+        return held / np.maximum(self.usual[0] + self.usual[1] * log_size, LEAST_USUAL)
+
+
+def commonness(found: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest mean share of texts that hold a row's n-grams, and the logarithm of their number."""
+    size = np.maximum(found.sum(axis=1), 1)
+    return (found @ common).max(axis=1) / size, np.log2(size)
+
 
 def fit(docs: DataFrame, text: str, lang: str, identity: str, per_language: int = PER_LANGUAGE) -> Model:
     """Fit on about `per_language` texts of each language, chosen by a hash of the id.
@@ -90,7 +109,8 @@ def fit(docs: DataFrame, text: str, lang: str, identity: str, per_language: int
     )
     langs = sorted(sample["lang"].unique())
     if not langs:
-        return Model([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0))
+        none = np.zeros((1 << BITS, 0), np.float32)
+        return Model([], none, np.zeros(0), none, (1.0, 0.0))
     bits = np.stack([np.frombuffer(x, np.uint8) for x in sample["grams"]])
     norms = np.sqrt(np.maximum(np.bitwise_count(bits).sum(axis=1), 1)).astype(np.float32)
     rng = np.random.default_rng(6)
@@ -111,35 +131,42 @@ def fit(docs: DataFrame, text: str, lang: str, identity: str, per_language: int
     penalty = RIDGE * np.eye(inputs.shape[1])
     penalty[-1, -1] = 1e-9
     solved = np.linalg.solve(inputs.T @ inputs + penalty, inputs.T @ targets)
-    return Model(langs, (landmarks.T @ (root @ solved[:-1])).astype(np.float32), solved[-1])
+
+    by_rows = [np.unpackbits(bits[i : i + _ROWS], axis=1).astype(np.float32) for i in range(0, len(bits), _ROWS)]
+    common = sum(x.T @ targets[i * _ROWS :][: len(x)].astype(np.float32) for i, x in enumerate(by_rows)) / targets.sum(axis=0)
+    held, log_size = np.concatenate([commonness(x, common) for x in by_rows], axis=1)
+    slope = ((log_size - log_size.mean()) * held).sum() / max(((log_size - log_size.mean()) ** 2).sum(), 1e-9)
+    usual = float(held.mean() - slope * log_size.mean()), float(slope)
+    return Model(langs, (landmarks.T @ (root @ solved[:-1])).astype(np.float32), solved[-1], common.astype(np.float32), usual)
 
 
 def identify_languages(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """docs with lang_pred and lang_score (0 to 1) added.
+    """docs with lang_pred, lang_score (0 to 1) and lang_likeness (1: usual for the language) added.
 
     A text that is null or has no letter gets `und` and 0, as does every text
     under a model that knows no language. Equal texts get equal answers. Columns
     of docs with the added names are replaced.
     """
-    docs = docs.drop("lang_pred", "lang_score")
+    docs = docs.drop("lang_pred", "lang_score", "lang_likeness")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch[text]
             lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
             langs, best = np.full(len(batch), UNKNOWN, dtype=object), np.zeros(len(batch))
+            likeness = np.zeros(len(batch))
             for first, found in presence(texts) if model.langs else ():
                 scores = model.scores(found)
                 rows = slice(first, first + len(found))
                 langs[rows] = np.array(model.langs, dtype=object)[scores.argmax(axis=1)]
-                best[rows] = np.clip(scores.max(axis=1), 0, 1)
-            langs[~lettered], best[~lettered] = UNKNOWN, 0
+                best[rows], likeness[rows] = np.clip(scores.max(axis=1), 0, 1), model.likeness(found)
+            langs[~lettered], best[~lettered], likeness[~lettered] = UNKNOWN, 0, 0
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(langs, pa.string()), pa.array(best, pa.float64())],
-                [*batch.schema.names, "lang_pred", "lang_score"],
+                [*batch.columns, pa.array(langs, pa.string()), pa.array(best, pa.float64()), pa.array(likeness, pa.float64())],
+                [*batch.schema.names, "lang_pred", "lang_score", "lang_likeness"],
             )
 
-    schema = docs.withColumn("lang_pred", F.lit("")).withColumn("lang_score", F.lit(0.0)).schema
+    schema = docs.withColumn("lang_pred", F.lit("")).withColumn("lang_score", F.lit(0.0)).withColumn("lang_likeness", F.lit(0.0)).schema
     return docs.mapInArrow(predict, schema)
 
 

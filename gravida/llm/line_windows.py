@@ -57,21 +57,21 @@ def remove_repeated_lines(
     ends = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = small_side(ends.filter(~F.col("first").eqNullSafe(F.col("last"))).select("window", "first"))
     later = windows.join(repeated, "window").filter(~place.eqNullSafe(F.col("first")))
-    hits = later.groupBy(F.col("id").alias("hit_id"), F.col("text_hash").alias("hit_text")).agg(
-        F.collect_set(F.struct("from", "to")).alias("hits")
+    hits = later.groupBy(F.col("id").alias("_hit_id"), F.col("text_hash").alias("_hit_text")).agg(
+        F.collect_set(F.struct("from", "to")).alias("_hits")
     )
-    same = F.col(identity).eqNullSafe(F.col("hit_id")) & (F.xxhash64(text) == F.col("hit_text"))
-    covered = F.array_distinct(F.flatten(F.transform("hits", lambda x: F.sequence(x["from"], x["to"]))))
+    same = F.col(identity).eqNullSafe(F.col("_hit_id")) & (F.xxhash64(text) == F.col("_hit_text"))
+    covered = F.array_distinct(F.flatten(F.transform("_hits", lambda x: F.sequence(x["from"], x["to"]))))
     lines = F.split(F.col(text), "\n")
     n_lines = F.coalesce(F.size(lines), F.lit(0))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered"))
     cut = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     return (
         docs.join(hits, same, "left")
-        .withColumn("covered", covered)
+        .withColumn("_covered", covered)
         .withColumn("n_lines", F.when(F.col(text).isNull(), 0).otherwise(n_lines))
-        .withColumn("n_removed", F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered")))
-        .withColumn(text, F.when(F.col("covered").isNull(), F.col(text)).otherwise(cut))
+        .withColumn("n_removed", F.when(F.col("_covered").isNull(), 0).otherwise(F.size("_covered")))
+        .withColumn(text, F.when(F.col("_covered").isNull(), F.col(text)).otherwise(cut))
         .select(*docs.columns, "n_lines", "n_removed")
     )
 

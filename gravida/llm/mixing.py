@@ -96,8 +96,14 @@ def mix_sources(
     empty one. Columns of docs named like the added ones are replaced.
     """
     docs = docs.drop("source_size", "target", "copies")
-    sized = docs.withColumn("_size", F.coalesce(F.col(size), F.lit(0)).cast("long"))
-    sized = sized.withColumn("_class", F.length(F.bin("_size"))).withColumn("_source", F.col(source))
+    drawn_by = {f"_identity{i}": F.col(c) for i, c in enumerate(identity)}
+    # The rows travel in one column, so that none of theirs is taken for one of the plan's.
+    sized = docs.select(
+        F.struct(*docs.columns).alias("_row"),
+        F.coalesce(F.col(size), F.lit(0)).cast("long").alias("_size"),
+        F.col(source).alias("_source"),
+        *[c.alias(name) for name, c in drawn_by.items()],
+    ).withColumn("_class", F.length(F.bin("_size")))
 
     classes = sized.groupBy("_source", "_class").agg(F.sum("_size").cast("double").alias("words"))
     classes = stored(classes)
@@ -123,7 +129,7 @@ def mix_sources(
 
     match = F.col("_source").eqNullSafe(F.col("source_of")) & (F.col("_class") == F.col("size_class"))
     ranked = sized.join(plan.withColumnRenamed("source", "source_of"), match, "left")
-    ranked = ranked.withColumn("_place", _draw(ranked, identity, seed))
+    ranked = ranked.withColumn("_place", _draw(ranked, list(drawn_by), seed))
 
     # Words at each place of a source and stratum: at most PLACES rows for each.
     places = (
@@ -141,7 +147,7 @@ def mix_sources(
     at = F.col("source_of").eqNullSafe(F.col("cut_source")) & (F.col("stratum") == F.col("cut_stratum"))
     extra = (F.col("_p") > 0) & (F.col("_place") <= F.coalesce(F.col("cut"), F.lit(-1)))
     return ranked.join(cuts, at, "left").select(
-        *[ranked[c] for c in docs.columns],
+        "_row.*",
         "source_size",
         "target",
         (F.col("whole") + extra.cast("int")).alias("copies"),

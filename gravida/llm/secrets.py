@@ -150,13 +150,13 @@ def find_secrets(
     is replaced.
     """
     docs = docs.drop("secrets")
-    found = small_side(candidates(docs, text, identity, rules).withColumnRenamed("id", "_id"))
+    found = small_side(candidates(docs, text, identity, rules).withColumnsRenamed({"id": "_id", "kinds": "_kinds"}))
     joined = docs.join(found, F.col(identity).eqNullSafe(F.col("_id")), "left")
     none = F.expr("cast(array() as array<struct<start: int, rank: int, end: int, kind: string>>)")
     per_rule = []
     for order, rule in enumerate(rules):
         if trigram_query(rule.pattern):
-            possible = F.array_contains("kinds", rule.kind)
+            possible = F.array_contains("_kinds", rule.kind)
         else:
             possible = F.col(text).rlike(_at_least(rule))
         per_rule.append(F.when(possible, spans(F.col(text), rule, order)).otherwise(none))
