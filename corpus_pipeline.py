@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from gravida.llm import languages
 from gravida.llm.contamination import mark_contamination
-from gravida.llm.frames import checkpoint_dir, read, small_side
+from gravida.llm.frames import checkpoint_dir, read, small_side, stored
 from gravida.llm.line_windows import remove_repeated_lines
 from gravida.llm.mixing import mix_sources, word_count
 from gravida.llm.similar_texts import join_similar_texts
 
-#: A text that scores lower for every language is none.
-LEAST_LANGUAGE_SCORE = 0.15
+#: A text whose letter sequences are less common, next to what is usual in its likeliest language, is in none of them.
+LEAST_LIKENESS = 0.6
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language known from the labelled ones; null and letterless texts go."""
+    """Documents in a language known from the labelled ones; foreign, random, null and letterless texts go."""
     told = languages.identify_languages(docs, languages.fit(docs, "text", "lang", "doc_id"))
-    known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
+    known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("lang_likeness") >= LEAST_LIKENESS)
     return told.filter(known).select(*docs.columns)
 
 
@@ -38,11 +38,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = join_similar_texts(docs)
-    others = groups.filter(F.col("component") != F.col("doc_id")).select(F.col("doc_id").alias("i"), F.col("text_hash").alias("h"))
-    same = (F.col("doc_id") == F.col("i")) & (F.xxhash64("text") == F.col("h"))
-    return docs.join(small_side(others.distinct()), same, "left_anti")
+    """One document of each group of near copies, chosen by a hash of its id and text.
+
+    Ids may be null or repeated, so that hash tells the documents apart; of rows
+    that repeat both id and text, one stays.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = stored(join_similar_texts(keyed.select("_key", "text"), identity="_key"))
+    others = groups.filter(F.col("component") != F.col("_key")).select("_key").distinct()
+    left = keyed.join(small_side(others), "_key", "left_anti")
+    again = small_side(groups.groupBy("_key").agg(F.count("*").alias("_rows")).filter("_rows > 1").select("_key"))
+    once = left.join(again, "_key", "left_anti").unionByName(left.join(again, "_key", "left_semi").dropDuplicates(["_key"]))
+    return once.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
