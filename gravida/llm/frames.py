@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: A table of up to this many narrow rows may be sent to every executor.
 SMALL_ROWS = 100_000
+#: A task takes at least this many narrow rows, once every core has one.
+TASK_ROWS = 100_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -33,6 +35,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def gathered(df: DataFrame, rows: int) -> DataFrame:
+    """df, of about `rows` narrow rows, in no more partitions than these need.
+
+    Each task of a shuffle leaves files. For small tables that are shuffled again
+    and again, hundreds of tasks leave far more in files than the rows take.
+    """
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, rows // TASK_ROWS))
+
+
 def written(df: DataFrame) -> DataFrame:
     """df as a Parquet table in a new folder of the shared checkpoint folder: compressed, and read by column."""
     path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
