@@ -14,6 +14,8 @@ of the pregnancy-level quality checks.
 
 from __future__ import annotations
 
+from functools import cache
+
 # Chronic conditions: condition -> exact codes (flags b_ and a_).
 CHRONIC = {
     "dm": "E10 E11 E12 E13 E14 O24",
@@ -145,6 +147,7 @@ REGEX = {
     "toxic": r"T5[1-9]|T6[0-5]",
 }
 
+PERIODS = ("b", "c", "a")
 # Periods each family is flagged in: b = before, c = during, a = after.
 FAMILY_PERIODS = {
     "chronic": ("b", "a"),
@@ -195,14 +198,21 @@ def exact_code_rows() -> list[tuple[str, str, str]]:
     ]
 
 
+# Sets of conditions are held as bits of long integers, this many in each (the sign bit stays clear).
+WORD_BITS = 62
+
+
+@cache
+def condition_bits() -> dict[tuple[str, str], int]:
+    """(family, condition) -> its bit in a set of conditions, in dictionary order."""
+    families = EXACT_FAMILIES | {"regex": REGEX}
+    names = [(family, condition) for family, table in families.items() for condition in table]
+    return {name: bit for bit, name in enumerate(names)}
+
+
 def flag_columns() -> list[str]:
     """All 283 flag column names in dictionary order (period_condition)."""
-    cols: list[str] = []
-    families = [("chronic", CHRONIC), ("infectious", INFECTIOUS), ("pregnancy", PREGNANCY), ("regex", REGEX)]
-    for family, table in families:
-        for condition in table:
-            cols.extend(f"{period}_{condition}" for period in FAMILY_PERIODS[family])
-    return cols
+    return [f"{period}_{condition}" for family, condition in condition_bits() for period in FAMILY_PERIODS[family]]
 
 
 def pregnancy_group_rows() -> list[tuple[str, str]]:

@@ -7,14 +7,15 @@ combined date is then labelled before (b), during (c) or after (a) each of
 the member's pregnancies under the family's period regime, giving flags such
 as ``b_dm`` or ``c_preterm``.
 
-Plan shape (long, then one set per pregnancy): codes are exploded and made distinct per
-(member, day, code) first — a partial aggregation that bounds every member
-by days × codes — then matched against the fixed code dictionary through a
-broadcast hash join (its size is a constant of the dictionary, ~400 rows),
-the twelve patterns run only on these distinct codes, and only then are the
-member's pregnancies joined.  Flags are gathered per pregnancy as a set and
-widened to 283 columns only in the final projection, so no wide projection
-ever runs over visit rows.
+The pregnancy level keeps conditions as bits of a few long integers.  Codes
+meet the fixed code dictionary through a broadcast hash join (its size is a
+constant of the dictionary, ~400 rows), and a member's day takes the union
+of its codes' bits before anything is shuffled — a partial aggregation that
+bounds every member by days.  Only then are the member's pregnancies joined
+and the bits gathered per pregnancy and period.  The final projection widens
+them to 283 columns, so no wide projection ever runs over visit rows and no
+condition names are shuffled.  :func:`condition_long` lists the same flags
+by name.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.functions import codes as C
-from gravida.functions.expressions import normalized_code
+from gravida.functions.expressions import any_of, normalized_code
 from gravida.operators.visits import DX_COLUMNS
 
 PREGNANCY_POST_DAYS = 30
@@ -149,22 +150,88 @@ def washed_out(refs: DataFrame, year: int = WASHOUT_YEAR, k: int = 1) -> DataFra
     return refs.where((F.col("n_preg") == k) & F.col("ref_year").eqNullSafe(year))
 
 
-def flag_sets(long: DataFrame) -> DataFrame:
-    """(member_id, n_preg, flags): the set of flags of each pregnancy.
+def _condition_words() -> int:
+    return -(-len(C.condition_bits()) // C.WORD_BITS)
 
-    A hash aggregation whose value per key holds at most the 283 flag
-    names, however many visits the member has.
+
+def _words(bits: int) -> list[int]:
+    """A set of condition bits, cut into the long integers that hold it."""
+    return [bits >> (C.WORD_BITS * w) & ((1 << C.WORD_BITS) - 1) for w in range(_condition_words())]
+
+
+def _bits_of_code(spark: SparkSession) -> DataFrame:
+    """(code, w0, w1, ...): the conditions of every exact-match code."""
+    of_code: dict[str, int] = {}
+    for family, condition, code in C.exact_code_rows():
+        of_code[code] = of_code.get(code, 0) | 1 << C.condition_bits()[family, condition]
+    words = ", ".join(f"w{w} long" for w in range(_condition_words()))
+    return spark.createDataFrame([(code, *_words(bits)) for code, bits in of_code.items()], f"code string, {words}")
+
+
+def day_conditions(visit_level: DataFrame, normalize: bool = False) -> DataFrame:
+    """(member_id, combined_date, w0, w1, ...): the conditions coded for a member on a day, as bits.
+
+    One pattern made of all search patterns first sorts out the codes that
+    none of them finds.
     """
-    return long.groupBy("member_id", "n_preg").agg(F.collect_set("flag").alias("flags"))
+    codes = [normalized_code(c) if normalize else F.col(c) for c in DX_COLUMNS]
+    found = (
+        visit_level.where(F.col("member_id").isNotNull() & F.col("combined_date").isNotNull())
+        .select("member_id", "combined_date", F.explode(F.array_compact(F.array_distinct(F.array(*codes)))).alias("code"))
+        .join(F.broadcast(_bits_of_code(visit_level.sparkSession)), "code", "left")
+    )
+    any_pattern = F.col("code").rlike("|".join(f"(?:{p})" for p in C.REGEX.values()))
+    zero = F.lit(0).cast("long")
+    searched = [zero] * _condition_words()
+    for condition, pattern in C.REGEX.items():
+        for w, mask in enumerate(_words(1 << C.condition_bits()["regex", condition])):
+            if mask:
+                searched[w] = searched[w].bitwiseOR(F.when(F.col("code").rlike(pattern), F.lit(mask).cast("long")).otherwise(zero))
+    names = [f"w{w}" for w in range(_condition_words())]
+    bits = [F.coalesce(n, zero).bitwiseOR(F.when(any_pattern, s).otherwise(zero)).alias(n) for n, s in zip(names, searched, strict=True)]
+    return (
+        found.select("member_id", "combined_date", *bits)
+        .where(any_of(F.col(n) != 0 for n in names))
+        .groupBy("member_id", "combined_date")
+        .agg(*[F.bit_or(n).alias(n) for n in names])
+    )
+
+
+def flag_bits(visit_level: DataFrame, refs: DataFrame, post_days: int = PREGNANCY_POST_DAYS, normalize: bool = False) -> DataFrame:
+    """(member_id, n_preg, b0, b1, ..., c0, ..., a0, ...): each pregnancy's conditions per period, as bits."""
+    d, ref, start = F.col("combined_date"), F.col("ref"), F.col("ref_start")
+    in_family = {
+        family: _words(sum(1 << bit for (f, _), bit in C.condition_bits().items() if f == family)) for family in C.FAMILY_PERIODS
+    }
+    bits = {}
+    for period in C.PERIODS:
+        for w in range(_condition_words()):
+            seen = F.lit(0).cast("long")
+            for family, words in in_family.items():
+                if words[w] and period in C.FAMILY_PERIODS[family]:
+                    labelled = period_label(family, d, ref, start, post_days) == period
+                    seen = seen.bitwiseOR(F.when(labelled, F.lit(words[w]).cast("long")).otherwise(F.lit(0).cast("long")))
+            bits[f"{period}{w}"] = F.bit_or(F.col(f"w{w}").bitwiseAND(seen))
+    return (
+        day_conditions(visit_level, normalize)
+        .join(refs.select("member_id", "n_preg", "ref", "ref_start"), "member_id")
+        .groupBy("member_id", "n_preg")
+        .agg(*[value.alias(name) for name, value in bits.items()])
+    )
 
 
-def flag_columns_expr(flags: str = "flags") -> list[str]:
-    """One int 0/1 column per flag: is the flag in the pregnancy's set.
+def flag_columns_expr() -> list[str]:
+    """One int 0/1 column per flag: is the condition's bit set in the period?
 
     Given as SQL expression text so the 283 columns are resolved in one
     call instead of one round trip per column.
     """
-    return [f"cast(coalesce(array_contains({flags}, '{f}'), false) as int) AS {f}" for f in C.flag_columns()]
+    exprs = []
+    for (family, condition), bit in C.condition_bits().items():
+        word, place = divmod(bit, C.WORD_BITS)
+        for period in C.FAMILY_PERIODS[family]:
+            exprs.append(f"cast(coalesce(shiftright({period}{word}, {place}) & 1, 0) as int) AS {period}_{condition}")
+    return exprs
 
 
 def pregnancy_level(
@@ -181,8 +248,8 @@ def pregnancy_level(
     reference year is ``washout_year``.  Flags are int 0/1, never null.
     Codes match as raw text unless ``normalize``.
 
-    The flags are aggregated in long form to one set per pregnancy and only
-    the final projection widens them to 283 columns, so no wide row is
+    The flags are aggregated as bits, a few long integers per pregnancy, and
+    only the final projection widens them to 283 columns, so no wide row is
     shuffled and no 283-way pivot is planned.
     """
     from gravida.operators.episodes import anchors_from_visit_level, pregnancy_refs
@@ -195,11 +262,11 @@ def flagged_pregnancies(
     visit_level: DataFrame, refs: DataFrame, post_days: int = PREGNANCY_POST_DAYS, normalize: bool = False
 ) -> DataFrame:
     """The pregnancies of ``refs`` with the member's attributes and the 283 flags."""
-    sets = flag_sets(condition_long(visit_level, refs, post_days, normalize))
+    flags = flag_bits(visit_level, refs, post_days, normalize)
     return (
         refs.select("member_id", "n_preg", "ref_year")
         .join(member_attributes(visit_level), "member_id")
-        .join(sets, ["member_id", "n_preg"], "left")
+        .join(flags, ["member_id", "n_preg"], "left")
         .selectExpr(*PREGNANCY_LEVEL_KEYS, *flag_columns_expr())
     )
 

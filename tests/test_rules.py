@@ -363,3 +363,23 @@ def test_age_band_study_on_odd_rows(spark):
     # Within each band and among the adjusted rows, ranks run 1..n.
     for band in ("under_20", "20_to_35", "over_35", "adjusted"):
         assert sorted(r["rank"] for r in got if r.age_band == band) == list(range(1, len(exposures) + 1))
+
+
+def test_pregnancy_flags_equal_the_named_list(spark):
+    day = D(2020, 5, 1)
+    refs = spark.createDataFrame(
+        [(1, 1, D(2019, 9, 1), D(2018, 12, 1), 2019), (1, 2, day, D(2019, 7, 26), 2020), (2, 1, day, D(2019, 7, 26), 2020)],
+        "member_id bigint, n_preg int, ref date, ref_start date, ref_year int",
+    )
+    codes = [c for _, _, c in C.exact_code_rows()] + ["M05.1", "xxT36yy", "N17M30", "Z00", "", " o80", None]
+    days = [D(2018, 11, 30), D(2018, 12, 1), D(2019, 9, 1), D(2019, 10, 2), D(2020, 4, 30), day, D(2020, 5, 31), D(2020, 6, 1), None]
+    rows = [(i % 2 + 1 if i % 11 else None, days[(i * 5 + i // 9) % 9], codes[i % len(codes)], codes[(i * 7) % len(codes)]) for i in range(600)]
+    visits_ = spark.createDataFrame(rows, "member_id bigint, combined_date date, dx_primary string, dx_in string").selectExpr(
+        "*", "dx_in AS dx_out", "cast(null AS string) AS dx_secondary", "1 AS subsid", "30 AS age", "0 AS dom", "0 AS age_risk"
+    )
+    for normalize in (False, True):
+        named = {tuple(r) for r in conditions.condition_long(visits_, refs, normalize=normalize).collect()}
+        level = conditions.flagged_pregnancies(visits_, refs, normalize=normalize).collect()
+        assert {(r.member_id, r.n_preg, f) for r in level for f in C.flag_columns() if r[f]} == named
+        assert len(level) == 3 and len({f for _, _, f in named}) > 200
+        assert {r[f] for r in level for f in C.flag_columns()} == {0, 1}
