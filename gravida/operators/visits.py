@@ -50,13 +50,13 @@ def assemble_visits(
     enrollees table, AQE broadcast) joins; the collective account's skew on
     member_id is split by AQE's skew-join handling on the left outer join.
 
-    The full outer join runs on one key per row: (member, visit number)
-    when both are known, else a key of the row's own (its claim id or its
-    visit number under a side tag) that matches nothing.  Rows that cannot
-    match would otherwise all hash by their non-null half, or to one
-    reducer when both halves are null, and a full outer join cannot have
-    its skew split at run time; with their own keys they spread like any
-    other row.
+    The full outer join also compares a hash: of (member, visit number) when
+    both are known, else of the row's own id (its claim id or its visit
+    number).  Rows that cannot match would otherwise all go by their non-null
+    half, or to one reducer when both halves are null, and a full outer join
+    cannot have its skew split at run time; with a hash of their own they
+    spread like any other row.  It stands before the visit number, as numbers
+    sort faster than text, and is computed where it is needed, not shuffled.
     """
     hosp = hospital_claims.select(
         "claim_id",
@@ -77,9 +77,12 @@ def assemble_visits(
         F.col("province").alias("p_province"),
         F.col("dx").alias("dx_primary"),
     )
-    hosp_dx = hosp_dx.withColumn("h_key", _visit_key("member_id", "visit_no", "h:", F.col("claim_id")))
-    prim = prim.withColumn("p_key", _visit_key("p_member_id", "p_visit_no", "p:", F.col("p_visit_no")))
-    both = hosp_dx.join(prim, hosp_dx["h_key"] == prim["p_key"], "full").select(
+    same_visit = (
+        (F.col("member_id") == F.col("p_member_id"))
+        & (_visit_hash("member_id", "visit_no", "claim_id") == _visit_hash("p_member_id", "p_visit_no", "p_visit_no"))
+        & (F.col("visit_no") == F.col("p_visit_no"))
+    )
+    both = hosp_dx.join(prim, same_visit, "full").select(
         F.coalesce("member_id", "p_member_id").alias("member_id"),
         F.coalesce("visit_no", "p_visit_no").alias("visit_no"),
         "claim_id",
@@ -96,16 +99,10 @@ def assemble_visits(
     return both.join(members, "member_id", "left").select(*VISIT_COLUMNS)
 
 
-def _visit_key(member: str, visit_no: str, tag: str, own: Column) -> Column:
-    """'<member>|<visit_no>' when both are known, else ``tag`` + the row's own id.
-
-    A real key starts with a digit or a minus sign, a tagged one with a
-    letter, so a tagged key never equals a key of the other side.
-    """
+def _visit_hash(member: str, visit_no: str, own: str) -> Column:
+    """A hash of member and visit number when both are known, else of the row's own id."""
     known = F.col(member).isNotNull() & F.col(visit_no).isNotNull()
-    return F.when(known, F.concat(F.col(member).cast("string"), F.lit("|"), F.col(visit_no))).otherwise(
-        F.concat(F.lit(tag), own.cast("string"))
-    )
+    return F.when(known, F.xxhash64(member, visit_no)).otherwise(F.xxhash64(own))
 
 
 def age_expr(admit_date="admit_date", visit_date="visit_date", birth_date="birth_date") -> Column:

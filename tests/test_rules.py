@@ -5,6 +5,7 @@ All rows here are made up for the tests; ids, dates and codes are invented.
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from gravida.functions import codes as C
 from gravida.functions.expressions import is_valid_code, normalized_code
 from gravida.operators import conditions, episodes, odds, qc, visits
-from gravida.sources.claims import SchemaError, claims_schema_check, read_table, require_columns
+from gravida.sources.claims import SchemaError, claims_schema_check, read_claims, read_table, require_columns
 
 D = dt.date
 
@@ -383,3 +384,17 @@ def test_pregnancy_flags_equal_the_named_list(spark):
         assert {(r.member_id, r.n_preg, f) for r in level for f in C.flag_columns() if r[f]} == named
         assert len(level) == 3 and len({f for _, _, f in named}) > 200
         assert {r[f] for r in level for f in C.flag_columns()} == {0, 1}
+
+
+def _shuffled_text_columns(df) -> set[str]:
+    """Names of the text columns that the plan computes for its shuffles."""
+    return set(re.findall(r"AS (\w*(?:key|flags?|condition))#", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_builds_shuffle_no_names_or_joined_keys(spark, sf001):
+    tables = read_claims(spark, sf001)
+    assembled = visits.assemble_visits(*[tables[t] for t in ("primary_care", "hospital_claims", "secondary_codes", "enrollees")])
+    assert not _shuffled_text_columns(assembled)
+    refs = spark.createDataFrame([], "member_id bigint, n_preg int, ref date, ref_start date, ref_year int")
+    dated = visits.with_events(visits.with_demographics(assembled))
+    assert not _shuffled_text_columns(conditions.flagged_pregnancies(dated, refs))
