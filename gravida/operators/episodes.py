@@ -76,12 +76,14 @@ def attach_anchors(events: DataFrame, anchors: DataFrame) -> DataFrame:
 
     Rows without a date or an abortion or delivery code never carry an anchor and
     pass straight through: no join, shuffle or sort.  Only event rows — a
-    small share of all visits — are joined to the anchors on (member_id
-    null-safe, date).  The carrier is picked in two steps, first within each
-    of ``CARRIER_PARTS`` parts of a member's day, dealt by row content, then
-    among the firsts of the parts, so that no task holds all rows of a day on
-    which one member id has very many.  Read ``events`` from stored files: it is used
-    by both branches and by the anchor computation.
+    small share of all visits — are shuffled.  The carrier is picked in two
+    steps, first within each of ``CARRIER_PARTS`` parts of a member's day,
+    dealt by row content, then among the firsts of the parts, so that no task
+    holds all rows of a day on which one member id has very many.  In the
+    second step the anchors stand as rows of their own before the firsts of
+    their day, and the row that follows an anchor carries it, which saves a
+    join.  Read ``events`` from stored files: it is used by both branches and
+    by the anchor computation.
     """
     is_event = (F.col("is_abortion") | F.col("is_delivery")) & F.col("combined_date").isNotNull()
     passthrough = events.where(~is_event).select(
@@ -90,33 +92,35 @@ def attach_anchors(events: DataFrame, anchors: DataFrame) -> DataFrame:
         F.lit(None).cast("date").alias("ref_start"),
         F.lit(None).cast("int").alias("n_preg"),
     )
-    keyed = anchors.select(
-        F.col("member_id").alias("a_member_id"),
-        F.col("fin_g").alias("a_fin_g"),
-        F.col("ref_start").alias("a_ref_start"),
-        F.col("n_preg").alias("a_n_preg"),
-    )
-    ev = events.where(is_event)
-    joined = ev.join(
-        keyed,
-        ev["member_id"].eqNullSafe(keyed["a_member_id"]) & (ev["combined_date"] == keyed["a_fin_g"]),
-        "left",
-    )
     order_cols = [F.col("is_delivery").desc()] + [
         F.col(c).asc_nulls_first() for c in events.columns if c not in ("is_abortion", "is_delivery")
     ]
     day = ("member_id", "combined_date")
     part = F.pmod(F.xxhash64(*events.columns), F.lit(CARRIER_PARTS))
     first = F.row_number().over(Window.partitionBy(*day, "__part").orderBy(*order_cols)) == 1
-    firsts = F.when(first & F.col("a_fin_g").isNotNull(), F.lit(-1).cast("long")).otherwise(F.col("__part"))
-    dealt = joined.withColumn("__part", part).withColumn("__part", firsts)
-    pick = Window.partitionBy(*day, "__part").orderBy(*order_cols)
-    carrier = (F.col("__part") == -1) & (F.row_number().over(pick) == 1)
-    carried = dealt.select(
-        *events.columns,
-        F.when(carrier, F.col("a_fin_g")).alias("fin_g"),
-        F.when(carrier, F.col("a_ref_start")).alias("ref_start"),
-        F.when(carrier, F.col("a_n_preg")).alias("n_preg"),
+    firsts = F.when(first, F.lit(-1).cast("long")).otherwise(F.col("__part"))
+    dealt = events.where(is_event).withColumn("__part", part).withColumn("__part", firsts)
+    marks = anchors.select(
+        "member_id",
+        F.col("fin_g").alias("combined_date"),
+        F.lit(-1).cast("long").alias("__part"),
+        F.col("fin_g").alias("a_fin_g"),
+        F.col("ref_start").alias("a_ref_start"),
+        F.col("n_preg").alias("a_n_preg"),
+    )
+    is_mark = F.col("a_fin_g").isNotNull()
+    pick = Window.partitionBy(*day, "__part").orderBy(is_mark.desc(), *order_cols)
+    carried = (
+        dealt.unionByName(marks, allowMissingColumns=True)
+        .select(
+            *events.columns,
+            is_mark.alias("__mark"),
+            F.lag("a_fin_g").over(pick).alias("fin_g"),
+            F.lag("a_ref_start").over(pick).alias("ref_start"),
+            F.lag("a_n_preg").over(pick).alias("n_preg"),
+        )
+        .where(~F.col("__mark"))
+        .drop("__mark")
     )
     return passthrough.unionByName(carried)
 

@@ -398,3 +398,12 @@ def test_builds_shuffle_no_names_or_joined_keys(spark, sf001):
     refs = spark.createDataFrame([], "member_id bigint, n_preg int, ref date, ref_start date, ref_year int")
     dated = visits.with_events(visits.with_demographics(assembled))
     assert not _shuffled_text_columns(conditions.flagged_pregnancies(dated, refs))
+
+
+def test_one_row_of_a_day_carries_its_anchor(spark):
+    rows = [(m, D(2020, 1, 1), i % 3 == 0, i % 5 == 4) for m in (1, None) for i in range(300)] + [(1, D(2020, 2, 1), True, False)]
+    ev = _events(spark, rows)
+    out = episodes.attach_anchors(ev, episodes.episode_anchors(ev)).collect()
+    assert sorted(map(str, (tuple(r)[:4] for r in out))) == sorted(map(str, rows))
+    carriers = [(r.member_id, r.is_delivery, r.fin_g, r.n_preg) for r in out if r.fin_g or r.n_preg or r.ref_start]
+    assert sorted(carriers, key=str) == [(1, True, D(2020, 1, 1), 1), (None, True, D(2020, 1, 1), 1)]
