@@ -59,7 +59,13 @@ def visit_age_rows(visits: DataFrame) -> DataFrame:
 
 
 def visit_age_members(visits: DataFrame) -> DataFrame:
-    return rows_of_members(visits, visit_age_rows(visits))
+    """All rows of members with an out-of-range age row.
+
+    Rows that are out of range themselves belong to such a member for
+    certain; only the others are joined.
+    """
+    failing = visit_age_rows(visits)
+    return failing.unionByName(rows_of_members(visits.where(~_age_out()), failing))
 
 
 def _outside_window(columns, start: date, end: date) -> Column:

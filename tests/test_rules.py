@@ -400,6 +400,13 @@ def test_builds_shuffle_no_names_or_joined_keys(spark, sf001):
     assert not _shuffled_text_columns(conditions.flagged_pregnancies(dated, refs))
 
 
+def test_members_with_an_age_out_of_range_keep_all_rows(spark):
+    rows = [(1, 11), (1, 30), (1, 30), (1, None), (2, 30), (None, 60), (None, 20), (3, None), (4, 56), (4, 56)]
+    got = qc.visit_age_members(spark.createDataFrame(rows, "member_id bigint, age int")).collect()
+    kept = [r for r in rows if r[0] in (1, None, 4)]
+    assert sorted(map(str, (tuple(r) for r in got))) == sorted(map(str, kept))
+
+
 def test_one_row_of_a_day_carries_its_anchor(spark):
     rows = [(m, D(2020, 1, 1), i % 3 == 0, i % 5 == 4) for m in (1, None) for i in range(300)] + [(1, D(2020, 2, 1), True, False)]
     ev = _events(spark, rows)
