@@ -4,16 +4,18 @@ All rows here are made up for the tests; ids, dates and codes are invented.
 """
 
 import datetime as dt
+import glob
 import math
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gravida.functions import codes as C
 from gravida.functions.expressions import is_valid_code, normalized_code
 from gravida.operators import conditions, episodes, odds, qc, visits
-from gravida.sources.claims import SchemaError, claims_schema_check, read_claims, read_table, require_columns
+from gravida.sources.claims import SchemaError, claims_schema_check, read_claims, read_table, require_columns, write_table
 
 D = dt.date
 
@@ -414,3 +416,9 @@ def test_one_row_of_a_day_carries_its_anchor(spark):
     assert sorted(map(str, (tuple(r)[:4] for r in out))) == sorted(map(str, rows))
     carriers = [(r.member_id, r.is_delivery, r.fin_g, r.n_preg) for r in out if r.fin_g or r.n_preg or r.ref_start]
     assert sorted(carriers, key=str) == [(1, True, D(2020, 1, 1), 1), (None, True, D(2020, 1, 1), 1)]
+
+
+def test_written_tables_are_packed_with_zstd(spark, scratch):
+    write_table(spark.range(1000), f"{scratch}/numbers")
+    files = glob.glob(f"{scratch}/numbers/*.parquet")
+    assert files and all(pq.ParquetFile(f).metadata.row_group(0).column(0).compression == "ZSTD" for f in files)
