@@ -46,8 +46,8 @@ SETTLED, REGION = 0.4, 0.4 * 4 / 3 + 1 / 3
 PIVOTS = 2
 #: Bits of a sketch for each shingle, at least; the number is rounded up to a power of two.
 SKETCH_BITS, LEAST_BITS = 4, 4096
-#: Shingles are counted by this many bits of their hash, in one of so many texts.
-COUNT_BITS, COUNTED = 16, 4
+#: Shingles are counted by this many bits of their hash.
+COUNT_BITS = 16
 #: Groups are named by the last 48 bits of their shingle's hash.
 NAME = np.uint64((1 << 48) - 1)
 #: Texts of a region are compared in blocks of about this many.
@@ -80,7 +80,7 @@ def _places(shingles: np.ndarray) -> np.ndarray:
 
 
 def _shingle_counts(texts: DataFrame) -> np.ndarray:
-    """About how many texts have the shingles of each hash prefix. They only order shingles, so any counts give right results."""
+    """How many texts have the shingles of each hash prefix, over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
@@ -91,8 +91,7 @@ def _shingle_counts(texts: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["place", "n"])
 
-    some = texts.filter(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(COUNTED)) == 0).select("text")
-    rows = some.mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("text").mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(1 << COUNT_BITS, dtype=np.int32)
     total[rows["place"].to_numpy(dtype=np.int64)] = np.minimum(rows["n"].to_numpy(dtype=np.int64), np.iinfo(np.int32).max)
     return total
