@@ -210,6 +210,11 @@ def condition_bits() -> dict[tuple[str, str], int]:
     return {name: bit for bit, name in enumerate(names)}
 
 
+def search_letters() -> list[str]:
+    """The letters in the search patterns; whatever a pattern finds holds one of them."""
+    return sorted({c for pattern in REGEX.values() for c in pattern if c.isalpha()})
+
+
 def flag_columns() -> list[str]:
     """All 283 flag column names in dictionary order (period_condition)."""
     return [f"{period}_{condition}" for family, condition in condition_bits() for period in FAMILY_PERIODS[family]]

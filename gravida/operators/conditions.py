@@ -171,16 +171,18 @@ def _bits_of_code(spark: SparkSession) -> DataFrame:
 def day_conditions(visit_level: DataFrame, normalize: bool = False) -> DataFrame:
     """(member_id, combined_date, w0, w1, ...): the conditions coded for a member on a day, as bits.
 
-    One pattern made of all search patterns first sorts out the codes that
-    none of them finds.
+    Only codes with a letter of the search patterns are searched; one pattern
+    made of all of them first sorts out the codes that none of them finds.
     """
     codes = [normalized_code(c) if normalize else F.col(c) for c in DX_COLUMNS]
     found = (
         visit_level.where(F.col("member_id").isNotNull() & F.col("combined_date").isNotNull())
-        .select("member_id", "combined_date", F.explode(F.array_compact(F.array_distinct(F.array(*codes)))).alias("code"))
+        .select("member_id", "combined_date", F.explode(F.array(*codes)).alias("code"))
+        .where(F.col("code").isNotNull())
         .join(F.broadcast(_bits_of_code(visit_level.sparkSession)), "code", "left")
     )
-    any_pattern = F.col("code").rlike("|".join(f"(?:{p})" for p in C.REGEX.values()))
+    possible = any_of(F.col("code").contains(letter) for letter in C.search_letters())
+    found_any = possible & F.col("code").rlike("|".join(f"(?:{p})" for p in C.REGEX.values()))
     zero = F.lit(0).cast("long")
     searched = [zero] * _condition_words()
     for condition, pattern in C.REGEX.items():
@@ -188,7 +190,7 @@ def day_conditions(visit_level: DataFrame, normalize: bool = False) -> DataFrame
             if mask:
                 searched[w] = searched[w].bitwiseOR(F.when(F.col("code").rlike(pattern), F.lit(mask).cast("long")).otherwise(zero))
     names = [f"w{w}" for w in range(_condition_words())]
-    bits = [F.coalesce(n, zero).bitwiseOR(F.when(any_pattern, s).otherwise(zero)).alias(n) for n, s in zip(names, searched, strict=True)]
+    bits = [F.coalesce(n, zero).bitwiseOR(F.when(found_any, s).otherwise(zero)).alias(n) for n, s in zip(names, searched, strict=True)]
     return (
         found.select("member_id", "combined_date", *bits)
         .where(any_of(F.col(n) != 0 for n in names))

@@ -55,8 +55,10 @@ def assemble_visits(
     number).  Rows that cannot match would otherwise all go by their non-null
     half, or to one reducer when both halves are null, and a full outer join
     cannot have its skew split at run time; with a hash of their own they
-    spread like any other row.  It stands before the visit number, as numbers
-    sort faster than text, and is computed where it is needed, not shuffled.
+    spread like any other row.  It stands first, so that rows are sorted by a
+    number that hardly any two visits share: had the member stood first, each
+    comparison within a member would work the hash out again.  It is computed
+    where it is needed, not shuffled.
     """
     hosp = hospital_claims.select(
         "claim_id",
@@ -78,8 +80,8 @@ def assemble_visits(
         F.col("dx").alias("dx_primary"),
     )
     same_visit = (
-        (F.col("member_id") == F.col("p_member_id"))
-        & (_visit_hash("member_id", "visit_no", "claim_id") == _visit_hash("p_member_id", "p_visit_no", "p_visit_no"))
+        (_visit_hash("member_id", "visit_no", "claim_id") == _visit_hash("p_member_id", "p_visit_no", "p_visit_no"))
+        & (F.col("member_id") == F.col("p_member_id"))
         & (F.col("visit_no") == F.col("p_visit_no"))
     )
     both = hosp_dx.join(prim, same_visit, "full").select(
