@@ -94,6 +94,9 @@ COHORT_COLUMNS: dict[str, tuple[str, ...]] = {
     "secondary_codes": ("claim_id", "dx"),
 }
 
+# Columns that number single records.
+RECORD_NUMBERS = ("visit_no", "claim_id")
+
 # Stands for an empty CSV field while it is read, so that quoted empty text stays text.
 _ABSENT = "\u0001absent"
 CSV_READ = {"header": True, "multiLine": True, "escape": '"', "nullValue": _ABSENT}
@@ -252,7 +255,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", sort_by=None) ->
     """Write ``df`` replacing whatever ``path`` held (a rerun never appends).
 
     Parquet files are packed with zstd, which takes about a third less disk
-    than the default for the visit and pregnancy levels.
+    than the default for the visit and pregnancy levels.  Record numbers hardly
+    repeat, so they are stored without a dictionary of their values.
     """
     if sort_by:
         df = df.orderBy(*sort_by)
@@ -262,4 +266,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", sort_by=None) ->
     else:
         if fmt == "parquet":
             writer = writer.option("compression", "zstd")
+            for number in RECORD_NUMBERS:
+                writer = writer.option(f"parquet.enable.dictionary#{number}", "false")
         writer.format(fmt).save(path)

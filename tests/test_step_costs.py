@@ -45,3 +45,10 @@ def test_conditions_of_a_day_are_found_without_array_functions(spark, capsys):
     names = {name for name, bit in C.condition_bits().items() if bits >> bit & 1}
     assert row.member_id == 1
     assert names == {("regex", "arthropathy")} | {(f, c) for f, c, code in C.exact_code_rows() if code == "O80"}
+
+
+def test_record_numbers_are_stored_without_a_dictionary(spark, scratch):
+    write_table(spark.range(1000).selectExpr("string(id) AS visit_no", "id AS claim_id", "id % 3 AS dom").coalesce(1), f"{scratch}/t")
+    (file,) = glob.glob(f"{scratch}/t/part-*")
+    columns = pq.ParquetFile(file).metadata.row_group(0)
+    assert [columns.column(i).has_dictionary_page for i in range(3)] == [False, False, True]
