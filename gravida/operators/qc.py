@@ -92,15 +92,21 @@ def one_row(parts: list[DataFrame], order: list[str]) -> DataFrame:
     return long.groupBy().pivot("metric", order).agg(F.max("value")).select(*order)
 
 
-def visit_summary(visits: DataFrame, start: date = STUDY_START, end: date = STUDY_END) -> DataFrame:
-    """One row: rows_total, completeness_fail, age_out_of_range, temporal_out_of_range."""
+def visit_summary(
+    visits: DataFrame, start: date = STUDY_START, end: date = STUDY_END, incomplete: DataFrame | None = None
+) -> DataFrame:
+    """One row: rows_total, completeness_fail, age_out_of_range, temporal_out_of_range.
+
+    ``incomplete`` may give the stored rows of :func:`visit_completeness`, which are then only counted.
+    """
     cols = [c for c in VISIT_DATES if c in visits.columns]
     counts = visits.agg(
         F.count(F.lit(1)).alias("rows_total"),
         F.count_if(_age_out()).alias("age_out_of_range"),
         F.count_if(_outside_window(cols, start, end)).alias("temporal_out_of_range"),
     )
-    complete = visit_completeness(visits).agg(F.count(F.lit(1)).alias("completeness_fail"))
+    incomplete = visit_completeness(visits) if incomplete is None else incomplete
+    complete = incomplete.agg(F.count(F.lit(1)).alias("completeness_fail"))
     return one_row(
         [counts, complete], ["rows_total", "completeness_fail", "age_out_of_range", "temporal_out_of_range"]
     )
@@ -202,16 +208,22 @@ def preg_conflicts(preg: DataFrame) -> DataFrame:
     return preg.where(conflict_predicate(preg))
 
 
-def preg_summary(preg: DataFrame) -> DataFrame:
+def preg_summary(preg: DataFrame, incomplete: DataFrame | None = None, repeated: DataFrame | None = None) -> DataFrame:
     """One row: rows_total, completeness_fail, age_out_of_range,
-    duplicate_member_npreg_keys, validation_conflicts."""
+    duplicate_member_npreg_keys, validation_conflicts.
+
+    ``incomplete`` and ``repeated`` may give the stored rows of :func:`preg_completeness`
+    and :func:`preg_dup_summary`, which are then only counted.
+    """
     counts = preg.agg(
         F.count(F.lit(1)).alias("rows_total"),
         F.count_if(_age_out()).alias("age_out_of_range"),
         F.count_if(conflict_predicate(preg)).alias("validation_conflicts"),
     )
-    complete = preg_completeness(preg).agg(F.count(F.lit(1)).alias("completeness_fail"))
-    dups = preg_dup_summary(preg).agg(F.count(F.lit(1)).alias("duplicate_member_npreg_keys"))
+    incomplete = preg_completeness(preg) if incomplete is None else incomplete
+    complete = incomplete.agg(F.count(F.lit(1)).alias("completeness_fail"))
+    repeated = preg_dup_summary(preg) if repeated is None else repeated
+    dups = repeated.agg(F.count(F.lit(1)).alias("duplicate_member_npreg_keys"))
     return one_row(
         [counts, complete, dups],
         [

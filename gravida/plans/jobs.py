@@ -136,17 +136,20 @@ def qc_visit_run(
 ) -> DataFrame:
     """Run the visit checks; write each result and the summary under ``out_prefix``."""
     result = qc.qc_visit(visit_level, start, end)
-    for name in ("completeness", "age_rows", "age_members", "date_window"):
+    incomplete = _write_read(spark, result.completeness, f"{out_prefix}_completeness")
+    for name in ("age_rows", "age_members", "date_window"):
         write_table(getattr(result, name), f"{out_prefix}_{name}")
-    return _write_read(spark, result.summary, f"{out_prefix}_summary")
+    return _write_read(spark, qc.visit_summary(visit_level, start, end, incomplete), f"{out_prefix}_summary")
 
 
 def qc_pregnancy_run(spark: SparkSession, preg: DataFrame, out_prefix: str) -> DataFrame:
     """Run the pregnancy checks; write each result and the summary."""
     result = qc.qc_pregnancy(preg)
-    for name in ("completeness", "age_rows", "dup_rows", "dup_summary", "conflicts"):
+    incomplete = _write_read(spark, result.completeness, f"{out_prefix}_completeness")
+    repeated = _write_read(spark, result.dup_summary, f"{out_prefix}_dup_summary")
+    for name in ("age_rows", "dup_rows", "conflicts"):
         write_table(getattr(result, name), f"{out_prefix}_{name}")
-    return _write_read(spark, result.summary, f"{out_prefix}_summary")
+    return _write_read(spark, qc.preg_summary(preg, incomplete, repeated), f"{out_prefix}_summary")
 
 
 def claims_quarantine(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:

@@ -47,6 +47,14 @@ def test_conditions_of_a_day_are_found_without_array_functions(spark, capsys):
     assert names == {("regex", "arthropathy")} | {(f, c) for f, c, code in C.exact_code_rows() if code == "O80"}
 
 
+def test_summaries_count_stored_checks(spark):
+    schema = "member_id bigint, n_preg int, age int, age_risk int, dom int, subsid int, c_abortive int, combined_date date"
+    rows = spark.createDataFrame([(1, 1, 30, 0, 0, 0, 0, DAY)], schema)
+    stored = spark.range(3)
+    assert qc.preg_summary(rows, stored, stored.limit(2)).collect() == [(1, 3, 0, 2, 0)]
+    assert qc.visit_summary(rows, incomplete=stored).collect() == [(1, 3, 0, 0)]
+
+
 def test_record_numbers_are_stored_without_a_dictionary(spark, scratch):
     write_table(spark.range(1000).selectExpr("string(id) AS visit_no", "id AS claim_id", "id % 3 AS dom").coalesce(1), f"{scratch}/t")
     (file,) = glob.glob(f"{scratch}/t/part-*")
