@@ -150,7 +150,7 @@ def preg_completeness(preg: DataFrame) -> DataFrame:
     flags = flag_columns_present(preg)
     fails = any_of(F.col(c).isNull() for c in required)
     if flags:
-        all_null = F.size(F.array_compact(F.array(*[F.col(c).cast("long") for c in flags]))) == 0
+        all_null = F.coalesce(*[F.col(c).cast("long") for c in flags]).isNull()
     else:
         all_null = F.lit(True)
     fails = fails | all_null

@@ -47,6 +47,14 @@ def test_conditions_of_a_day_are_found_without_array_functions(spark, capsys):
     assert names == {("regex", "arthropathy")} | {(f, c) for f, c, code in C.exact_code_rows() if code == "O80"}
 
 
+def test_pregnancies_without_any_flag_are_told_without_array_functions(spark, capsys):
+    schema = "member_id bigint, age int, age_risk int, dom int, subsid int, b_dm int, c_abortive int"
+    rows = [(1, 30, 0, 0, 0, None, None), (1, 30, 0, 0, 0, None, None), (2, 30, 0, 0, 0, None, 0), (3, None, 0, 0, 0, 1, 1)]
+    failing = qc.preg_completeness(spark.createDataFrame(rows, schema))
+    assert "lambda" not in plan_of(failing, capsys)
+    assert sorted(r.member_id for r in failing.collect()) == [1, 3]
+
+
 def test_summaries_count_stored_checks(spark):
     schema = "member_id bigint, n_preg int, age int, age_risk int, dom int, subsid int, c_abortive int, combined_date date"
     rows = spark.createDataFrame([(1, 1, 30, 0, 0, 0, 0, DAY)], schema)
