@@ -9,12 +9,23 @@ tables (≤ 119 exposures + 8 pairs), never visit or person rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gravida.functions import codes as C
-from gravida.functions.expressions import is_abortion_outcome, odds_ratio_columns, pct, significance
-from gravida.operators.individual import PERSON_ATTRIBUTES, row_codes
+from gravida.functions.expressions import (
+    any_of,
+    is_abortion_outcome,
+    is_valid_code,
+    normalized_code,
+    odds_ratio_columns,
+    pct,
+    significance,
+)
+from gravida.operators.individual import PERSON_ATTRIBUTES
+from gravida.operators.visits import DX_COLUMNS
 from gravida.sources.claims import require_columns
 
 #: Outcome and exposure, outcome only, exposure only, neither.
@@ -352,19 +363,42 @@ def or_pregnancy_by_age_band(clean: DataFrame, outcome: str = "c_abortive") -> D
 # ---------------------------------------------------------------- visit level
 
 
-def group_map() -> F.Column:
-    """Literal map code -> pregnancy-condition group (50 fixed entries)."""
-    kv = []
-    for code, group in C.pregnancy_group_rows():
-        kv.extend([F.lit(code), F.lit(group)])
-    return F.create_map(*kv)
+def with_code_marks(filtered: DataFrame) -> DataFrame:
+    """The visits with what their normalised codes tell.
+
+    ``case``: has an abortion code; ``valid``: has a valid code; ``groups``: the
+    pregnancy-condition groups as bits of one number.  Each code column is
+    looked at by itself, without arrays, so it all runs as compiled code.
+    """
+    names = [f"__{c}" for c in DX_COLUMNS]
+    codes = [F.col(n) for n in names]
+    marks = {
+        "case": any_of(is_abortion_outcome(c) for c in codes),
+        "valid": any_of(is_valid_code(c) for c in codes),
+        "groups": reduce(lambda a, b: a.bitwiseOR(b), [group_bits(c) for c in codes]),
+    }
+    coded = filtered.withColumns({n: normalized_code(c) for n, c in zip(names, DX_COLUMNS, strict=True)})
+    return coded.withColumns(marks).drop(*names)
+
+
+def group_bits(code: F.Column) -> F.Column:
+    """The pregnancy-condition groups of a normalised code as bits of one bigint."""
+    groups = C.pregnancy_groups()
+    kv = [x for code, group in C.pregnancy_group_rows() for x in (F.lit(code), F.lit(1 << groups.index(group)).cast("long"))]
+    return F.coalesce(F.when(code.startswith("O"), F.try_element_at(F.create_map(*kv), code)), F.lit(0).cast("long"))
+
+
+def groups_of_bits(bits: F.Column) -> F.Column:
+    """Names of the groups whose bits are set."""
+    return F.array_compact(
+        F.array(*[F.when(F.getbit(bits, F.lit(i)) == 1, F.lit(g)) for i, g in enumerate(C.pregnancy_groups())])
+    )
 
 
-def row_groups(codes: F.Column) -> F.Column:
-    """Distinct pregnancy-condition groups of a row's normalised codes."""
-    gm = group_map()
-    pregnancy_codes = F.filter(codes, lambda c: c.startswith("O"))
-    return F.array_compact(F.array_distinct(F.transform(pregnancy_codes, lambda c: F.try_element_at(gm, c))))
+def study_labels() -> F.Column:
+    """Names of a row's pregnancy-condition groups and of the demographics that apply."""
+    demographics = F.array_compact(F.array(*[F.when(F.col(d) == 1, F.lit(d)) for d in C.DEMOGRAPHIC_EXPOSURES]))
+    return F.concat(groups_of_bits(F.col("groups")), demographics)
 
 
 #: Label that every visit or person of a study carries.
@@ -374,9 +408,11 @@ EVERYONE = ""
 def study_counts(rows: DataFrame, max_k: int) -> DataFrame:
     """Cases and controls of every label, of all rows and of each pregnancy ordinal.
 
-    ``rows`` holds ``case``, ``n_preg`` and an array ``labels``.  The whole
-    (``EVERYONE``) and the ordinals 1..``max_k`` are counted as further labels, so
-    one grouped count over one scan gives all of them.  The counts of the whole
+    ``rows`` holds the visits or persons with ``case``, ``groups``, ``n_preg`` and the
+    demographics.  Those alike in all of that are counted first, so labels are
+    named once for each kind of row, not for every row.  The whole
+    (``EVERYONE``) and the ordinals 1..``max_k`` are counted as further labels,
+    so one scan gives all of them.  The counts of the whole
     (``total_cases``, ``total_controls``) and of each ordinal (``cases_k``,
     ``controls_k``, null if nobody has it) stand beside every label; the window
     that puts them there sees one row per label, whose number the code
@@ -384,11 +420,16 @@ def study_counts(rows: DataFrame, max_k: int) -> DataFrame:
     """
     ordinal = F.col("n_preg").cast("int")
     ordinal = F.when(ordinal.between(1, max_k), ordinal.cast("string"))
-    labels = F.array_compact(F.concat("labels", F.array(F.lit(EVERYONE), ordinal)))
+    labels = F.array_compact(F.concat(study_labels(), F.array(F.lit(EVERYONE), ordinal)))
+    kinds = rows.groupBy("case", "groups", "n_preg", *C.DEMOGRAPHIC_EXPOSURES).agg(F.count(F.lit(1)).alias("times"))
+
+    def times(counted: F.Column) -> F.Column:
+        return F.sum(F.when(counted, F.col("times")).otherwise(0))
+
     counts = (
-        rows.select("case", F.explode(labels).alias("label"))
+        kinds.select("case", "times", F.explode(labels).alias("label"))
         .groupBy("label")
-        .agg(F.count_if("case").alias("cases"), F.count_if(~F.col("case")).alias("controls"))
+        .agg(times(F.col("case")).alias("cases"), times(~F.col("case")).alias("controls"))
     )
 
     def of_label(label: str, count: str) -> F.Column:
@@ -418,21 +459,10 @@ def or_visit(filtered: DataFrame, max_k: int = 6) -> DataFrame:
     """Visit-level study; one rank over groups, demographics and pairs.
 
     Visits are filtered rows with at least one valid normalised code; a
-    visit is a case when one of its codes is O00..O08.  Each visit emits
-    its distinct groups and the demographics equal to 1 in the row, and
-    :func:`study_counts` counts them.
+    visit is a case when one of its codes is O00..O08.  :func:`study_counts`
+    counts its groups and the demographics equal to 1 in the row.
     """
-    codes = F.col("codes")
-    demo = [F.when(F.col(d) == 1, F.lit(d)) for d in C.DEMOGRAPHIC_EXPOSURES]
-    visits = (
-        filtered.select(row_codes().alias("codes"), "age_risk", "dom", "subsid", "n_preg")
-        .where(F.size("codes") > 0)
-        .select(
-            F.exists(codes, is_abortion_outcome).alias("case"),
-            "n_preg",
-            F.array_compact(F.concat(row_groups(codes), F.array(*demo))).alias("labels"),
-        )
-    )
+    visits = with_code_marks(filtered).where("valid")
 
     def count(name: str) -> F.Column:
         return F.coalesce(F.col(name), F.lit(0))
@@ -478,45 +508,25 @@ def or_visit(filtered: DataFrame, max_k: int = 6) -> DataFrame:
 # --------------------------------------------------------------- person level
 
 
-def group_bits(codes: F.Column) -> F.Column:
-    """The pregnancy-condition groups of a row's codes as bits of one bigint."""
-    groups = C.pregnancy_groups()
-    kv = [F.lit(v) for code, group in C.pregnancy_group_rows() for v in (code, 1 << groups.index(group))]
-    bits = F.create_map(*[v.cast("long") if i % 2 else v for i, v in enumerate(kv)])
-    own = F.transform(codes, lambda c: F.coalesce(F.try_element_at(bits, c), F.lit(0).cast("long")))
-    return F.aggregate(own, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
-
-
-def groups_of_bits(bits: F.Column) -> F.Column:
-    """Names of the groups whose bits are set."""
-    return F.array_compact(
-        F.array(*[F.when(F.getbit(bits, F.lit(i)) == 1, F.lit(g)) for i, g in enumerate(C.pregnancy_groups())])
-    )
-
-
 def person_table(filtered: DataFrame) -> DataFrame:
-    """Per member with a valid code: case, age, maximum attributes and study labels.
+    """Per member with a valid code: case, groups, age and maximum attributes.
 
     One hash aggregation of the visits: the groups a member was coded with
     are gathered as bits of one number, however many visits there are.
-    ``labels`` names those groups and the demographics that apply.
     """
-    codes = row_codes()
-    persons = filtered.groupBy("member_id").agg(
-        F.max(F.exists(codes, is_abortion_outcome)).alias("case"),
-        F.max(F.size(codes) > 0).alias("__valid"),
-        F.bit_or(group_bits(codes)).alias("__groups"),
+    persons = with_code_marks(filtered).groupBy("member_id").agg(
+        F.max("case").alias("case"),
+        F.max("valid").alias("valid"),
+        F.bit_or("groups").alias("groups"),
         *[F.max(c).alias(c) for c in ("age", *PERSON_ATTRIBUTES)],
     )
-    demographics = F.array_compact(F.array(*[F.when(F.col(d) == 1, F.lit(d)) for d in C.DEMOGRAPHIC_EXPOSURES]))
-    labels = F.concat(groups_of_bits(F.col("__groups")), demographics).alias("labels")
-    return persons.where("__valid").select("member_id", "case", "age", *PERSON_ATTRIBUTES, labels)
+    return persons.where("valid").drop("valid")
 
 
 def person_groups(filtered: DataFrame) -> DataFrame:
     """Distinct (member_id, code_group) of the member's normalised codes."""
-    bits = filtered.groupBy("member_id").agg(F.bit_or(group_bits(row_codes())).alias("__groups"))
-    return bits.select("member_id", F.explode(groups_of_bits(F.col("__groups"))).alias("code_group"))
+    bits = with_code_marks(filtered).groupBy("member_id").agg(F.bit_or("groups").alias("groups"))
+    return bits.select("member_id", F.explode(groups_of_bits(F.col("groups"))).alias("code_group"))
 
 
 PERSON_AGE_BANDS = ("<20", "20-35", ">35")
@@ -537,7 +547,7 @@ def or_individual_by_age_band(filtered: DataFrame) -> DataFrame:
     age, case = F.col("age"), F.col("case")
     band = F.when(age < 20, 0).when(age <= 35, 1).otherwise(2)
     labelled = person_table(filtered).select(
-        case, band.alias("band"), F.explode(F.array_append("labels", everyone)).alias("label")
+        case, band.alias("band"), F.explode(F.array_append(study_labels(), everyone)).alias("label")
     )
     bands = range(len(PERSON_AGE_BANDS))
     counts = labelled.groupBy("label").agg(

@@ -47,6 +47,21 @@ def test_conditions_of_a_day_are_found_without_array_functions(spark, capsys):
     assert names == {("regex", "arthropathy")} | {(f, c) for f, c, code in C.exact_code_rows() if code == "O80"}
 
 
+def test_codes_of_a_visit_are_judged_without_array_functions(spark, capsys):
+    schema = "id int, dx_primary string, dx_in string, dx_out string, dx_secondary string"
+    rows = [(1, " o03.9", None, "O80", "O80"), (2, None, "J00", None, "o1"), (3, None, None, "zz", ""), (4, "O99", None, None, "O11x")]
+    marked = odds.with_code_marks(spark.createDataFrame(rows, schema))
+    assert "lambda" not in plan_of(marked, capsys)
+    group = dict(C.pregnancy_group_rows())
+    got = {r.id: (r.case, r.valid, set(r.names)) for r in marked.select("id", "case", "valid", odds.groups_of_bits(marked["groups"]).alias("names")).collect()}
+    assert got == {
+        1: (True, True, {group["O03"], group["O80"]}),
+        2: (False, True, set()),
+        3: (False, False, set()),
+        4: (False, True, {group["O11"]}),
+    }
+
+
 def test_pregnancies_without_any_flag_are_told_without_array_functions(spark, capsys):
     schema = "member_id bigint, age int, age_risk int, dom int, subsid int, b_dm int, c_abortive int"
     rows = [(1, 30, 0, 0, 0, None, None), (1, 30, 0, 0, 0, None, None), (2, 30, 0, 0, 0, None, 0), (3, None, 0, 0, 0, 1, 1)]
