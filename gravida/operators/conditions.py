@@ -261,13 +261,20 @@ def pregnancy_level(
 
 
 def flagged_pregnancies(
-    visit_level: DataFrame, refs: DataFrame, post_days: int = PREGNANCY_POST_DAYS, normalize: bool = False
+    visit_level: DataFrame,
+    refs: DataFrame,
+    post_days: int = PREGNANCY_POST_DAYS,
+    normalize: bool = False,
+    attributes: DataFrame | None = None,
 ) -> DataFrame:
-    """The pregnancies of ``refs`` with the member's attributes and the 283 flags."""
+    """The pregnancies of ``refs`` with the member's attributes and the 283 flags.
+
+    ``attributes`` are those of :func:`member_attributes`, by default of the same visits.
+    """
     flags = flag_bits(visit_level, refs, post_days, normalize)
     return (
         refs.select("member_id", "n_preg", "ref_year")
-        .join(member_attributes(visit_level), "member_id")
+        .join(member_attributes(visit_level) if attributes is None else attributes, "member_id")
         .join(flags, ["member_id", "n_preg"], "left")
         .selectExpr(*PREGNANCY_LEVEL_KEYS, *flag_columns_expr())
     )

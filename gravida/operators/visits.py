@@ -60,6 +60,12 @@ def assemble_visits(
     comparison within a member would work the hash out again.  It is computed
     where it is needed, not shuffled.
     """
+    matched = matched_visits(primary_care, hospital_claims, secondary_codes)
+    return with_members(matched, enrollees).select(*VISIT_COLUMNS)
+
+
+def matched_visits(primary_care: DataFrame, hospital_claims: DataFrame, secondary_codes: DataFrame) -> DataFrame:
+    """The first two joins of :func:`assemble_visits`: its rows without membership data."""
     hosp = hospital_claims.select(
         "claim_id",
         "visit_no",
@@ -84,7 +90,7 @@ def assemble_visits(
         & (F.col("member_id") == F.col("p_member_id"))
         & (F.col("visit_no") == F.col("p_visit_no"))
     )
-    both = hosp_dx.join(prim, same_visit, "full").select(
+    return hosp_dx.join(prim, same_visit, "full").select(
         F.coalesce("member_id", "p_member_id").alias("member_id"),
         F.coalesce("visit_no", "p_visit_no").alias("visit_no"),
         "claim_id",
@@ -97,8 +103,11 @@ def assemble_visits(
         "dx_out",
         "dx_secondary",
     )
-    members = enrollees.select("member_id", "birth_date", "segment")
-    return both.join(members, "member_id", "left").select(*VISIT_COLUMNS)
+
+
+def with_members(visits: DataFrame, enrollees: DataFrame) -> DataFrame:
+    """Add birth_date and segment from membership."""
+    return visits.join(enrollees.select("member_id", "birth_date", "segment"), "member_id", "left")
 
 
 def _visit_hash(member: str, visit_no: str, own: str) -> Column:
@@ -134,6 +143,18 @@ def with_demographics(visits: DataFrame) -> DataFrame:
     )
 
 
+def demographic_facts(visits: DataFrame) -> DataFrame:
+    """Visits with no more than :func:`with_demographics` tells apart: the year and the province that count."""
+    return visits.withColumns(
+        {
+            "admit_date": F.trunc(F.coalesce("admit_date", "visit_date"), "year"),
+            "visit_date": F.lit(None).cast("date"),
+            "h_province": F.coalesce("h_province", "p_province"),
+            "p_province": F.lit(None).cast("int"),
+        }
+    )
+
+
 def with_events(visits: DataFrame, dx_columns=DX_COLUMNS, normalize: bool = False) -> DataFrame:
     """Add combined_date, is_abortion and is_delivery.
 

@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravida.operators import adjusted, conditions, enrolment, episodes, individual, odds, qc, quality
+from gravida.operators import adjusted, conditions, enrolment, episodes, individual, odds, qc, quality, visits
 from gravida.plans import cohort
 from gravida.sources.claims import (
     COHORT_COLUMNS,
@@ -100,6 +100,31 @@ def pregnancy_cohort_build(spark: SparkSession, source_dir: str, out_dir: str, f
     return _write_read(spark, preg, f"{out_dir}/pregnancy_level")
 
 
+def pregnancy_level_of(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """The pregnancy level of the four raw tables, stored under ``out_dir``, for work that keeps no visit level.
+
+    The rows are those of :func:`pregnancy_cohort_build`.  Visits are stored once,
+    as ``out_dir/studied_visits``, with what pregnancies take from them.  Membership
+    is joined to the distinct years and provinces of each member instead of to all
+    visits, which would be shuffled and sorted once more.
+    """
+    claims = (tables[t] for t in ("primary_care", "hospital_claims", "secondary_codes"))
+    facts = ("member_id", "admit_date", "visit_date", "h_province", "p_province")
+    marks = ("member_id", "combined_date", "is_abortion", "is_delivery")
+    events = visits.demographic_facts(visits.with_events(visits.matched_visits(*claims)))
+    events = events.select(*facts, *visits.DX_COLUMNS, *marks[1:]).where("member_id IS NOT NULL")
+    events = _write_read(spark, events, f"{out_dir}/studied_visits")
+
+    anchored = episodes.attach_anchors(events.select(*marks), episodes.episode_anchors(events))
+    refs = conditions.washout(cohort.refs_from_visit_level(anchored))
+    refs = _write_read(spark, refs, f"{out_dir}/pregnancy_refs")
+    known = visits.with_members(events.select(*facts).distinct(), tables["enrollees"])
+    attributes = conditions.member_attributes(visits.with_demographics(known))
+    preg = conditions.flagged_pregnancies(events, refs, attributes=attributes)
+    conditions.check_pregnancy_level_columns(preg)
+    return _write_read(spark, preg, f"{out_dir}/pregnancy_level")
+
+
 def pregnancy_cohort_enrolled(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """The pregnancy level with the washout by each member's first insured year.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravida.operators import conditions
-from gravida.plans.jobs import _write_read, visit_level_of
+from gravida.plans.jobs import _write_read, pregnancy_level_of
 from gravida.sources.claims import read_claims, require_columns
 
 #: Raw tables whose rows tell when they were loaded.
@@ -33,8 +33,7 @@ def level_before(spark: SparkSession, source_dir: str, since: datetime, out_dir:
     """The pregnancy level of the records loaded before ``since``, stored under ``out_dir``."""
     tables = read_claims(spark, source_dir)
     tables |= {t: tables[t].where(~loaded_since(since)) for t in LOADED_TABLES}
-    level = conditions.pregnancy_level(visit_level_of(spark, tables, out_dir))
-    return _write_read(spark, level, f"{out_dir}/pregnancy_level")
+    return pregnancy_level_of(spark, tables, out_dir)
 
 
 def level_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -71,8 +70,7 @@ def refresh_pregnancy_level(spark: SparkSession, stored_level: str, source_dir:
     members = _write_read(spark, members, f"{out_dir}/refreshed_members")
 
     own = {t: tables[t].join(members, "member_id", "left_semi") for t in (*LOADED_TABLES, "enrollees")}
-    rebuilt = conditions.pregnancy_level(visit_level_of(spark, tables | own, f"{out_dir}/rebuilt"))
-    rebuilt = _write_read(spark, rebuilt, f"{out_dir}/rebuilt/pregnancy_level")
+    rebuilt = pregnancy_level_of(spark, tables | own, f"{out_dir}/rebuilt")
     kept = stored.join(members, "member_id", "left_anti")
     level = _write_read(spark, kept.unionByName(rebuilt), f"{out_dir}/pregnancy_level")
     old = stored.join(members, "member_id", "left_semi")

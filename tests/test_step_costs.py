@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 
 from gravida.functions import codes as C
 from gravida.operators import conditions, odds, qc, visits
-from gravida.sources.claims import write_table
+from gravida.plans import jobs, refresh
+from gravida.sources.claims import CLAIMS_SCHEMAS, write_table
 
 DAY = dt.date(2020, 1, 1)
 
@@ -83,3 +84,49 @@ def test_record_numbers_are_stored_without_a_dictionary(spark, scratch):
     (file,) = glob.glob(f"{scratch}/t/part-*")
     columns = pq.ParquetFile(file).metadata.row_group(0)
     assert [columns.column(i).has_dictionary_page for i in range(3)] == [False, False, True]
+
+
+def made_up_claims(spark, path):
+    """Claims of three members and a nameless one: repeated rows, unmatched visits, nulls and a member listed twice."""
+    loaded = dt.datetime(2020, 1, 1)
+    late = dt.datetime(2023, 6, 1)
+    day = dt.date
+    rows = {
+        "enrollees": [(1, day(1990, 5, 1), "F", 1, 1, 1.0), (1, day(1985, 5, 1), "F", 4, 1, 1.0), (2, None, "F", None, 2, 1.0), (4, day(1999, 1, 1), "F", 2, 3, 1.0)],
+        "primary_care": [
+            ("v1", 1, day(2018, 3, 1), "a", 31, "r", "O80", loaded),
+            ("v1", 1, day(2018, 3, 1), "a", 31, "r", "O80", loaded),
+            ("v2", 1, day(2017, 12, 30), "a", 12, "r", "E11", loaded),
+            ("v3", 2, day(2019, 7, 1), "a", None, "r", "O03", late),
+            ("v4", None, day(2019, 7, 1), "a", 31, "r", "O80", loaded),
+            ("v5", 3, None, "a", 31, "r", "O80", loaded),
+        ],
+        "hospital_claims": [
+            (7, "v2", 1, day(2018, 1, 2), None, 32, "c", "w", "d", 5, "O14", None, loaded),
+            (8, None, 1, day(2021, 2, 1), None, 32, "c", "w", "d", 5, "O04", "M05", late),
+            (9, "v9", 2, day(2022, 2, 1), None, 31, "c", "w", "d", 5, None, "O82", loaded),
+            (10, "v5", 3, day(2016, 2, 1), None, 31, "c", "w", "d", 5, None, None, loaded),
+        ],
+        "secondary_codes": [(7, "O60"), (7, None), (8, "I10"), (10, "O80")],
+    }
+    for table, schema in CLAIMS_SCHEMAS.items():
+        spark.createDataFrame(rows[table], schema).write.parquet(f"{path}/{table}.parquet")
+
+
+def stored_columns(path):
+    """The columns of each stored table that holds visits."""
+    tables = {re.sub("/part-[^/]*$", "", f): f for f in glob.glob(f"{path}/**/part-*.parquet", recursive=True)}
+    found = {t: pq.read_schema(f).names for t, f in tables.items()}
+    return [names for names in found.values() if "dx_primary" in names]
+
+
+def test_pregnancies_store_their_visits_once_without_record_numbers(spark, scratch):
+    made_up_claims(spark, f"{scratch}/claims")
+    whole = jobs.pregnancy_cohort_build(spark, f"{scratch}/claims", f"{scratch}/whole")
+    expected = sorted(whole.collect())
+    assert {(r.member_id, r.n_preg) for r in expected} == {(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)}
+
+    refresh.level_before(spark, f"{scratch}/claims", dt.datetime(2030, 1, 1), f"{scratch}/before")
+    assert sorted(spark.read.parquet(f"{scratch}/before/pregnancy_level").collect()) == expected
+    (columns,) = stored_columns(f"{scratch}/before")
+    assert not {"visit_no", "claim_id", "birth_date"} & set(columns)
