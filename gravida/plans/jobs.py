@@ -100,6 +100,12 @@ def pregnancy_cohort_build(spark: SparkSession, source_dir: str, out_dir: str, f
     return _write_read(spark, preg, f"{out_dir}/pregnancy_level")
 
 
+def pregnancy_level_build(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """Raw claims -> ``out_dir/pregnancy_level``, as :func:`pregnancy_level_of` builds it."""
+    check_claims(spark, source_dir)
+    return pregnancy_level_of(spark, read_claims(spark, source_dir, check=False, columns=COHORT_COLUMNS), out_dir)
+
+
 def pregnancy_level_of(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """The pregnancy level of the four raw tables, stored under ``out_dir``, for work that keeps no visit level.
 

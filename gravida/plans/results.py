@@ -62,7 +62,7 @@ def _pregnancy_level(spark: SparkSession, source_dir: str, name: str) -> DataFra
     the stored table cuts the lineage, and Catalyst no longer has to carry
     constraints through the 283 pivoted aliases.
     """
-    return jobs.pregnancy_cohort_build(spark, source_dir, jobs.work_dir(spark, name))
+    return jobs.pregnancy_level_build(spark, source_dir, jobs.work_dir(spark, name))
 
 
 def _clean(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -357,7 +357,7 @@ def or_individual_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def or_pregnancy_report(spark: SparkSession, source_dir: str) -> DataFrame:
     out = jobs.work_dir(spark, "or_pregnancy_report")
-    preg = jobs.pregnancy_cohort_build(spark, source_dir, out)
+    preg = jobs.pregnancy_level_build(spark, source_dir, out)
     clean = jobs.cleaned_cohort_build(spark, preg, out).table
     return jobs.or_pregnancy_report(spark, clean, f"{out}/or_pregnancy").select(*REPORT_COLUMNS)
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from gravida.functions import codes as C
 from gravida.operators import conditions, odds, qc, visits
-from gravida.plans import jobs, refresh
+from gravida.plans import jobs, refresh, results
 from gravida.sources.claims import CLAIMS_SCHEMAS, write_table
 
 DAY = dt.date(2020, 1, 1)
@@ -120,7 +120,7 @@ def stored_columns(path):
     return [names for names in found.values() if "dx_primary" in names]
 
 
-def test_pregnancies_store_their_visits_once_without_record_numbers(spark, scratch):
+def test_pregnancies_store_their_visits_once_without_record_numbers(spark, scratch, monkeypatch):
     made_up_claims(spark, f"{scratch}/claims")
     whole = jobs.pregnancy_cohort_build(spark, f"{scratch}/claims", f"{scratch}/whole")
     expected = sorted(whole.collect())
@@ -128,5 +128,9 @@ def test_pregnancies_store_their_visits_once_without_record_numbers(spark, scrat
 
     refresh.level_before(spark, f"{scratch}/claims", dt.datetime(2030, 1, 1), f"{scratch}/before")
     assert sorted(spark.read.parquet(f"{scratch}/before/pregnancy_level").collect()) == expected
-    (columns,) = stored_columns(f"{scratch}/before")
-    assert not {"visit_no", "claim_id", "birth_date"} & set(columns)
+    monkeypatch.setattr(jobs, "work_dir", lambda spark, name: f"{scratch}/{name}")
+    results.or_pregnancy_report(spark, f"{scratch}/claims")
+    assert sorted(spark.read.parquet(f"{scratch}/or_pregnancy_report/pregnancy_level").collect()) == expected
+    for job in ("before", "or_pregnancy_report"):
+        (columns,) = stored_columns(f"{scratch}/{job}")
+        assert not {"visit_no", "claim_id", "birth_date"} & set(columns)
