@@ -48,6 +48,8 @@ PIVOTS = 2
 SKETCH_BITS, LEAST_BITS = 4, 4096
 #: Shingles are counted by this many bits of their hash.
 COUNT_BITS = 16
+#: Shingles of several texts are marked in a bit map with this many bits for each, and so many at most.
+MARK_BITS, MOST_MARKS = 16, 1 << 27
 #: Groups are named by the last 48 bits of their shingle's hash.
 NAME = np.uint64((1 << 48) - 1)
 #: Texts of a region are compared in blocks of about this many.
@@ -97,9 +99,11 @@ def _shingle_counts(texts: DataFrame) -> np.ndarray:
     return total
 
 
-def _rare_shingles(texts: DataFrame) -> DataFrame:
-    """(shingle, text): of each text, so many of its rarest shingles that linked texts have one in common."""
-    counts = _shingle_counts(texts)
+def _rare_shingles(texts: DataFrame, counts: np.ndarray, marks: np.ndarray | None = None) -> DataFrame:
+    """(shingle, text): of each text, so many of its rarest shingles that linked texts have one in common.
+
+    With `marks`, only those of them that are marked.
+    """
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,11 +113,26 @@ def _rare_shingles(texts: DataFrame) -> DataFrame:
             first = [s[np.argsort(counts[_places(s)], kind="stable")[:n]] for s, n in zip(sets, sizes, strict=True)]
             found = (np.concatenate([*first, np.zeros(0, np.uint64)]) & NAME).view(np.int64)
             own = np.repeat(np.array([_set_hash(s) for s in sets], dtype=np.int64), np.array(sizes, dtype=np.int64))
+            if marks is not None:
+                place = found & (64 * len(marks) - 1)
+                marked = (marks[place >> 6] >> (place & 63)) & 1 == 1
+                found, own = found[marked], own[marked]
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(own)], ["shingle", "text"])
 
     return texts.select("text").mapInArrow(rare, "shingle long, text long")
 
 
+def _marks(rows: DataFrame) -> np.ndarray:
+    """A bit map that marks the shingles which several of the rows have, and few others."""
+    several = stored(rows.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle"))
+    bits = min(max(1 << (MARK_BITS * several.count()).bit_length(), 1 << 16), MOST_MARKS)
+    word = F.shiftright(F.col("shingle").bitwiseAND(F.lit(bits - 1)), 6).alias("word")
+    words = several.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, cast(shingle & 63 as int)))").alias("marks")).toPandas()
+    marks = np.zeros(bits // 64, dtype=np.int64)
+    marks[words["word"].to_numpy(dtype=np.int64)] = words["marks"].to_numpy(dtype=np.int64)
+    return marks
+
+
 def _meet_pivots(rows: DataFrame) -> DataFrame:
     """(a, b, shingles): each text a with each pivot b of its groups, and the shingles of these groups."""
     # Groups choose their pivots by eight different orders of the texts.
@@ -131,8 +150,13 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _bits(n: int) -> int:
+    """Bits in the sketch of a text with n shingles."""
+    return max(LEAST_BITS, 1 << (SKETCH_BITS * n - 1).bit_length())
+
+
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    marks = np.zeros(max(LEAST_BITS, 1 << (SKETCH_BITS * len(shingles) - 1).bit_length()), dtype=bool)
+    marks = np.zeros(_bits(len(shingles)), dtype=bool)
     marks[(shingles & np.uint64(len(marks) - 1)).astype(np.int64)] = True
     return np.packbits(marks).view(np.uint64)
 
@@ -172,12 +196,12 @@ def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """Pairs of a text and a pivot: differing bits, and whether the text is settled and in the region."""
     for batch in batches:
         differing, coarse = [], []
-        for x, y in zip(batch["x"], batch["y"], strict=True):
+        n = batch["n_a"].to_numpy()
+        for size, x, y in zip(n.tolist(), batch["x"], batch["y"], strict=True):
             x, y = _unpacked(x), _unpacked(y)
             differing.append(int(_differing(x, y)))
-            # Texts linked to this one may have sketches of half its size.
-            coarse.append(int(_differing(x, y, len(x) // 2)))
-        n = batch["n_a"].to_numpy()
+            # Texts linked to this one may be smaller, and so may be their sketches.
+            coarse.append(int(_differing(x, y, _bits((PERCENT * size + 99) // 100) // 64)))
         columns = [batch["a"], batch["b"], batch["shingles"], pa.array(differing, pa.int64())]
         columns += [pa.array(np.array(differing) <= SETTLED * n), pa.array(np.array(coarse) <= REGION * n)]
         columns.append(pa.array(7 * np.array(differing) <= n + batch["n_b"].to_numpy()))
@@ -199,13 +223,14 @@ def _compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _compare_block(table: pa.Table, nearest: bool) -> pa.Table:
     """Pairs of an asking text of a block and another in it that may be linked, by their sketches.
 
-    With `nearest`, an asking text gets one such partner among those with sketches of the same size.
+    With `nearest`, an asking text gets one such partner among those with sketches of the same size, and `more` tells
+    whether there are others.
     """
     nodes, sizes, parts = table["node"].to_numpy(), table["n"].to_numpy(), table["part"].to_numpy()
     asks = table["asks"].to_numpy(zero_copy_only=False)
     sketches = [_unpacked(x) for x in table["sketch"]]
     widths = np.array([len(x) for x in sketches])
-    found = [np.zeros((2, 0), np.int64)]
+    found = [np.zeros((3, 0), np.int64)]
     for width in np.unique(widths):
         # Linked texts differ by a third in size at most, so their sketches by one doubling.
         same, double = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
@@ -216,16 +241,18 @@ def _compare_block(table: pa.Table, nearest: bool) -> pa.Table:
             for i in asking:
                 differing = _differing(sketches[i], theirs)
                 possible = np.flatnonzero((7 * differing <= sizes[i] + sizes[others]) & (parts[others] != parts[i]))
-                if nearest and len(possible):
+                more = nearest and len(possible) > 1
+                if more:
                     possible = possible[[np.argmin(differing[possible])]]
                 near = others[possible]
-                found.append(np.stack((np.full(len(near), nodes[i]), nodes[near])))
-    a, b = np.concatenate(found, axis=1)
-    return pa.table({"a": a, "b": b})
+                found.append(np.stack((np.full(len(near), nodes[i]), nodes[near], np.full(len(near), int(more)))))
+    a, b, more = np.concatenate(found, axis=1)
+    region = np.full(len(a), table["region"][0].as_py(), dtype=np.int64)
+    return pa.table({"a": a, "b": b, "region": region, "more": more == 1})
 
 
 def _compare_in_blocks(placed: DataFrame, sketches: DataFrame, nearest: bool) -> DataFrame:
-    """Possible links (a, b) between the asking nodes of each region and all of it.
+    """Possible links (a, b, region, more) between the asking nodes of each region and all of it.
 
     placed has (node, part, region, asks), and in `asking` and `texts` how many nodes of the region ask and are there.
     """
@@ -241,7 +268,7 @@ def _compare_in_blocks(placed: DataFrame, sketches: DataFrame, nearest: bool) ->
         "node", "part", "region", F.explode(F.sequence(F.lit(0), asking - 1)).alias("i"), F.pmod(own, blocks).alias("j"), F.lit(False).alias("asks")
     )
     rows = whole.unionByName(asked).unionByName(others).join(there, "node")
-    return rows.groupBy("region", "i", "j").applyInArrow(lambda table: _compare_block(table, nearest), "a long, b long")
+    return rows.groupBy("region", "i", "j").applyInArrow(lambda table: _compare_block(table, nearest), "a long, b long, region long, more boolean")
 
 
 def _different(regions: DataFrame) -> DataFrame:
@@ -325,7 +352,10 @@ def join_similar_texts(docs: DataFrame, text: str = "text", identity: str = "doc
         texts = stored(texts.join(again, same, "left_anti").union(once))
 
     comparer = Comparer(texts, first)
-    told, rest = comparer.with_pivots(_meet_pivots(_rare_shingles(texts)))
+    counts = _shingle_counts(texts)
+    # Most rare shingles are in one text only. They are counted and not shuffled again.
+    several = written(_rare_shingles(texts, counts, _marks(_rare_shingles(texts, counts))))
+    told, rest = comparer.with_pivots(_meet_pivots(several))
     for _ in range(PIVOTS - 1):
         met = _meet_pivots(rest)
         if met.isEmpty():
@@ -339,7 +369,11 @@ def join_similar_texts(docs: DataFrame, text: str = "text", identity: str = "doc
     regions = stored(regions.union(rest.select("text", "shingle")).distinct())
     regions = stored(regions.join(_different(regions).select("region"), "region"))
     for nearest in (True, False):
-        links = stored(links.union(comparer.links(_links_in_regions(regions, links, comparer.sketches, nearest))))
+        found = stored(_links_in_regions(regions, links, comparer.sketches, nearest))
+        links = stored(links.union(comparer.links(found.select("a", "b"))))
+        if nearest:
+            # Where no text has a second possible partner, all of them have been compared.
+            regions = regions.join(small_side(found.filter("more").select("region").distinct()), "region", "left_semi")
 
     tied = connected_components(links).select(F.col("node").alias("set_hash"), "component")
     tied = first.select("set_hash", F.col("first.id").alias("least")).join(tied, "set_hash")
