@@ -36,6 +36,8 @@ UNKNOWN = "und"
 #: No size of text is expected to have less common n-grams than this.
 LEAST_USUAL = 0.25
 _ROWS = 128
+#: Answers are returned for so many texts at once, which bounds memory.
+_ANSWERS = 1024
 
 _LETTERS = np.full(256, 32, dtype=np.uint8)
 _LETTERS[97:123] = np.arange(97, 123)
@@ -150,7 +152,7 @@ def identify_languages(docs: DataFrame, model: Model, text: str = "text") -> Dat
     docs = docs.drop("lang_pred", "lang_score", "lang_likeness")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (x.slice(at, _ANSWERS) for x in batches for at in range(0, len(x), _ANSWERS)):
             texts = batch[text]
             lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
             langs, best = np.full(len(batch), UNKNOWN, dtype=object), np.zeros(len(batch))
